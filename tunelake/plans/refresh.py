@@ -26,6 +26,8 @@ class Lake:
     gold: str
     manifest: str
     runs: str
+    models: str
+    schemas: str
 
     @classmethod
     def under(cls, root: str) -> Lake:

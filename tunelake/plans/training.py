@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,11 @@ def train_recommender(
     return Recommender.load(spark, model_dir)
 
 
+def new_version(models_dir: str) -> str:
+    """The folder for a model trained now. It sorts after the weekly versions up to today."""
+    return f"{models_dir}/{datetime.now(UTC):%Y-%m-%dT%H%M%S}"
+
+
 def mondays(first: date, last: date) -> list[date]:
     """The retraining dates from `first` to `last`, both included."""
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))

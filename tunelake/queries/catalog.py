@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,23 @@ from tunelake.sources.bronze import batch_records, parse_files
 from tunelake.sources.inputs import DATASETS, read_input
 from tunelake.sources.tables import write_version
 
+__all__ = [
+    "silver_tracks",
+    "silver_audio_features",
+    "silver_artists",
+    "dim_tracks",
+    "dim_artists",
+    "dim_artists_imputed",
+    "fact_audio_features",
+    "fact_audio_features_with_orphans",
+    "bronze_to_silver",
+    "silver_to_gold",
+    "silver_to_gold_gated",
+    "catalog_refresh",
+    "upsert_silver_tracks",
+    "publish_gold_tables",
+]
+
 
 def bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {dataset: read_input(spark, data_dir, f"bronze_{dataset}") for dataset in DATASETS}
@@ -105,13 +124,8 @@ def silver_to_gold_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, clean, model and test in one run, and report every stage."""
-    lake = Lake(
-        bronze=restore_bronze(spark, data_dir),
-        silver=new_folder(spark, "silver"),
-        gold=new_folder(spark, "gold"),
-        manifest=restore_manifest(spark, data_dir).path,
-        runs=new_folder(spark, "runs"),
-    )
+    restored = {"bronze": restore_bronze(spark, data_dir), "manifest": restore_manifest(spark, data_dir).path}
+    lake = replace(Lake.under(new_folder(spark, "lake")), **restored)
     pages, responses = (read_input(spark, data_dir, name) for name in ("source_pages", "provider_responses"))
     outcomes = refresh_catalog(pages, responses, lake, run_id="refresh")
     return small_frame(spark, outcomes, "stage string, dataset string, status string, row_count bigint")

@@ -16,6 +16,22 @@ from tunelake.sources.files import write_files
 from tunelake.sources.inputs import read_input
 from tunelake.sources.manifest import Manifest
 
+__all__ = [
+    "read_bronze_batches",
+    "bronze_file_audit",
+    "land_personal_lists",
+    "merged_user_artists",
+    "user_search_genres",
+    "catalog_top_genres",
+    "genre_search_hits",
+    "candidate_tracks",
+    "artist_fetch_plan",
+    "resolve_provider_features",
+    "ingest_cycle",
+    "backfill_audio_features",
+    "manifest_update",
+]
+
 # The fields, across all three kinds of record, that identify an element at a glance.
 _OVERVIEW = (
     "id string, name string, popularity bigint, tempo double, album struct<id string>, followers struct<total bigint>"

@@ -18,6 +18,19 @@ from tunelake.session import materialize, new_folder, small_frame
 from tunelake.sources.inputs import read_input
 from tunelake.sources.tables import write_table
 
+__all__ = [
+    "feature_matrix",
+    "scaled_features",
+    "profile_track_scores",
+    "train_recommender",
+    "collab_candidates",
+    "weekly_retrain",
+    "similar_tracks",
+    "similar_tracks_approx",
+    "fact_user_top_tracks",
+    "top_tracks_factorization",
+]
+
 
 def content_model(spark: SparkSession, data_dir: str) -> content.ContentModel:
     return content.ContentModel.fit(feature_matrix(spark, data_dir))

@@ -12,6 +12,19 @@ from tunelake.session import materialize, new_folder
 from tunelake.sources.inputs import read_input
 from tunelake.sources.tables import write_csv
 
+__all__ = [
+    "volume_drift",
+    "missed_runs",
+    "sla_compliance",
+    "task_reliability",
+    "dataset_freshness",
+    "lineage_impact",
+    "alert_history",
+    "api_latency_percentiles",
+    "cost_rollup",
+    "unit_costs",
+]
+
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "task_runs")

@@ -15,6 +15,22 @@ from tunelake.session import new_folder
 from tunelake.sources.bronze import batch_elements, parse_files
 from tunelake.sources.inputs import read_input
 
+__all__ = [
+    "quality_report",
+    "validate_silver_contracts",
+    "contract_status",
+    "model_data_tests",
+    "gold_quality_kpis",
+    "gold_key_coverage",
+    "audio_range_warnings",
+    "cleaning_metrics",
+    "bronze_field_drift",
+    "registry_schema_drift",
+    "schema_compatibility",
+    "feature_histogram",
+    "feature_quantiles_approx",
+]
+
 # The columns, besides its key, that a dataset must have filled.
 REQUIRED_VALUES = {
     "tracks": ("name", "popularity"),

@@ -16,6 +16,22 @@ from tunelake.recommender.model import Recommender
 from tunelake.session import new_folder
 from tunelake.sources.inputs import read_input
 
+__all__ = [
+    "track_details",
+    "artist_details",
+    "list_served_ids",
+    "parse_recommendation_requests",
+    "request_taste_vectors",
+    "content_candidates",
+    "content_candidates_approx",
+    "serve_recommendations",
+    "diversity_rerank",
+    "recommendation_explanations",
+    "most_recommended",
+    "genre_diversity",
+    "catalog_coverage",
+]
+
 
 def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "api_requests")

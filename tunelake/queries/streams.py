@@ -11,6 +11,16 @@ from tunelake.sources.inputs import read_input
 from tunelake.streaming import jobs
 from tunelake.streaming.feeds import replay
 
+__all__ = [
+    "stream_bronze_to_silver",
+    "stream_new_ids",
+    "stream_batch_quality",
+    "stream_listening_facts",
+    "stream_hourly_listening",
+    "stream_recommendations",
+    "stream_sla_misses",
+]
+
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver track table, maintained batch by batch."""

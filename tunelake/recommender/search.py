@@ -38,7 +38,7 @@ BLOCK_ROWS = 20_000
 
 def _extended(queries: DataFrame, added: str, *dropped: str) -> StructType:
     kept = [field for field in queries.schema if field.name not in dropped]
-    return StructType(kept + StructType.fromDDL(added).fields)
+    return StructType(kept + StructType.fromDDL(added).fields).toNullable()
 
 
 def _match_schema(queries: DataFrame) -> StructType:
@@ -89,7 +89,7 @@ class CellIndex:
     Only the centres and a few figures per cell, at most MAX_CELLS of them, are held in one place.
     """
 
-    def __init__(self, tracks: DataFrame, count: int, scorer: Scorer):
+    def __init__(self, tracks: DataFrame, count: int, scorer: Scorer, block_rows: int):
         cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
         sample = tracks.sample(min(1.0, 2 * cells * SAMPLE_PER_CELL / count), seed=0)
         sample = sample.orderBy(F.xxhash64("track_id")).limit(cells * SAMPLE_PER_CELL).toArrow()
@@ -104,7 +104,7 @@ class CellIndex:
                 offset, length = np.linalg.norm(points - centres[cell], axis=1), np.linalg.norm(points, axis=1)
                 yield pa.record_batch([*batch.columns, cell, offset, length], names=names)
 
-        self._scorer, self._centres = scorer, centres
+        self._scorer, self._centres, self._block_rows = scorer, centres, block_rows
         self._tracks = materialize(tracks.mapInArrow(assign, schema))
         self._sizes, self._radii, self._lengths = np.zeros((3, len(centres)))
         figures = self._tracks.groupBy("cell").agg(F.count("*"), F.max("offset"), F.max("length"))
@@ -167,7 +167,7 @@ class CellIndex:
         return self._meet(queries, choose_cells, whole_cells=True).applyInArrow(score, _match_schema(queries))
 
     def _meet(self, queries: DataFrame, choose_cells, whole_cells: bool):
-        """Group queries with the tracks of their chosen cells, about BLOCK_ROWS of each at most.
+        """Group queries with the tracks of their chosen cells, about one block of each at most.
 
         A crowded cell is cut into parts, and a popular cell's queries into lanes.
         """
@@ -181,7 +181,7 @@ class CellIndex:
         routed = materialize(queries.mapInArrow(route, _extended(queries, "cells array<int>")))
         visits = routed.withColumn("cell", F.explode("cells"))
         per_cell = [
-            (cell, math.ceil(self._sizes[cell] / BLOCK_ROWS), math.ceil(visitors / BLOCK_ROWS))
+            (cell, math.ceil(self._sizes[cell] / self._block_rows), math.ceil(visitors / self._block_rows))
             for cell, visitors in visits.groupBy("cell").count().collect()
         ]
 
@@ -204,7 +204,12 @@ TrackIndex = EmptyIndex | BroadcastIndex | CellIndex
 
 
 def cell_index(
-    tracks: DataFrame, count: int, width: int, cosine: bool = True, largest_k: int | None = None
+    tracks: DataFrame,
+    count: int,
+    width: int,
+    cosine: bool = True,
+    largest_k: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> CellIndex | EmptyIndex:
     """Cluster (track_id, vector) rows, of which there are at most `count`.
 
@@ -216,7 +221,7 @@ def cell_index(
     tracks = tracks.select("track_id", "vector")
     if largest_k is not None:
         tracks = top_per_group(tracks, ["vector"], ["track_id"], largest_k).drop("rank")
-    return CellIndex(tracks, count, Scorer(width, cosine))
+    return CellIndex(tracks, count, Scorer(width, cosine), block_rows)
 
 
 def build_index(
