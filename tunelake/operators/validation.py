@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.scalars import any_of, is_missing, nan_to_null
+from tunelake.functions.scalars import nan_to_null
 from tunelake.functions.times import hours_between, instant
 from tunelake.operators.quality import DataQualityError, quality_issues, quality_measures
 from tunelake.registry import Contract, Field
@@ -27,14 +27,20 @@ class Inspection:
     issues: list[str]
 
 
-def _broken_rule(frame: DataFrame, field: Field) -> Column:
-    """The name of the rule that a cell breaks, or null."""
-    out_of_range = []
-    if field.low is not None:
-        out_of_range.append(nan_to_null(field.name) < field.low)
-    if field.high is not None:
-        out_of_range.append(nan_to_null(field.name) > field.high)
-    return F.when(is_missing(frame, field.name) & F.lit(field.required), "required").when(any_of(out_of_range), "range")
+def _broken_rule(field: Field) -> str:
+    """SQL for the name of the rule that a cell breaks, or null. NaN counts as null."""
+    value = f"nanvl({field.name}, NULL)" if field.data_type == "double" else field.name
+    rules = [
+        (field.required, f"WHEN {value} IS NULL THEN 'required'"),
+        (field.low is not None, f"WHEN {value} < {field.low} THEN 'range'"),
+        (field.high is not None, f"WHEN {value} > {field.high} THEN 'range'"),
+    ]
+    return f"CASE {' '.join(rule for applies, rule in rules if applies)} END"
+
+
+def _cell(field: Field) -> str:
+    number = "double(NULL)" if field.data_type == "string" else f"double({field.name})"
+    return f"struct('{field.name}' AS column_name, {_broken_rule(field)} AS rule, {number} AS bad_value)"
 
 
 def _checked_fields(frame: DataFrame, contract: Contract) -> list[Field]:
@@ -45,7 +51,8 @@ def _checked_fields(frame: DataFrame, contract: Contract) -> list[Field]:
 
 
 def is_invalid(frame: DataFrame, contract: Contract) -> Column:
-    return any_of(_broken_rule(frame, field).isNotNull() for field in _checked_fields(frame, contract))
+    rules = ", ".join(["NULL", *map(_broken_rule, _checked_fields(frame, contract))])
+    return F.expr(f"coalesce({rules}) IS NOT NULL")
 
 
 def schema_issues(frame: DataFrame, contract: Contract) -> list[str]:
@@ -63,18 +70,11 @@ def violations(frame: DataFrame, contract: Contract) -> DataFrame:
     """One row per cell that breaks a rule. A frame of the wrong shape is an error."""
     if issues := schema_issues(frame, contract):
         raise ContractError(describe_breach(contract, issues))
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            _broken_rule(frame, field).alias("rule"),
-            nan_to_null(F.col(field.name).try_cast("double")).alias("bad_value"),
-        )
-        for field in _checked_fields(frame, contract)
-    ]
+    cells = F.inline(F.expr(f"array({', '.join(map(_cell, _checked_fields(frame, contract)))})"))
     return (
-        frame.where(is_invalid(frame, contract))
-        .select(F.lit(contract.dataset).alias("dataset"), F.col(contract.key).alias("id"), F.inline(F.array(*cells)))
+        frame.select(F.lit(contract.dataset).alias("dataset"), F.col(contract.key).alias("id"), cells)
         .where(F.isnotnull("rule"))
+        .withColumn("bad_value", nan_to_null("bad_value"))
     )
 
 

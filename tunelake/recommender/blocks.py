@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -17,6 +18,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORES_AT_ONCE = 1 << 20
 # Scores that agree to nine decimals are ties, so a cut must leave this much room below it.
 TIE_MARGIN = 2e-9
+SAMPLE_PER_CELL = 40
+
+# Parallel arrays of query rows, item rows and scores.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -70,24 +75,37 @@ def fit_centres(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarr
     return centres
 
 
-def best_matches(
-    queries: np.ndarray, wanted: np.ndarray, items: np.ndarray, floors: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each query's `wanted` largest dot products that reach its floor, ties going to the earlier item.
+def kth_best_scores(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Each query's `wanted`-th largest dot product; minus infinity if there are fewer items."""
+    floors = np.full(len(queries), -np.inf)
+    for k in np.unique(wanted[wanted <= len(items)]):
+        asking = np.flatnonzero(wanted == k)
+        for rows in row_slices(len(asking), len(items)):
+            floors[asking[rows]] = np.partition(queries[asking[rows]] @ items.T, -k, axis=1)[:, -k]
+    return floors
 
-    Yields parallel arrays of query rows, item rows, scores and places counted from 1.
-    """
-    by_size = np.argsort(wanted, kind="stable")
+
+def keep_best(parts: list[Matches], wanted: np.ndarray) -> Matches:
+    """Each query's `wanted` best matches, ties going to the earlier item."""
+    query, item, score = (np.concatenate(column) for column in zip(*parts))
+    if np.all(np.bincount(query, minlength=len(wanted)) <= wanted):
+        return query, item, score
+    order = np.lexsort((item, -np.floor(score * 1e9 + 0.5), query))
+    ahead = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    kept = order[ahead < wanted[query[order]]]
+    return query[kept], item[kept], score[kept]
+
+
+def best_matches(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray, floors: np.ndarray) -> Iterator[Matches]:
+    """Each query's `wanted` largest dot products, as far as they reach its floor."""
     for rows in row_slices(len(queries), len(items)):
-        chosen = by_size[rows]
-        scores = queries[chosen] @ items.T
-        cut = max(0, len(items) - wanted[chosen].max())
-        lowest = np.maximum(np.partition(scores, cut, axis=1)[:, cut], floors[chosen]) - TIE_MARGIN
-        query, item = np.divmod(np.flatnonzero(scores >= lowest[:, None]), len(items))
-        item = item[np.lexsort((-np.floor(scores[query, item] * 1e9 + 0.5), query))]
-        place = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
-        kept = place <= wanted[chosen][query]
-        yield chosen[query[kept]], item[kept], scores[query[kept], item[kept]], place[kept]
+        scores, most = queries[rows] @ items.T, wanted[rows].max()
+        passing = scores >= floors[rows, None] - TIE_MARGIN
+        if most < len(items) and np.count_nonzero(passing) > 2 * most * len(scores):
+            passing &= scores >= np.partition(scores, -most, axis=1)[:, -most, None] - TIE_MARGIN
+        query, item = np.divmod(np.flatnonzero(passing), len(items))
+        query, item, score = keep_best([(query, item, scores[query, item])], wanted[rows])
+        yield query + rows.start, item, score
 
 
 def score_ceilings(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -105,7 +123,7 @@ def score_ceilings(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray,
 
 
 class Scorer:
-    """Matches a block of queries (vector, k, optional floor, any other columns) to a block of tracks."""
+    """How vectors of some width are compared: by cosine, or else by dot product."""
 
     def __init__(self, width: int, cosine: bool):
         self.width, self.cosine = width, cosine
@@ -119,19 +137,51 @@ class Scorer:
         ordered = tracks.sort_by("track_id")
         return ordered["track_id"].combine_chunks(), self.points(ordered)
 
-    def matches(self, queries: pa.RecordBatch, ids: pa.Array, points: np.ndarray) -> Iterator[pa.RecordBatch]:
-        bounded = "floor" in queries.column_names
-        floors = np.asarray(queries["floor"]) if bounded else np.full(len(queries), -np.inf)
-        carried = queries.drop_columns(["vector", "floor"] if bounded else ["vector"])
-        for query, item, score, _ in best_matches(self.points(queries), np.asarray(queries["k"]), points, floors):
-            found = carried.take(query).append_column("track_id", ids.take(item))
-            yield found.append_column("similarity", pa.array(score))
-
-    def floors(self, queries: pa.Table, points: np.ndarray) -> np.ndarray:
-        """Each query's k-th best score among the points; minus infinity if there are fewer."""
-        wanted, unbounded = np.asarray(queries["k"]), np.full(len(queries), -np.inf)
-        floors = unbounded.copy()
-        for query, _, score, place in best_matches(self.points(queries), wanted, points, unbounded):
-            last = place == wanted[query]
-            floors[query[last]] = score[last]
+    def promise(self, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """For each query and cell, a figure that is larger the likelier the cell holds its best matches."""
+        return -squared_distances(queries, centres) if self.cosine else queries @ centres.T
+
+
+def match_rows(queries: pa.RecordBatch, ids: pa.Array, matches: Matches) -> pa.RecordBatch:
+    """Matches as the columns that identify their query, plus track_id and similarity."""
+    query, item, score = matches
+    carried = queries.select([name for name in queries.column_names if name not in ("vector", "floor")])
+    return carried.take(query).append_column("track_id", ids.take(item)).append_column("similarity", pa.array(score))
+
+
+class ClusteredBlock:
+    """A block of tracks in small cells, so that a query is compared only with those that could match."""
+
+    def __init__(self, tracks: pa.Table, scorer: Scorer):
+        self.scorer = scorer
+        self.ids, self.points = scorer.pack(tracks)
+        count = math.isqrt(len(self.ids))
+        centres = fit_centres(self.points[:: 1 + count // SAMPLE_PER_CELL], count)
+        used, cell = np.unique(nearest_centres(self.points, centres), return_inverse=True)
+        self.centres, self.sizes = centres[used], np.bincount(cell)
+        self.members = np.split(np.argsort(cell, kind="stable"), np.cumsum(self.sizes)[:-1])
+        self.radii, self.lengths = np.zeros((2, len(used)))
+        np.maximum.at(self.radii, cell, np.linalg.norm(self.points - self.centres[cell], axis=1))
+        np.maximum.at(self.lengths, cell, np.linalg.norm(self.points, axis=1))
+
+    def _floors(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """A score that each query's last match reaches, from the cells around its most promising one."""
+        floors, homes = np.empty(len(queries)), self.scorer.promise(queries, self.centres).argmax(axis=1)
+        for home in np.unique(homes):
+            rows = homes == home
+            around = np.argsort(-self.scorer.promise(self.centres[[home]], self.centres)[0])
+            enough = max(4, 1 + np.searchsorted(np.cumsum(self.sizes[around]), 4 * wanted[rows].max()))
+            pool = np.concatenate([self.members[cell] for cell in around[:enough]])
+            floors[rows] = kth_best_scores(queries[rows], wanted[rows], self.points[pool])
         return floors
+
+    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The exact best matches of a non-empty batch of queries."""
+        queries, wanted = self.scorer.points(batch), np.asarray(batch["k"])
+        floors = self._floors(queries, wanted)
+        promising = score_ceilings(queries, self.centres, self.radii, self.lengths) >= floors[:, None]
+        found = []
+        for members, visitors in zip(self.members, map(np.flatnonzero, promising.T)):
+            matches = best_matches(queries[visitors], wanted[visitors], self.points[members], floors[visitors])
+            found += [(visitors[query], members[item], score) for query, item, score in matches]
+        return match_rows(batch, self.ids, keep_best(found, wanted))

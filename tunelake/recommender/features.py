@@ -38,10 +38,12 @@ class Scaling:
 
     @classmethod
     def fit(cls, matrix: DataFrame) -> Scaling:
-        means = ", ".join(f"coalesce(avg({name}), 0D)" for name in FEATURES)
-        deviations = ", ".join(f"if(max({name}) > min({name}), stddev_pop({name}), 0D)" for name in FEATURES)
-        tracks, *figures = matrix.selectExpr("count(*)", f"array({means})", f"array({deviations})").first()
-        return cls(tracks, *(dict(zip(FEATURES, values)) for values in figures))
+        value = F.col("value")
+        deviation = F.when(F.max(value) > F.min(value), F.stddev_pop(value)).otherwise(0.0)
+        cells = matrix.select(F.posexplode(F.expr(f"array({', '.join(FEATURES)})")).alias("feature", "value"))
+        figures = cells.groupBy("feature").agg(F.count(value), F.avg(value), deviation).collect()
+        _, counts, means, deviations = zip(*sorted(figures) or [(None, 0, 0.0, 0.0)] * WIDTH)
+        return cls(counts[0], dict(zip(FEATURES, means)), dict(zip(FEATURES, deviations)))
 
     def _terms(self) -> list[str]:
         return [

@@ -11,18 +11,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunelake.operators.ranking import top_per_group
 from tunelake.recommender.blocks import (
+    SAMPLE_PER_CELL,
+    ClusteredBlock,
     Scorer,
+    best_matches,
     fit_centres,
+    kth_best_scores,
+    match_rows,
     nearest_centres,
     row_slices,
     score_ceilings,
-    squared_distances,
     true_columns,
 )
 from tunelake.session import materialize, small_frame
@@ -31,7 +36,6 @@ from tunelake.session import materialize, small_frame
 BROADCAST_SETTING = "spark.tunelake.search.broadcastTracks"
 BROADCAST_TRACKS = 200_000
 MAX_CELLS = 8192
-SAMPLE_PER_CELL = 40
 # Tracks, and queries, that meet in one group.
 BLOCK_ROWS = 20_000
 
@@ -67,15 +71,18 @@ class BroadcastIndex:
     """A catalogue of checked, small size that every task scores its own queries against."""
 
     def __init__(self, tracks: DataFrame, scorer: Scorer):
-        self._scorer = scorer
-        self._tracks = tracks.sparkSession.sparkContext.broadcast(scorer.pack(tracks.toArrow()))
+        # Unlike a broadcast's own pickling, cloudpickle sends the block's class along with it.
+        block = cloudpickle.dumps(ClusteredBlock(tracks.toArrow(), scorer))
+        self._shipped = tracks.sparkSession.sparkContext.broadcast(block)
 
     def search(self, queries: DataFrame) -> DataFrame:
-        scorer, tracks = self._scorer, self._tracks
+        shipped = self._shipped
 
         def score(batches):
+            block = cloudpickle.loads(shipped.value)
             for batch in batches:
-                yield from scorer.matches(batch, *tracks.value)
+                for rows in row_slices(len(batch), len(block.centres)):
+                    yield block.search(batch[rows])
 
         # Scoring costs far more than the queries' bytes suggest, so they are spread over all cores.
         identity = [name for name in queries.columns if name != "vector"]
@@ -121,13 +128,12 @@ class CellIndex:
         columns = queries.columns
 
         def most_promising(batch):
-            points = scorer.points(batch)
-            promise = -squared_distances(points, centres) if scorer.cosine else points @ centres.T
+            promise = scorer.promise(scorer.points(batch), centres)
             large_enough = sizes >= np.minimum(np.asarray(batch["k"]), sizes.max())[:, None]
             return np.arange(len(centres)) == np.where(large_enough, promise, -np.inf).argmax(axis=1)[:, None]
 
         def add_floor(block, tracks):
-            floors = scorer.floors(block, scorer.points(tracks)) if len(tracks) else np.full(len(block), -np.inf)
+            floors = kth_best_scores(scorer.points(block), np.asarray(block["k"]), scorer.points(tracks))
             return block.select(columns).append_column("floor", pa.array(floors))
 
         def could_reach_floor(batch):
@@ -145,14 +151,14 @@ class CellIndex:
         scorer, centres, sizes = self._scorer, self._centres, self._sizes
 
         def nearest(batch):
-            order = np.argsort(squared_distances(scorer.points(batch), centres), axis=1)
+            order = np.argsort(-scorer.promise(scorer.points(batch), centres), axis=1)
             tracks_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             needed = tracks_before < tracks_per_match * np.asarray(batch["k"])[:, None]
             visited = np.zeros(order.shape, dtype=bool)
             np.put_along_axis(visited, order, needed | (np.arange(len(centres)) < cells), axis=1)
             return visited & (sizes > 0)
 
-        return self._score(queries, nearest)
+        return self._score(queries.withColumn("floor", F.lit(-math.inf)), nearest)
 
     def _score(self, queries: DataFrame, choose_cells) -> DataFrame:
         scorer, columns = self._scorer, queries.columns
@@ -161,8 +167,9 @@ class CellIndex:
             if not len(block) or not len(tracks):
                 return pa.table({})
             ids, points = scorer.pack(tracks)
-            batches = block.select(columns).to_batches()
-            return pa.Table.from_batches([found for batch in batches for found in scorer.matches(batch, ids, points)])
+            (batch,) = block.select(columns).combine_chunks().to_batches()
+            found = best_matches(scorer.points(batch), np.asarray(batch["k"]), points, np.asarray(batch["floor"]))
+            return pa.Table.from_batches([match_rows(batch, ids, matches) for matches in found])
 
         return self._meet(queries, choose_cells, whole_cells=True).applyInArrow(score, _match_schema(queries))
 
