@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import artist, bronze_rows, measures, track, tuples
 from tunelake.operators.gold import gold_models
@@ -58,6 +59,14 @@ def test_publishing_again_replaces_named_tables(spark, silver, tmp_path):
     assert spark.sql("SELECT * FROM shop.dim_artists").count() == 3
 
 
+def test_a_database_export_replaces_each_gold_table(spark, silver, tmp_path, monkeypatch):
+    writes = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, table, mode, options: writes.append((table, mode)))
+    gold.publish(spark, gold_models(silver), str(tmp_path))
+    gold.export_to_database(spark, str(tmp_path), "jdbc:example")
+    assert writes == [(f"gold.{name}", "overwrite") for name in gold_models(silver)]
+
+
 def test_contracts_are_published_as_closed_json_schemas(spark, tmp_path):
     gold.publish_schemas(spark, str(tmp_path))
     assert len(list(tmp_path.glob("*/*/1.0.0.json"))) == 6

@@ -61,4 +61,5 @@ def test_a_large_catalogue_uses_cells_and_sheds_surplus_copies(spark, points):
 
 def test_an_empty_catalogue_has_no_matches(spark, points):
     queries = small_frame(spark, [(1, [1.0] * WIDTH, 3)], "query int, vector array<double>, k int")
-    assert build_index(as_tracks(spark, points[:0]), 0, WIDTH).search(queries).collect() == []
+    index = build_index(as_tracks(spark, points[:0]), 0, WIDTH)
+    assert index.search(queries).collect() == index.search_nearby(queries, cells=2).collect() == []

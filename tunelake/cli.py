@@ -30,6 +30,7 @@ OPTIONS = {
     "--run-id": {"required": True, "help": "repeat an id to resume that run"},
     "--genres": {"nargs": "+", "help": "search these genres instead of each user's own"},
     "--target": {"choices": gold.TARGETS, "default": "folders"},
+    "--jdbc-url": {"required": True},
     "--first": {"required": True, "type": date.fromisoformat},
     "--last": {"required": True, "type": date.fromisoformat},
     "--components": {"type": int, "default": COMPONENTS},
@@ -106,6 +107,12 @@ def _gated_gold(spark: SparkSession, args: argparse.Namespace) -> bool:
     return all(outcome.written for outcome in outcomes)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Copy the star schema into a warehouse database."""
+    gold.export_to_database(spark, args.lake.gold, args.jdbc_url)
+    return True
+
+
 def _plays(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the play fact."""
     history = read_input(spark, args.data, "listening_history")
@@ -150,6 +157,7 @@ COMMANDS = {
     "backfill-tracks": (_backfill_tracks, "--data", "--lake", "--first", "--last"),
     "gold": (_gold, "--lake", "--target"),
     "gated-gold": (_gated_gold, "--lake"),
+    "export": (_export, "--lake", "--jdbc-url"),
     "plays": (_plays, "--data", "--lake"),
     "train": (_train, "--data", "--lake", "--components", "--noise"),
     "retrain": (_retrain, "--data", "--lake", "--first", "--last"),

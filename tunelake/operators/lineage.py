@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunelake.functions.scalars import has_text
+from tunelake.operators.monitoring import sla_compliance
 from tunelake.session import materialize
 
 
@@ -43,3 +44,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach *= 2
         if found.get["longest"] != reach:
             return known
+
+
+def deadline_impact(runs: DataFrame) -> DataFrame:
+    """For each missed deadline and dataset that the task writes, how much lies downstream and may be stale.
+
+    Failed attempts often report no lineage, so a task's datasets are taken from all of its attempts.
+    """
+    task = ["workspace_id", "stage", "task_name"]
+    missed = sla_compliance(runs).where(F.col("status") == "missed").select(*task, "logical_date")
+    outputs = runs.where(has_text("output_dataset")).select(*task, F.col("output_dataset").alias("dataset")).distinct()
+    reach = (
+        shortest_paths(lineage_edges(runs))
+        .groupBy(F.col("upstream").alias("dataset"))
+        .agg(F.count("*").alias("downstream_datasets"), F.max("hops").alias("depth"))
+    )
+    affected = missed.join(outputs.join(reach, "dataset", "left"), task).fillna(0, ["downstream_datasets", "depth"])
+    return affected.select(*missed.columns, *reach.columns)

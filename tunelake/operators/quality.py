@@ -15,7 +15,7 @@ class DataQualityError(Exception):
 
 
 def quality_measures(frame: DataFrame, required: Sequence[str], keys: Sequence[str]) -> list[Column]:
-    """Aggregates for row_count, null_counts, null_cells, duplicate_count and missing_columns."""
+    """Aggregates for row_count, null_counts, null_cells, duplicate_count, missing_columns and missing_names."""
     nulls = {name: F.count_if(is_missing(frame, name)) for name in required if name in frame.columns}
     listed = [F.when(count > 0, F.concat(F.lit(f"{name}="), count)) for name, count in nulls.items()]
     rows = F.count("*")
@@ -27,6 +27,7 @@ def quality_measures(frame: DataFrame, required: Sequence[str], keys: Sequence[s
         sum_of(nulls.values()).cast("bigint").alias("null_cells"),
         (rows - distinct).alias("duplicate_count"),
         F.lit(len(required) - len(nulls)).alias("missing_columns"),
+        F.lit(",".join(name for name in required if name not in nulls)).alias("missing_names"),
     ]
 
 
@@ -43,7 +44,7 @@ def quality_issues(measured: Row) -> list[str]:
         (measured.row_count == 0, "no rows"),
         (measured.null_counts, f"nulls in {measured.null_counts}"),
         (measured.duplicate_count, f"{measured.duplicate_count} duplicate keys"),
-        (measured.missing_columns, f"{measured.missing_columns} required columns missing"),
+        (measured.missing_columns, f"{measured.missing_columns} required columns missing ({measured.missing_names})"),
     ]
     return [text for found, text in findings if found]
 

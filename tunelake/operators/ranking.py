@@ -66,14 +66,11 @@ def with_previous(frame: DataFrame, keys: Sequence[str], block: Column, order: O
     """Add `previous`: the non-null `value` of the row before, within the key.
 
     `block` must cut each key's rows into stretches that follow `order`. Rows look back inside their
-    block, and only one row per block takes part in the window over the whole key.
+    block, and only the two ends of a block take part in the window over the whole key.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    blocked = frame.withColumn("_block", block)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .select(*keys, "_block", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carried"))
-    )
-    previous = F.coalesce(F.lag(value).over(inside), "_carried")
-    return blocked.join(carried, [*keys, "_block"]).select(*frame.columns, previous.alias("previous"))
+    inside = Window.partitionBy(*keys, block).orderBy(*order)
+    linked = frame.withColumns({"previous": F.lag(value).over(inside), "_more": F.lead(F.lit(True)).over(inside)})
+    ends = linked.withColumn("_opens", F.isnull("previous")).where(F.col("_opens") | F.isnull("_more"))
+    bridged = ends.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    parts = linked.where(F.isnotnull("previous")), bridged.where("_opens")
+    return union_all(part.select(*frame.columns, "previous") for part in parts)

@@ -75,6 +75,11 @@ def clean_tracks(raw: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
     return flatten_tracks(first_usable(raw, "tracks", order))
 
 
+def track_ids(raw: DataFrame) -> DataFrame:
+    """The ids of the clean tracks, without the work of choosing their records."""
+    return raw.where(is_usable("tracks")).select(F.col("id").alias("track_id")).distinct()
+
+
 def clean_tracks_by_day(raw: DataFrame) -> DataFrame:
     """Tracks cleaned separately for each `logical_date`, the day on which they landed."""
     dated = raw.where(is_usable("tracks")).withColumn("logical_date", day_of("landed_at"))

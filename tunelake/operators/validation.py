@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.scalars import nan_to_null
 from tunelake.functions.times import hours_between, instant
 from tunelake.operators.quality import DataQualityError, quality_issues, quality_measures
+from tunelake.operators.silver import CLEANERS, first_usable
 from tunelake.registry import Contract, Field
 
 EXAMPLES_REPORTED = 10
@@ -78,6 +79,17 @@ def violations(frame: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def violation_sources(raw: DataFrame, contract: Contract) -> DataFrame:
+    """Per bronze file, column and rule: how many of a silver table's violations stem from it, and where."""
+    origins = first_usable(raw, contract.name).select("id", "file_path", "pos", "landed_at")
+    return (
+        violations(CLEANERS[contract.name](raw), contract)
+        .join(origins, "id")
+        .groupBy("dataset", "file_path", "column_name", "rule")
+        .agg(F.count("*").alias("records"), F.min("pos").alias("first_pos"), F.min("landed_at").alias("landed_at"))
+    )
+
+
 def inspect(frame: DataFrame, contract: Contract) -> Inspection:
     """Run the quality gate and the contract in one pass; examples are fetched only after a breach."""
     invalid = F.count_if(is_invalid(frame, contract)).alias("invalid_rows")

@@ -23,6 +23,8 @@ from tunelake.sources.tables import read_optional_table, read_table, write_parti
 log = logging.getLogger(__name__)
 
 TARGETS = ("folders", "tables")
+# Truncating keeps a table's grants and indexes; the partition count limits the open connections.
+JDBC_OPTIONS = {"truncate": "true", "numPartitions": "16", "batchsize": "10000"}
 # The columns that the gate in front of each gold table requires, key first.
 GATED_COLUMNS = {
     "dim_tracks": ("track_id", "name", "composite_popularity"),
@@ -61,6 +63,11 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
     return in_parallel(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
 
 
+def _check_schema_name(schema: str) -> None:
+    if not re.fullmatch(r"\w+", schema, re.ASCII):
+        raise ValueError(f"Not a schema name: {schema!r}")
+
+
 def publish(
     spark: SparkSession, models: dict[str, DataFrame], gold_dir: str, target: str = "folders", schema: str = "gold"
 ) -> dict[str, DataFrame]:
@@ -69,8 +76,7 @@ def publish(
         raise ValueError(f"Unknown target {target!r}; choose one of {', '.join(TARGETS)}")
     if target == "folders":
         return write_tables(spark, models, gold_dir)
-    if not re.fullmatch(r"\w+", schema, re.ASCII):
-        raise ValueError(f"Not a schema name: {schema!r}")
+    _check_schema_name(schema)
     location = gold_dir.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
@@ -81,6 +87,14 @@ def publish(
     return in_parallel(spark, save, models)
 
 
+def export_to_database(spark: SparkSession, gold_dir: str, url: str, schema: str = "gold", **options: str) -> None:
+    """Replace the gold tables in a warehouse database over JDBC. `options` go to Spark's JDBC writer."""
+    _check_schema_name(schema)
+    stored = {name: read_stored(spark, gold_dir, name) for name in GOLD_TABLES}
+    for name, table in stored.items():
+        table.write.jdbc(url, f"{schema}.{name}", "overwrite", JDBC_OPTIONS | options)
+
+
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, target: str = "folders") -> dict[str, DataFrame]:
     return publish(spark, gold.gold_models(read_silver(spark, silver_dir)), gold_dir, target)
 
@@ -135,7 +149,8 @@ def silver_to_gold_gated(spark: SparkSession, silver_dir: str, gold_dir: str) ->
 def build_listening_fact(history: DataFrame, tracks: DataFrame, path: str) -> DataFrame:
     """Replace the play fact, in folders by play date, and report what was left out."""
     plays = listening.fact_listening_history(history, tracks).withColumn("play_date", day_of("played_at"))
-    stored = write_partitioned(plays, path, "play_date").drop("play_date")
+    write_partitioned(plays, path, "play_date")
+    stored = read_table(history.sparkSession, path, plays.schema).drop("play_date")
     deliveries = history.groupBy(listening.is_valid_play().alias("valid"), "track_id").count()
     invalid, unmatched, delivered = (
         deliveries.join(tracks.select("track_id", F.lit(True).alias("known")), "track_id", "left")

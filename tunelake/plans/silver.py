@@ -16,7 +16,7 @@ from tunelake.registry import CONTRACTS
 from tunelake.session import in_parallel, materialize
 from tunelake.sources.bronze import batch_records, landing_order, read_batches
 from tunelake.sources.inputs import DATASETS
-from tunelake.sources.tables import read_latest_version, write_partitioned, write_table, write_version
+from tunelake.sources.tables import read_latest_version, read_table, write_partitioned, write_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,9 @@ def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> l
 def load_daily_tracks(raw: DataFrame, path: str, first: date = date.min, last: date = date.max) -> DataFrame:
     """Rebuild the daily track partitions from `first` to `last`, leaving all others alone. Safe to repeat."""
     in_range = raw.where(day_of("landed_at").between(first.isoformat(), last.isoformat()))
-    return write_partitioned(silver.clean_tracks_by_day(in_range), path, "logical_date", keep_others=True)
+    daily = silver.clean_tracks_by_day(in_range)
+    write_partitioned(daily, path, "logical_date", keep_others=True)
+    return read_table(raw.sparkSession, path, daily.schema).select(*daily.columns)
 
 
 def upsert_tracks(delivery: DataFrame, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ __all__ = [
     "task_reliability",
     "dataset_freshness",
     "lineage_impact",
+    "sla_downstream_impact",
     "alert_history",
     "api_latency_percentiles",
     "cost_rollup",
@@ -60,6 +61,11 @@ def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.shortest_paths(lineage.lineage_edges(_runs(spark, data_dir)))
 
 
+def sla_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many datasets each missed deadline may have left stale."""
+    return lineage.deadline_impact(_runs(spark, data_dir))
+
+
 def alert_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Volume, schedule and deadline alerts per workspace and day."""
     return monitoring.alert_history(_runs(spark, data_dir), as_of)

@@ -18,6 +18,7 @@ from tunelake.sources.inputs import read_input
 __all__ = [
     "quality_report",
     "validate_silver_contracts",
+    "violation_sources",
     "contract_status",
     "model_data_tests",
     "gold_quality_kpis",
@@ -46,7 +47,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         layers = [("bronze", raw, "id"), ("silver", silver.CLEANERS[dataset](raw), CONTRACTS[dataset].key)]
         for layer, frame, key in layers:
             reports.append(quality.quality_report(frame, f"{layer}_{dataset}", [key, *REQUIRED_VALUES[dataset]], [key]))
-    return union_all(reports)
+    return union_all(reports).drop("missing_names")
 
 
 def validate_silver_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,12 @@ def validate_silver_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(validation.violations(table, CONTRACTS[name]) for name, table in tables.items())
 
 
+def violation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze files that the contract breaches in silver came from."""
+    bronze = catalog.bronze_tables(spark, data_dir)
+    return union_all(validation.violation_sources(raw, CONTRACTS[name]) for name, raw in bronze.items())
+
+
 def contract_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each silver dataset is valid and fresh."""
     return union_all(

@@ -84,7 +84,7 @@ def similar_tracks(model: ContentModel, count: int = 10, exact: bool = True) ->
     if exact:
         matches = build_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=k).search(queries)
     else:
-        matches = cell_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=k).search_nearby(queries)
+        matches = cell_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=k).search_nearby(queries, cells=5)
     others = matches.where(F.col("source_id") != F.col("track_id"))
     return top_per_group(others, ["source_id"], by_score("similarity"), count).select(
         F.col("source_id").alias("track_id"), "rank", F.col("track_id").alias("similar_track_id"), _score()

@@ -64,7 +64,8 @@ class EmptyIndex:
         nothing = {"track_id": F.lit(None).cast("string"), "similarity": F.lit(None).cast("double")}
         return queries.limit(0).drop("vector").withColumns(nothing)
 
-    search_nearby = search
+    def search_nearby(self, queries: DataFrame, **_effort: int) -> DataFrame:
+        return self.search(queries)
 
 
 class BroadcastIndex:

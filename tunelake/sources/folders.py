@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +35,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in files.listStatus(location))
 
 
+@contextmanager
+def removed_on_success(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a uniquely named folder, and remove it again unless the block fails."""
+    own_folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, own_folder)
+    files.mkdirs(location)
+    yield own_folder
+    files.delete(location, True)
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document."""
     files, location = _locate(spark, path)

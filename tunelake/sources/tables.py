@@ -6,11 +6,10 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunelake.session import small_frame
-from tunelake.sources.folders import child_names, exists
+from tunelake.sources.folders import child_names, exists, removed_on_success
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +41,13 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.csv(path, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_partitioned(frame: DataFrame, path: str, partition: str, keep_others: bool = False) -> DataFrame:
+def write_partitioned(frame: DataFrame, path: str, partition: str, keep_others: bool = False) -> None:
     """Replace a partitioned table or, with `keep_others`, just the partitions that `frame` has rows for.
 
-    Rebalancing gives each folder few files while still splitting a very large partition. Returns the
-    whole stored table.
+    Rebalancing gives each folder few files while still splitting a very large partition.
     """
     writer = frame.hint("rebalance", partition).write.partitionBy(partition).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -85,20 +82,19 @@ def read_latest_version(spark: SparkSession, path: str, schema: str) -> DataFram
     return small_frame(spark, [], schema)
 
 
-def merge_partitions(
-    changes: DataFrame, path: str, partition: str, resolve: Callable[[DataFrame], DataFrame], staging: str
+def replace_partitions(
+    spark: SparkSession, build: Callable[[], DataFrame], path: str, partition: str, staging: str, step: int
 ) -> None:
-    """Fold changes into a partitioned table, reading and rewriting only the partitions they touch.
+    """Replace partitions of a table with rows that `build` may derive from the table itself.
 
-    `resolve` reduces stored and new rows to the winners. These are committed to `staging` before the
-    table is touched, so repeating an interrupted call with the same `staging` loses nothing.
+    The rows are committed below `staging` before the table is touched. If the swap is interrupted,
+    repeating the same `step` finishes it from that copy, so nothing is lost.
     """
-    spark = changes.sparkSession
-    if not is_complete(spark, staging):
-        rows = changes
-        if exists(spark, path):
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
-            stored = spark.read.schema(changes.schema).parquet(path)
-            rows = changes.unionByName(stored.where(F.col(partition).isin(touched)))
-        write_table(resolve(rows), staging)
-    write_partitioned(spark.read.schema(changes.schema).parquet(staging), path, partition, keep_others=True)
+    earlier = [f"{staging}/{name}" for name in child_names(spark, staging) if name.startswith(f"{step}-")]
+    for staged in earlier:
+        if is_complete(spark, staged):
+            write_partitioned(spark.read.parquet(staged), path, partition, keep_others=True)
+            return
+    rows = build()
+    with removed_on_success(spark, staging, str(step)) as staged:
+        write_partitioned(write_table(rows, staged), path, partition, keep_others=True)

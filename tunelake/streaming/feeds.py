@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.session import new_folder
 from tunelake.sources.inputs import INPUT_SCHEMAS, read_input
 
+ARRIVAL_COLUMNS = ("landed_at", "fetched_at", "requested_at", "ended_at")
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive below a folder, with an input table's declared schema."""
@@ -18,9 +18,10 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of a stored table in several batches, in no particular order."""
-    folder = new_folder(spark, "replay")
-    rows = read_input(spark, data_dir, table)
-    rows.withColumn("slice", F.pmod(F.xxhash64(*rows.columns), batches)).write.partitionBy("slice").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table, math.ceil(files / batches))
+    """Stream all rows of a stored table in several batches, whose files are stretches of arrival time."""
+    folder, rows = new_folder(spark, "replay"), read_input(spark, data_dir, table)
+    arrival = next(name for name in ARRIVAL_COLUMNS if name in rows.columns)
+    files_per_batch = max(1, rows.select().rdd.getNumPartitions())
+    # The hash splits a moment at which very many rows arrived.
+    rows.repartitionByRange(batches * files_per_batch, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
+    return watch_folder(spark, folder, table, files_per_batch)

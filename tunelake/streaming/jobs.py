@@ -6,10 +6,10 @@ state is the stored table itself; where they only must not repeat it is Spark's
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,8 +19,9 @@ from tunelake.operators.ranking import keep_first
 from tunelake.operators.requests import accepted_requests
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend
 from tunelake.recommender.model import Recommender
-from tunelake.session import materialize
+from tunelake.session import small_frame
 from tunelake.sources import tables
+from tunelake.sources.folders import exists
 
 ANSWER_SCHEMA = "request_id bigint, rank int, user_id string, track_id string, score double, reason string"
 
@@ -67,40 +68,64 @@ def _counting(counts: DataFrame, folder: str) -> StreamJob:
 
 
 def _merging(
-    rows: DataFrame, folder: str, partition: str, resolve: Callable[[DataFrame], DataFrame], hidden: Sequence[str]
+    rows: DataFrame, folder: str, partition: str, merge: Callable[[DataFrame, DataFrame], DataFrame], *hidden: str
 ) -> StreamJob:
-    """Merge each batch into a partitioned table. `hidden` columns are stored only to settle conflicts."""
-    table = f"{folder}/table"
+    """Fold each batch into a partitioned table. `hidden` columns are stored only to settle conflicts.
+
+    `merge` takes the batch and the stored table, and gives the full rows of the partitions that change.
+    """
+    table, schema = f"{folder}/table", _ddl(rows)
 
-    def merge(batch: DataFrame, number: int) -> None:
-        tables.merge_partitions(batch, table, partition, resolve, f"{folder}/staging/{number}")
+    def store(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        stored = tables.read_table(spark, table, schema) if exists(spark, table) else small_frame(spark, [], schema)
+        tables.replace_partitions(spark, lambda: merge(batch, stored), table, partition, f"{folder}/staging", number)
 
     def read() -> DataFrame:
-        return tables.read_optional_table(rows.sparkSession, table, _ddl(rows)).drop(partition, *hidden)
+        return tables.read_optional_table(rows.sparkSession, table, schema).drop(partition, *hidden)
+
+    return StreamJob(rows.writeStream.foreachBatch(store), folder, read)
+
 
-    return StreamJob(rows.writeStream.foreachBatch(merge), folder, read)
+def _is_among(dates: DataFrame) -> Column:
+    """A filter on a frame's one date column that prunes partitions. The calendar bounds its values."""
+    return F.col(dates.columns[0]).isin([day for (day,) in dates.distinct().collect()])
 
 
-def silver_tracks(raw: DataFrame, folder: str, buckets: int = 8) -> StreamJob:
-    """Keep the silver track table current. `buckets` must stay the same for the life of a table."""
-    tracks = silver.flatten_tracks(raw.where(silver.is_usable("tracks")), *silver.FILE_ORDER)
-    bucketed = tracks.withColumn("bucket", F.pmod(F.xxhash64("track_id"), buckets))
+def silver_tracks(raw: DataFrame, folder: str) -> StreamJob:
+    """Keep the silver track table current.
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, ["track_id"], silver.FILE_ORDER)
+    A track is stored under the week in which its record landed. Repeats nearly always lose to the
+    stored record, so a batch reads just the keys of earlier weeks and rewrites only those that change.
+    """
+    usable = raw.where(silver.is_usable("tracks")).withColumn("landed_week", F.trunc(day_of("landed_at"), "week"))
 
-    return _merging(bucketed, folder, "bucket", earliest, silver.FILE_ORDER)
+    def merge(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        arrived = keep_first(batch, ["track_id"], silver.FILE_ORDER)
+        place = F.struct(*silver.FILE_ORDER)
+        held = stored.select("track_id", place.alias("held_place"), F.col("landed_week").alias("held_week"))
+        winners = arrived.join(held, "track_id", "left").where(F.isnull("held_week") | (place < F.col("held_place")))
+        weeks = winners.select(F.explode(F.array_compact(F.array("landed_week", "held_week"))).alias("landed_week"))
+        staying = stored.where(_is_among(weeks)).join(winners.select("track_id"), "track_id", "left_anti")
+        return staying.unionByName(winners.select(*batch.columns))
+
+    tracks = silver.flatten_tracks(usable, *silver.FILE_ORDER, "landed_week")
+    return _merging(tracks, folder, "landed_week", merge, *silver.FILE_ORDER)
 
 
 def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> StreamJob:
-    """Keep the play fact current, rewriting only the play dates that a batch touches."""
+    """Keep the play fact current, reading and rewriting only the play dates that a batch touches."""
     plays = (
         history.where(listening.is_valid_play())
         .join(dim_tracks.select("track_id", "primary_artist_id", "primary_genre"), "track_id")
         .select(*listening.PLAY_COLUMNS, "primary_artist_id", "primary_genre", "landed_at")
         .withColumn("play_date", day_of("played_at"))
     )
-    return _merging(plays, folder, "play_date", listening.latest_deliveries, ["landed_at"])
+
+    def merge(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        return listening.latest_deliveries(batch.unionByName(stored.where(_is_among(batch.select("play_date")))))
+
+    return _merging(plays, folder, "play_date", merge, "landed_at")
 
 
 def new_ids(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob:
@@ -131,7 +156,12 @@ def recommendations(
     table = f"{folder}/table"
 
     def answer(batch: DataFrame, number: int) -> None:
-        tables.write_table(recommend(materialize(batch), model, collab_weight), f"{table}/batch={number}")
+        # The batch is read several times, but its deduplication must update the state exactly once.
+        batch.persist().count()
+        try:
+            tables.write_table(recommend(batch, model, collab_weight), f"{table}/batch={number}")
+        finally:
+            batch.unpersist()
 
     def read() -> DataFrame:
         return tables.read_optional_table(requests.sparkSession, table, ANSWER_SCHEMA).drop("batch")
