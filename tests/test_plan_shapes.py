@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tunelake.operators.joins import look_up
 from tunelake.queries.index import QUERIES
 
 
@@ -26,6 +27,23 @@ def test_plans_use_only_equality_joins_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(name))
 
 
+def test_a_hot_key_is_split_even_against_a_deduplicated_dimension(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 20 = 0, string(id), '0') AS key")
+    dimension = session.range(40_000).selectExpr("string(id) AS key").distinct()
+
+    def is_split(joined):
+        assert len(joined.collect()) == 40_000
+        joined.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    assert is_split(look_up(rows, dimension, "key"))
+    assert not is_split(rows.join(dimension, "key"))
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("volume_drift")
     assert re.search(r"PushedFilters:.*EqualTo\(run_state,success\)", text)

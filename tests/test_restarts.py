@@ -23,7 +23,7 @@ def run_with_crashes(spark, tmp_path, table, job, *deliveries):
 
 def test_a_late_but_earlier_track_record_replaces_the_stored_one(spark, tmp_path):
     def record(track_id, path):
-        """Each path lands in a week of its own, so that a replacement moves the track to another week."""
+        """Each path lands in a week of its own, so that a track's records belong to different weeks."""
         return track(track_id, name=path, file_path=path, pos=0, landed_at=NOON + timedelta(weeks=ord(path)))
 
     deliveries = [record("t1", "d"), record("t2", "b")], [record("t1", "a"), record("t2", "c"), record("t3", "c")]

@@ -6,8 +6,6 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +20,11 @@ def cosine(left: str, right: str, width: int) -> Column:
     return F.coalesce(F.try_divide(dot(left, right, width), lengths), F.lit(0.0))
 
 
-def vector_sum(name: str) -> Column:
-    """Element-wise sum over a group. One vector aggregate, because a column per element would not compile well."""
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
+def vector_sum(name: str, width: int) -> Column:
+    """Element-wise sum over a group."""
+    return F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(width))})")
 
 
 def vector_mean(name: str, width: int) -> Column:
-    """Element-wise mean over a group of short vectors."""
-    means = ", ".join(f"sum({name}[{i}]) / count(*)" for i in range(width))
-    return F.expr(f"array({means})")
+    """Element-wise mean over a group."""
+    return F.expr(f"array({', '.join(f'sum({name}[{i}]) / count(*)' for i in range(width))})")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.scalars import clip_unit
+from tunelake.operators.joins import look_up
 
 # Weights of a track's own popularity and of its artist's in the composite score.
 TRACK_WEIGHT = 0.6
@@ -65,7 +66,7 @@ def dim_tracks(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     main_artists = stage_artists(artists).select(
         F.col("artist_id").alias("primary_artist_id"), "artist_popularity", "primary_genre"
     )
-    credited = staged.join(main_artists, "primary_artist_id", "left")
+    credited = look_up(staged, main_artists, "primary_artist_id", "left")
     own = F.coalesce("track_popularity", F.lit(0))
     borrowed = F.coalesce("artist_popularity", global_median(credited, "artist_popularity"))
     blended = credited.withColumn("blend", TRACK_WEIGHT * own / 100 + ARTIST_WEIGHT * borrowed / 100)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.scalars import has_text, nan_to_null, path_tail
 from tunelake.functions.times import day_of
+from tunelake.operators.joins import look_up
 from tunelake.operators.ranking import keep_first, keep_last, top_overall, top_per_group, union_all
 from tunelake.sources.inputs import MEASURES
 
@@ -124,12 +125,9 @@ def search_hits(
 
 
 def candidate_tracks(
-    pages: DataFrame,
-    manifest: DataFrame,
-    genres: Sequence[str] | None = None,
-    tracks_per_genre: int = TRACKS_PER_GENRE,
+    pages: DataFrame, genres: Sequence[str] | None = None, tracks_per_genre: int = TRACKS_PER_GENRE
 ) -> DataFrame:
-    """One record per user and track, search hits before top lists; `is_new` unless the manifest lists it."""
+    """One record per user and track: a search hit if there is one, else the first top list entry."""
     searched = search_hits(pages, genres, tracks_per_genre).select(
         "user_id", "record", F.lit("search").alias("origin"), F.lit(0).alias("precedence")
     )
@@ -140,17 +138,20 @@ def candidate_tracks(
         _range_precedence().alias("precedence"),
     )
     offers = favoured.unionByName(searched, allowMissingColumns=True).withColumn("track_id", F.col("record.id"))
+    chosen = keep_first(offers, ["user_id", "track_id"], ["precedence", "page_id", "pos"])
+    return chosen.select("user_id", "track_id", "origin", "record")
+
+
+def mark_new(candidates: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add `is_new`: the manifest does not list the track."""
     known = known_ids(manifest, "tracks", "track_id").withColumn("known", F.lit(True))
-    return (
-        keep_first(offers, ["user_id", "track_id"], ["precedence", "page_id", "pos"])
-        .join(known, "track_id", "left")
-        .select("user_id", "track_id", "origin", "record", F.isnull("known").alias("is_new"))
-    )
+    return candidates.join(known, "track_id", "left").select(*candidates.columns, F.isnull("known").alias("is_new"))
 
 
-def new_track_records(candidates: DataFrame) -> DataFrame:
-    """The raw record of each new track, as the first of its users saw it."""
-    return keep_first(candidates.where("is_new"), ["track_id"], ["user_id"]).select("record.*")
+def new_track_records(candidates: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The raw record of each candidate that the manifest does not list, as the first of its users saw it."""
+    firsts = keep_first(candidates, ["track_id"], ["user_id"])
+    return mark_new(firsts, manifest).where("is_new").select("record.*")
 
 
 def artist_fetch_plan(pages: DataFrame, new_tracks: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -190,7 +191,7 @@ def resolve_provider_features(responses: DataFrame) -> DataFrame:
     answers = responses.where((F.col("endpoint") == "features") & has_text("provider_id"))
     measures = [F.col(name) if name == "mode" else nan_to_null(name).alias(name) for name in MEASURES]
     latest = keep_last(answers, ["provider_id"], ["response_id"])
-    return provider_links(responses).join(latest, "provider_id").select("track_id", "provider_id", *measures)
+    return look_up(provider_links(responses), latest, "provider_id").select("track_id", "provider_id", *measures)
 
 
 def feature_records(responses: DataFrame, track_ids: DataFrame) -> DataFrame:
@@ -255,10 +256,10 @@ def fact_user_top_tracks(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     lists = pages.where(_is_recent_top_list("top_tracks"))
     newest = keep_last(lists, ["user_id", "time_range"], ["fetched_at", "page_id"])
     entry = F.posexplode(F.array_compact("tracks")["id"]).alias("pos", "track_id")
-    return (
+    places = (
         newest.select("user_id", "time_range", "fetched_at", entry)
         .groupBy("user_id", "time_range", "fetched_at", "track_id")
         .agg((F.min("pos") + 1).alias("rank"))
-        .join(tracks.select("track_id", "primary_artist_id"), "track_id")
-        .select("user_id", "time_range", "track_id", "rank", "primary_artist_id", "fetched_at")
     )
+    listed = look_up(places, tracks.select("track_id", "primary_artist_id"), "track_id")
+    return listed.select("user_id", "time_range", "track_id", "rank", "primary_artist_id", "fetched_at")

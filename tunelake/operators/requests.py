@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.scalars import has_text
+from tunelake.operators.joins import look_up
 from tunelake.operators.ranking import number_rows
 from tunelake.operators.silver import MEASURE_BOUNDS
 from tunelake.registry import CONTRACTS
@@ -41,20 +42,19 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     return parse_recommendation_requests(requests).where(F.col("status") == "accepted").drop("status")
 
 
-def _look_up(requests: DataFrame, endpoint: str, dimension: DataFrame, key: str) -> DataFrame:
+def _answer(requests: DataFrame, endpoint: str, dimension: DataFrame, key: str) -> DataFrame:
     asked = requests.where(F.col("endpoint") == endpoint).select("request_id", F.col("target_id").alias(key)).distinct()
-    answers = asked.join(dimension.withColumn("found", F.lit(True)), key, "left")
+    answers = look_up(asked, dimension.withColumn("found", F.lit(True)), key, "left")
     return answers.select("request_id", F.isnotnull("found").alias("found"), *dimension.columns)
 
 
 def artist_details(requests: DataFrame, dim_artists: DataFrame) -> DataFrame:
     """Each artist lookup with the artist's row, if `found`."""
-    return _look_up(requests, "artists", dim_artists, "artist_id")
+    return _answer(requests, "artists", dim_artists, "artist_id")
 
 
 def track_details(requests: DataFrame, dim_tracks: DataFrame, fact: DataFrame) -> DataFrame:
     """Each track lookup with the track's row, if `found`, and its audio features, if it has any."""
-    answers = _look_up(requests, "tracks", dim_tracks, "track_id")
     audio = fact.select(
         "track_id",
         F.lit(True).alias("has_audio_features"),
@@ -62,8 +62,8 @@ def track_details(requests: DataFrame, dim_tracks: DataFrame, fact: DataFrame) -
         "mode",
         F.col("duration_ms").alias("audio_duration_ms"),
     )
-    joined = answers.join(audio, "track_id", "left").fillna({"has_audio_features": False})
-    return joined.select(*answers.columns, *audio.columns[1:])
+    described = dim_tracks.join(audio, "track_id", "left")
+    return _answer(requests, "tracks", described, "track_id").fillna({"has_audio_features": False})
 
 
 def track_documents(details: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def ingest_cycle(
     again: it writes the same files under the same names.
     """
     spark, known = pages.sparkSession, manifest.ids()
-    candidates = ingestion.candidate_tracks(pages, known, genres, tracks_per_genre)
-    tracks, track_count = materialize_counted(ingestion.new_track_records(candidates))
+    candidates = ingestion.candidate_tracks(pages, genres, tracks_per_genre)
+    tracks, track_count = materialize_counted(ingestion.new_track_records(candidates, known))
     if not track_count:
         log.info("No new tracks; nothing ingested")
         nothing = {name: small_frame(spark, [], schema) for name, schema in RECORD_SCHEMAS.items()}

@@ -123,14 +123,14 @@ def genre_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's searched and top tracks, marked as new or known."""
-    candidates = ingestion.candidate_tracks(_pages(spark, data_dir), _known(spark, data_dir))
+    candidates = ingestion.mark_new(ingestion.candidate_tracks(_pages(spark, data_dir)), _known(spark, data_dir))
     return candidates.select("user_id", "track_id", "origin", "record.name", "record.popularity", "is_new")
 
 
 def artist_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycle's new artists, and whether their details still have to be fetched."""
     pages, known = _pages(spark, data_dir), _known(spark, data_dir)
-    new_tracks = ingestion.new_track_records(ingestion.candidate_tracks(pages, known))
+    new_tracks = ingestion.new_track_records(ingestion.candidate_tracks(pages), known)
     return ingestion.artist_fetch_plan(pages, new_tracks, known)
 
 

@@ -95,22 +95,26 @@ def _is_among(dates: DataFrame) -> Column:
 def silver_tracks(raw: DataFrame, folder: str) -> StreamJob:
     """Keep the silver track table current.
 
-    A track is stored under the week in which its record landed. Repeats nearly always lose to the
-    stored record, so a batch reads just the keys of earlier weeks and rewrites only those that change.
+    A track stays under the week in which its first stored record landed. Repeats nearly always lose to
+    the stored record, so a batch reads just the keys of earlier weeks and rewrites only those that change.
     """
-    usable = raw.where(silver.is_usable("tracks")).withColumn("landed_week", F.trunc(day_of("landed_at"), "week"))
+    usable = raw.where(silver.is_usable("tracks")).withColumn("week", F.trunc(day_of("landed_at"), "week"))
 
     def merge(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        arrived = keep_first(batch, ["track_id"], silver.FILE_ORDER)
         place = F.struct(*silver.FILE_ORDER)
-        held = stored.select("track_id", place.alias("held_place"), F.col("landed_week").alias("held_week"))
-        winners = arrived.join(held, "track_id", "left").where(F.isnull("held_week") | (place < F.col("held_place")))
-        weeks = winners.select(F.explode(F.array_compact(F.array("landed_week", "held_week"))).alias("landed_week"))
-        staying = stored.where(_is_among(weeks)).join(winners.select("track_id"), "track_id", "left_anti")
-        return staying.unionByName(winners.select(*batch.columns))
-
-    tracks = silver.flatten_tracks(usable, *silver.FILE_ORDER, "landed_week")
-    return _merging(tracks, folder, "landed_week", merge, *silver.FILE_ORDER)
+        held = stored.select("track_id", place.alias("held_place"), F.col("week").alias("held_week"))
+        winners = (
+            keep_first(batch, ["track_id"], silver.FILE_ORDER)
+            .join(held, "track_id", "left")
+            .where(F.isnull("held_week") | (place < F.col("held_place")))
+            .withColumn("week", F.coalesce("held_week", "week"))
+            .select(*batch.columns)
+        )
+        changing = stored.where(_is_among(winners.select("week")))
+        return changing.join(winners.select("track_id"), "track_id", "left_anti").unionByName(winners)
+
+    tracks = silver.flatten_tracks(usable, *silver.FILE_ORDER, "week")
+    return _merging(tracks, folder, "week", merge, *silver.FILE_ORDER)
 
 
 def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> StreamJob:
