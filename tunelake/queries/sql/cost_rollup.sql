@@ -1,5 +1,5 @@
 WITH days AS (
-    SELECT workspace_id, service_name, usage_date, coalesce(nullif(cost_usd, 'NaN'), 0) AS cost_usd
+    SELECT workspace_id, service_name, usage_date, coalesce(if(isnan(cost_usd), NULL, cost_usd), 0) AS cost_usd
     FROM cloud_costs
     QUALIFY row_number() OVER (PARTITION BY workspace_id, service_name, usage_date ORDER BY exported_at DESC) = 1
 )

@@ -9,16 +9,16 @@ WITH links AS (
     QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY response_id DESC) = 1
 )
 SELECT track_id, provider_id,
-    nullif(danceability, 'NaN') AS danceability,
-    nullif(energy, 'NaN') AS energy,
-    nullif(key, 'NaN') AS key,
-    nullif(loudness, 'NaN') AS loudness,
+    if(isnan(danceability), NULL, danceability) AS danceability,
+    if(isnan(energy), NULL, energy) AS energy,
+    if(isnan(key), NULL, key) AS key,
+    if(isnan(loudness), NULL, loudness) AS loudness,
     mode,
-    nullif(speechiness, 'NaN') AS speechiness,
-    nullif(acousticness, 'NaN') AS acousticness,
-    nullif(instrumentalness, 'NaN') AS instrumentalness,
-    nullif(liveness, 'NaN') AS liveness,
-    nullif(valence, 'NaN') AS valence,
-    nullif(tempo, 'NaN') AS tempo
+    if(isnan(speechiness), NULL, speechiness) AS speechiness,
+    if(isnan(acousticness), NULL, acousticness) AS acousticness,
+    if(isnan(instrumentalness), NULL, instrumentalness) AS instrumentalness,
+    if(isnan(liveness), NULL, liveness) AS liveness,
+    if(isnan(valence), NULL, valence) AS valence,
+    if(isnan(tempo), NULL, tempo) AS tempo
 FROM links JOIN answers USING (provider_id)
 WHERE track_id <> ''

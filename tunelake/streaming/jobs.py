@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunelake.functions.times import day_of
 from tunelake.operators import ingestion, listening, monitoring, silver
+from tunelake.operators.joins import look_up
 from tunelake.operators.ranking import keep_first
 from tunelake.operators.requests import accepted_requests
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend
@@ -119,9 +120,9 @@ def silver_tracks(raw: DataFrame, folder: str) -> StreamJob:
 
 def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> StreamJob:
     """Keep the play fact current, reading and rewriting only the play dates that a batch touches."""
+    credits = dim_tracks.select("track_id", "primary_artist_id", "primary_genre")
     plays = (
-        history.where(listening.is_valid_play())
-        .join(dim_tracks.select("track_id", "primary_artist_id", "primary_genre"), "track_id")
+        look_up(history.where(listening.is_valid_play()), credits, "track_id")
         .select(*listening.PLAY_COLUMNS, "primary_artist_id", "primary_genre", "landed_at")
         .withColumn("play_date", day_of("played_at"))
     )
