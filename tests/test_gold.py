@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import artist, bronze_rows, measures, track, tuples
+from tests.support import artist, bronze_rows, input_rows, measures, track
 from tunelake.operators.gold import gold_models
 from tunelake.operators.silver import CLEANERS
 from tunelake.plans import gold
+from tunelake.plans.serving import serve_track_details
 from tunelake.registry import CONTRACTS
 
 
@@ -73,3 +74,14 @@ def test_contracts_are_published_as_closed_json_schemas(spark, tmp_path):
     document = json.loads((tmp_path / "silver/tracks/1.0.0.json").read_text())
     assert document["required"] == ["track_id", "name", "popularity"]
     assert (document["additionalProperties"], document["properties"]["popularity"]["maximum"]) == (False, 100)
+
+
+def test_found_tracks_are_delivered_as_nested_json(spark, silver, tmp_path):
+    asked = [{"request_id": i, "endpoint": "tracks", "target_id": name} for i, name in enumerate(["t1", "t2", "T1"])]
+    requests, models = input_rows(spark, "api_requests", asked * 2), gold_models(silver)
+    serve_track_details(requests, models["dim_tracks"], models["fact_audio_features"], str(tmp_path))
+    lines = sorted(line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines())
+    with_features, without = map(json.loads, lines)
+    assert with_features["release_date"] == "2020-01-01T00:00:00"
+    assert (with_features["audio_features"]["tempo"], with_features["audio_features"]["valence"]) == (0.25, None)
+    assert "track_id" not in with_features["audio_features"] and without["audio_features"] is None

@@ -2,8 +2,12 @@
 
 from datetime import timedelta
 
-from tests.support import NOON, input_rows, track, tuples
+import pytest
+
+from tests.support import NOON, input_rows, measures, track, tuples
+from tunelake.queries.models import train_and_save
 from tunelake.session import small_frame
+from tunelake.sources import tables
 from tunelake.streaming import jobs
 from tunelake.streaming.feeds import watch_folder
 
@@ -69,3 +73,36 @@ def test_no_alert_is_repeated(spark, tmp_path):
     deliveries = [late | {"attempt_id": 1}], [late | {"attempt_id": 2}, late | {"attempt_id": 3, "stage": "export"}]
     stored = run_with_crashes(spark, tmp_path, "task_runs", jobs.deadline_alerts, *deliveries)
     assert tuples(stored, "attempt_id", "minutes_late") == [(1, 360.0), (2, 360.0)]
+
+
+def test_no_feature_record_is_counted_twice(spark, tmp_path):
+    records = [record | {"landed_at": NOON} for record in (measures("t"), measures(""), measures("t", tempo=None))]
+    stored = run_with_crashes(spark, tmp_path, "bronze_audio_features", jobs.batch_quality, records, records[:1])
+    assert tuples(stored) == [(NOON, 4, 1, 1, 0.5)]
+
+
+def test_a_request_is_answered_once(spark, data_root, tmp_path):
+    model, _, _ = train_and_save(spark, f"{data_root}/sf0.001")
+    asked = {"endpoint": "recommendations", "target_id": min(model.user_factors), "n": 2}
+
+    def job(stream, folder):
+        return jobs.recommendations(stream, model, folder)
+
+    deliveries = ([asked | {"request_id": number} for number in numbers] for numbers in ([1, 1], [1, 2]))
+    stored = run_with_crashes(spark, tmp_path, "api_requests", job, *deliveries)
+    assert tuples(stored, "request_id", "rank") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_an_interrupted_swap_is_finished_from_its_staged_rows(spark, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise OSError("stopped")
+
+    rows = small_frame(spark, [("a", 1), ("b", 2)], "name string, part int")
+    target = str(tmp_path / "table"), "part", str(tmp_path / "staging")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(tables, "write_partitioned", stop)
+        tables.replace_partitions(spark, lambda: rows, *target, step=1)
+    tables.replace_partitions(spark, stop, *target, step=1)
+    tables.replace_partitions(spark, lambda: rows.where("part = 2").replace("b", "c"), *target, step=2)
+    assert tuples(spark.read.parquet(target[0])) == [("a", 1), ("c", 2)]
+    assert not list(tmp_path.glob("staging/2-*"))

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tunelake.operators.ingestion import TRACKS_PER_GENRE
 from tunelake.plans import gold, ingest, serving, silver, training
 from tunelake.plans.refresh import Lake, refresh_catalog
 from tunelake.queries.catalog import bronze_tables
@@ -21,14 +22,35 @@ from tunelake.session import build_session
 from tunelake.sources.bronze import batch_records, read_batches
 from tunelake.sources.inputs import read_input
 from tunelake.sources.manifest import Manifest
+from tunelake.streaming import jobs
+from tunelake.streaming.feeds import watch_folder
+
+# Each streaming job's input table, its function, and how to load what else it needs from the lake.
+STREAMS = {
+    "tracks": ("bronze_tracks", jobs.silver_tracks, None),
+    "new-ids": ("source_pages", jobs.new_ids, lambda spark, lake: Manifest(spark, lake.manifest).ids()),
+    "feature-quality": ("bronze_audio_features", jobs.batch_quality, None),
+    "plays": (
+        "listening_history",
+        jobs.listening_facts,
+        lambda spark, lake: gold.read_stored(spark, lake.gold, "dim_tracks"),
+    ),
+    "hourly-plays": ("listening_history", jobs.hourly_listening, None),
+    "answers": ("api_requests", jobs.recommendations, lambda spark, lake: training.load_newest(spark, lake.models)),
+    "deadline-alerts": ("task_runs", jobs.deadline_alerts, None),
+}
 
 OPTIONS = {
+    "job": {"choices": STREAMS},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--lake": {"required": True, "type": Lake.under, "help": "folder that holds all layers"},
     "--out": {"help": "new folder to store the result in, instead of showing it"},
     "--run-id": {"required": True, "help": "repeat an id to resume that run"},
     "--genres": {"nargs": "+", "help": "search these genres instead of each user's own"},
+    "--tracks-per-genre": {"type": int, "default": TRACKS_PER_GENRE},
+    "--inbox": {"required": True, "help": "folder in which the files arrive"},
+    "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
     "--target": {"choices": gold.TARGETS, "default": "folders"},
     "--jdbc-url": {"required": True},
     "--first": {"required": True, "type": date.fromisoformat},
@@ -69,7 +91,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Land the personal lists and all new records in bronze."""
     pages, responses = _source_answers(spark, args)
     ingest.land_personal_lists(pages, args.lake.bronze)
-    cycle = ingest.ingest_cycle(pages, responses, Manifest(spark, args.lake.manifest), args.lake.bronze, args.genres)
+    manifest = Manifest(spark, args.lake.manifest)
+    cycle = ingest.ingest_cycle(pages, responses, manifest, args.lake.bronze, args.genres, args.tracks_per_genre)
     print(json.dumps(cycle.counts))
     return True
 
@@ -142,6 +165,16 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    table, job, load_fixed_input = STREAMS[args.job]
+    fixed = [load_fixed_input(spark, args.lake)] if load_fixed_input else []
+    stream = job(watch_folder(spark, args.inbox, table), *fixed, f"{args.lake.streams}/{args.job}")
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    stream.start(**trigger).awaitTermination()
+    return True
+
+
 def _schemas(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the data contracts as JSON Schema documents."""
     gold.publish_schemas(spark, args.lake.schemas)
@@ -151,7 +184,7 @@ def _schemas(spark: SparkSession, args: argparse.Namespace) -> bool:
 COMMANDS = {
     "query": (_query, "name", "--data", "--out"),
     "refresh": (_refresh, "--data", "--lake", "--run-id"),
-    "ingest": (_ingest, "--data", "--lake", "--genres"),
+    "ingest": (_ingest, "--data", "--lake", "--genres", "--tracks-per-genre"),
     "backfill-features": (_backfill_features, "--data", "--lake"),
     "silver": (_silver, "--lake"),
     "backfill-tracks": (_backfill_tracks, "--data", "--lake", "--first", "--last"),
@@ -162,6 +195,7 @@ COMMANDS = {
     "train": (_train, "--data", "--lake", "--components", "--noise"),
     "retrain": (_retrain, "--data", "--lake", "--first", "--last"),
     "serve": (_serve, "--data", "--lake", "--collab-weight"),
+    "stream": (_stream, "job", "--inbox", "--lake", "--every"),
     "schemas": (_schemas, "--lake"),
 }
 

@@ -14,10 +14,8 @@ def dot(left: str, right: str, width: int) -> Column:
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(width)))
 
 
-def cosine(left: str, right: str, width: int) -> Column:
-    """Cosine similarity; 0 if either vector is all zero."""
-    lengths = F.sqrt(dot(left, left, width)) * F.sqrt(dot(right, right, width))
-    return F.coalesce(F.try_divide(dot(left, right, width), lengths), F.lit(0.0))
+def length(name: str, width: int) -> Column:
+    return F.sqrt(dot(name, name, width))
 
 
 def vector_sum(name: str, width: int) -> Column:

@@ -28,6 +28,7 @@ class Lake:
     runs: str
     models: str
     schemas: str
+    streams: str
 
     @classmethod
     def under(cls, root: str) -> Lake:

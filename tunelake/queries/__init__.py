@@ -6,7 +6,7 @@ tables, call the job in `tunelake.plans` or `tunelake.streaming` with folders of
 
 from datetime import datetime
 
-# The default moment at which freshness and schedules are judged.
+# The default moment at which freshness and schedules are checked.
 AS_OF = datetime(2025, 5, 1)
 # The default moment from which plays are held out of training.
 HELD_OUT_FROM = datetime(2025, 4, 21)

@@ -1,6 +1,7 @@
 WITH raised AS (
     SELECT workspace_id, task_name, logical_date AS alert_date, 'volume_drop' AS kind FROM {volume_drift} WHERE alert
-    UNION ALL SELECT workspace_id, task_name, (last_started_at + INTERVAL 26 HOURS)::DATE, 'missed_run' FROM {missed_runs}
+    UNION ALL SELECT workspace_id, task_name, (last_started_at + INTERVAL 26 HOURS)::DATE, 'missed_run'
+    FROM {missed_runs}
     UNION ALL SELECT workspace_id, task_name, logical_date, 'sla_miss' FROM {sla_compliance} WHERE status = 'missed'
 )
 SELECT workspace_id, alert_date, kind, count(*) AS alerts, count(DISTINCT task_name) AS tasks,

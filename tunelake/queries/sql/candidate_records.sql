@@ -1,4 +1,5 @@
-SELECT user_id, track_id, origin, entry, track_id NOT IN (SELECT id FROM manifest_ids WHERE dataset = 'tracks') AS is_new
+SELECT user_id, track_id, origin, entry,
+    track_id NOT IN (SELECT id FROM manifest_ids WHERE dataset = 'tracks') AS is_new
 FROM (
     SELECT user_id, track_id, 'search' AS origin, entry, [0, 0, 0] AS precedence FROM {winning_search_hits}
     UNION ALL

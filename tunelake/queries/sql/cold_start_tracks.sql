@@ -5,4 +5,5 @@ WITH warm AS (
     FROM {track_similarities} JOIN warm USING (other_id)
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY round(similarity, 9) DESC, other_id) = 1
 )
-SELECT * FROM (SELECT track_id FROM {feature_matrix} EXCEPT SELECT other_id FROM warm) LEFT JOIN nearest USING (track_id)
+SELECT * FROM (SELECT track_id FROM {feature_matrix} EXCEPT SELECT other_id FROM warm)
+LEFT JOIN nearest USING (track_id)

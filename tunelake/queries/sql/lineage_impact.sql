@@ -8,6 +8,7 @@ WITH RECURSIVE edges AS (
     SELECT DISTINCT p.upstream, target, p.hops + 1
     FROM paths p JOIN edges ON source = p.downstream
     WHERE p.upstream <> target
-        AND NOT EXISTS (SELECT 1 FROM recurring.paths seen WHERE seen.upstream = p.upstream AND seen.downstream = target)
+        AND NOT EXISTS (SELECT 1 FROM recurring.paths seen
+            WHERE seen.upstream = p.upstream AND seen.downstream = target)
 )
 SELECT * FROM paths

@@ -9,7 +9,8 @@ WITH seeds AS (
     FROM (SELECT user_id, feature, avg(scaled) AS mean FROM seeds JOIN {feature_cells} USING (track_id) GROUP BY ALL)
     GROUP BY user_id
 ), compared AS (
-    SELECT user_id, track_id, coalesce(list_dot_product(q.vector, t.vector) / nullif(q.size * t.size, 0), 0) AS similarity
+    SELECT user_id, track_id,
+        coalesce(list_dot_product(q.vector, t.vector) / nullif(q.size * t.size, 0), 0) AS similarity
     FROM tastes q, {track_vectors} t
 ), offered AS (
     SELECT * FROM compared ANTI JOIN seeds USING (user_id, track_id)

@@ -5,7 +5,8 @@ WITH steps AS (
     WHERE run_state = 'success' AND output_fields IS NOT NULL
     QUALIFY previous_id IS NOT NULL
 ), earlier AS (
-    SELECT s.attempt_id, field_name, data_type, required FROM steps s JOIN {reported_fields} f ON f.attempt_id = previous_id
+    SELECT s.attempt_id, field_name, data_type, required
+    FROM steps s JOIN {reported_fields} f ON f.attempt_id = previous_id
 )
 SELECT attempt_id, field_name, workspace_id, task_name, logical_date,
     CASE WHEN a.required IS NULL THEN 'added' WHEN b.required IS NULL THEN 'removed'

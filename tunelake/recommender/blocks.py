@@ -85,14 +85,18 @@ def kth_best_scores(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray)
     return floors
 
 
+def _places(sorted_groups: np.ndarray) -> np.ndarray:
+    """Each entry's place, from 0, in its run of equal values."""
+    return np.arange(len(sorted_groups)) - np.searchsorted(sorted_groups, sorted_groups)
+
+
 def keep_best(parts: list[Matches], wanted: np.ndarray) -> Matches:
     """Each query's `wanted` best matches, ties going to the earlier item."""
     query, item, score = (np.concatenate(column) for column in zip(*parts))
     if np.all(np.bincount(query, minlength=len(wanted)) <= wanted):
         return query, item, score
     order = np.lexsort((item, -np.floor(score * 1e9 + 0.5), query))
-    ahead = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    kept = order[ahead < wanted[query[order]]]
+    kept = order[_places(query[order]) < wanted[query[order]]]
     return query[kept], item[kept], score[kept]
 
 
@@ -132,29 +136,28 @@ class Scorer:
         matrix = to_matrix(rows["vector"], self.width)
         return unit_rows(matrix) if self.cosine else matrix
 
-    def pack(self, tracks: pa.Table) -> tuple[pa.Array, np.ndarray]:
-        """Ids and points in id order, which is the order that settles ties."""
-        ordered = tracks.sort_by("track_id")
-        return ordered["track_id"].combine_chunks(), self.points(ordered)
-
     def promise(self, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """For each query and cell, a figure that is larger the likelier the cell holds its best matches."""
         return -squared_distances(queries, centres) if self.cosine else queries @ centres.T
 
 
-def match_rows(queries: pa.RecordBatch, ids: pa.Array, matches: Matches) -> pa.RecordBatch:
-    """Matches as the columns that identify their query, plus track_id and similarity."""
-    query, item, score = matches
-    carried = queries.select([name for name in queries.column_names if name not in ("vector", "floor")])
-    return carried.take(query).append_column("track_id", ids.take(item)).append_column("similarity", pa.array(score))
+def earlier_copies(points: np.ndarray) -> np.ndarray:
+    """For each row, the number of identical rows before it."""
+    _, group = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
+    order = np.argsort(group, kind="stable")
+    copies = np.empty_like(order)
+    copies[order] = _places(group[order])
+    return copies
 
 
 class ClusteredBlock:
     """A block of tracks in small cells, so that a query is compared only with those that could match."""
 
     def __init__(self, tracks: pa.Table, scorer: Scorer):
-        self.scorer = scorer
-        self.ids, self.points = scorer.pack(tracks)
+        # Ties go to the earlier item, which this order makes the smaller id.
+        ordered = tracks.sort_by("track_id")
+        self.scorer, self.ids, self.points = scorer, ordered["track_id"].combine_chunks(), scorer.points(ordered)
+        self.copies = earlier_copies(self.points)
         count = math.isqrt(len(self.ids))
         centres = fit_centres(self.points[:: 1 + count // SAMPLE_PER_CELL], count)
         used, cell = np.unique(nearest_centres(self.points, centres), return_inverse=True)
@@ -164,6 +167,11 @@ class ClusteredBlock:
         np.maximum.at(self.radii, cell, np.linalg.norm(self.points - self.centres[cell], axis=1))
         np.maximum.at(self.lengths, cell, np.linalg.norm(self.points, axis=1))
 
+    def _contenders(self, cell: int, wanted: np.ndarray) -> np.ndarray:
+        """A cell's items, less the surplus copies of one vector that could not be among so few matches."""
+        members = self.members[cell]
+        return members[self.copies[members] < wanted.max()]
+
     def _floors(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """A score that each query's last match reaches, from the cells around its most promising one."""
         floors, homes = np.empty(len(queries)), self.scorer.promise(queries, self.centres).argmax(axis=1)
@@ -171,17 +179,26 @@ class ClusteredBlock:
             rows = homes == home
             around = np.argsort(-self.scorer.promise(self.centres[[home]], self.centres)[0])
             enough = max(4, 1 + np.searchsorted(np.cumsum(self.sizes[around]), 4 * wanted[rows].max()))
-            pool = np.concatenate([self.members[cell] for cell in around[:enough]])
+            pool = np.concatenate([self._contenders(cell, wanted[rows]) for cell in around[:enough]])
             floors[rows] = kth_best_scores(queries[rows], wanted[rows], self.points[pool])
         return floors
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The exact best matches of a non-empty batch of queries."""
+        """The exact best matches of a non-empty batch of queries, as far as they reach its `floor`, if any.
+
+        The rows hold the query's other columns, track_id and similarity.
+        """
         queries, wanted = self.scorer.points(batch), np.asarray(batch["k"])
-        floors = self._floors(queries, wanted)
+        floors = np.array(batch["floor"]) if "floor" in batch.column_names else np.full(len(batch), -np.inf)
+        unbounded = np.isinf(floors)
+        floors[unbounded] = self._floors(queries[unbounded], wanted[unbounded])
         promising = score_ceilings(queries, self.centres, self.radii, self.lengths) >= floors[:, None]
-        found = []
-        for members, visitors in zip(self.members, map(np.flatnonzero, promising.T)):
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for cell in np.flatnonzero(promising.any(axis=0)):
+            visitors = np.flatnonzero(promising[:, cell])
+            members = self._contenders(cell, wanted[visitors])
             matches = best_matches(queries[visitors], wanted[visitors], self.points[members], floors[visitors])
             found += [(visitors[query], members[item], score) for query, item, score in matches]
-        return match_rows(batch, self.ids, keep_best(found, wanted))
+        query, item, score = keep_best(found, wanted)
+        carried = batch.select([name for name in batch.column_names if name not in ("vector", "floor")]).take(query)
+        return carried.append_column("track_id", self.ids.take(item)).append_column("similarity", pa.array(score))

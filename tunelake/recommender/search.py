@@ -21,10 +21,8 @@ from tunelake.recommender.blocks import (
     SAMPLE_PER_CELL,
     ClusteredBlock,
     Scorer,
-    best_matches,
     fit_centres,
     kth_best_scores,
-    match_rows,
     nearest_centres,
     row_slices,
     score_ceilings,
@@ -97,7 +95,7 @@ class CellIndex:
     Only the centres and a few figures per cell, at most MAX_CELLS of them, are held in one place.
     """
 
-    def __init__(self, tracks: DataFrame, count: int, scorer: Scorer, block_rows: int):
+    def __init__(self, tracks: DataFrame, count: int, scorer: Scorer, largest_k: int | None, block_rows: int):
         cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
         sample = tracks.sample(min(1.0, 2 * cells * SAMPLE_PER_CELL / count), seed=0)
         sample = sample.orderBy(F.xxhash64("track_id")).limit(cells * SAMPLE_PER_CELL).toArrow()
@@ -112,6 +110,10 @@ class CellIndex:
                 offset, length = np.linalg.norm(points - centres[cell], axis=1), np.linalg.norm(points, axis=1)
                 yield pa.record_batch([*batch.columns, cell, offset, length], names=names)
 
+        if largest_k is not None:
+            # The hash comes first because it sorts far faster than the vector.
+            hashed = tracks.withColumn("hash", F.xxhash64("vector"))
+            tracks = top_per_group(hashed, ["hash", "vector"], ["track_id"], largest_k).select(*tracks.columns)
         self._scorer, self._centres, self._block_rows = scorer, centres, block_rows
         self._tracks = materialize(tracks.mapInArrow(assign, schema))
         self._sizes, self._radii, self._lengths = np.zeros((3, len(centres)))
@@ -159,7 +161,7 @@ class CellIndex:
             np.put_along_axis(visited, order, needed | (np.arange(len(centres)) < cells), axis=1)
             return visited & (sizes > 0)
 
-        return self._score(queries.withColumn("floor", F.lit(-math.inf)), nearest)
+        return self._score(queries, nearest)
 
     def _score(self, queries: DataFrame, choose_cells) -> DataFrame:
         scorer, columns = self._scorer, queries.columns
@@ -167,10 +169,8 @@ class CellIndex:
         def score(block, tracks):
             if not len(block) or not len(tracks):
                 return pa.table({})
-            ids, points = scorer.pack(tracks)
             (batch,) = block.select(columns).combine_chunks().to_batches()
-            found = best_matches(scorer.points(batch), np.asarray(batch["k"]), points, np.asarray(batch["floor"]))
-            return pa.Table.from_batches([match_rows(batch, ids, matches) for matches in found])
+            return pa.Table.from_batches([ClusteredBlock(tracks, scorer).search(batch)])
 
         return self._meet(queries, choose_cells, whole_cells=True).applyInArrow(score, _match_schema(queries))
 
@@ -226,10 +226,7 @@ def cell_index(
     """
     if count == 0:
         return EmptyIndex()
-    tracks = tracks.select("track_id", "vector")
-    if largest_k is not None:
-        tracks = top_per_group(tracks, ["vector"], ["track_id"], largest_k).drop("rank")
-    return CellIndex(tracks, count, Scorer(width, cosine), block_rows)
+    return CellIndex(tracks.select("track_id", "vector"), count, Scorer(width, cosine), largest_k, block_rows)
 
 
 def build_index(
