@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.queries import catalog
@@ -9,7 +11,7 @@ from tunelake.queries.models import train_and_save
 from tunelake.session import materialize, new_folder
 from tunelake.sources.inputs import read_input
 from tunelake.streaming import jobs
-from tunelake.streaming.feeds import replay
+from tunelake.streaming.feeds import replay, split_count
 
 __all__ = [
     "stream_bronze_to_silver",
@@ -21,40 +23,49 @@ __all__ = [
     "stream_sla_misses",
 ]
 
+MIN_PARTITIONS = 4
+
+
+def _run(spark: SparkSession, data_dir: str, table: str, job: Callable[..., jobs.StreamJob], *fixed) -> DataFrame:
+    """Run a job to the end of a table. Spark never merges state partitions, so their number follows its size."""
+    partitions = max(MIN_PARTITIONS, split_count(read_input(spark, data_dir, table)))
+    stream = job(replay(spark, data_dir, table), *fixed, new_folder(spark, "stream"))
+    return stream.with_settings({"spark.sql.shuffle.partitions": str(partitions)}).catch_up()
+
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver track table, maintained batch by batch."""
-    return jobs.silver_tracks(replay(spark, data_dir, "bronze_tracks"), new_folder(spark, "stream")).catch_up()
+    return _run(spark, data_dir, "bronze_tracks", jobs.silver_tracks)
 
 
 def stream_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track and artist id that the manifest lacks, announced once."""
     known = read_input(spark, data_dir, "manifest_ids")
-    return jobs.new_ids(replay(spark, data_dir, "source_pages"), known, new_folder(spark, "stream")).catch_up()
+    return _run(spark, data_dir, "source_pages", jobs.new_ids, known)
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly share of unusable audio feature records."""
-    return jobs.batch_quality(replay(spark, data_dir, "bronze_audio_features"), new_folder(spark, "stream")).catch_up()
+    return _run(spark, data_dir, "bronze_audio_features", jobs.batch_quality)
 
 
 def stream_listening_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact with artist and genre, maintained under late, repeated and corrected plays."""
-    history, tracks = replay(spark, data_dir, "listening_history"), materialize(catalog.dim_tracks(spark, data_dir))
-    return jobs.listening_facts(history, tracks, new_folder(spark, "stream")).catch_up()
+    tracks = catalog.dim_tracks(spark, data_dir).select("track_id", "primary_artist_id", "primary_genre")
+    return _run(spark, data_dir, "listening_history", jobs.listening_facts, materialize(tracks))
 
 
 def stream_hourly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hour and listening context."""
-    return jobs.hourly_listening(replay(spark, data_dir, "listening_history"), new_folder(spark, "stream")).catch_up()
+    return _run(spark, data_dir, "listening_history", jobs.hourly_listening)
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation requests answered as they arrive, from a saved model."""
     model, _, _ = train_and_save(spark, data_dir)
-    return jobs.recommendations(replay(spark, data_dir, "api_requests"), model, new_folder(spark, "stream")).catch_up()
+    return _run(spark, data_dir, "api_requests", jobs.recommendations, model)
 
 
 def stream_sla_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every task attempt that ends after its stage's deadline."""
-    return jobs.deadline_alerts(replay(spark, data_dir, "task_runs"), new_folder(spark, "stream")).catch_up()
+    return _run(spark, data_dir, "task_runs", jobs.deadline_alerts)

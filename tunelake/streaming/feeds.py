@@ -17,11 +17,16 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def split_count(rows: DataFrame) -> int:
+    """How many tasks scan a stored table, which is a measure of its size."""
+    return max(1, rows.rdd.getNumPartitions())
+
+
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """Stream all rows of a stored table in several batches, whose files are stretches of arrival time."""
     folder, rows = new_folder(spark, "replay"), read_input(spark, data_dir, table)
     arrival = next(name for name in ARRIVAL_COLUMNS if name in rows.columns)
-    files_per_batch = max(1, rows.select().rdd.getNumPartitions())
+    files_per_batch = split_count(rows)
     # The hash splits a moment at which very many rows arrived.
     rows.repartitionByRange(batches * files_per_batch, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
     return watch_folder(spark, folder, table, files_per_batch)

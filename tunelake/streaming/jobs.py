@@ -7,9 +7,9 @@ state is the stored table itself; where they only must not repeat it is Spark's
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,25 +20,41 @@ from tunelake.operators.ranking import keep_first
 from tunelake.operators.requests import accepted_requests
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend
 from tunelake.recommender.model import Recommender
-from tunelake.session import small_frame
+from tunelake.session import small_frame, temporary_settings
 from tunelake.sources import tables
 from tunelake.sources.folders import exists
 
 ANSWER_SCHEMA = "request_id bigint, rank int, user_id string, track_id string, score double, reason string"
+# For jobs that remember every id or play: state on local disk, with only its changes uploaded per batch.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the way to read what it has stored."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    settings: dict[str, str] = field(default_factory=dict)
+
+    def with_settings(self, settings: dict[str, str]) -> StreamJob:
+        """The job with Spark settings that apply to it alone."""
+        return replace(self, settings=self.settings | settings)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the recorded progress, with a trigger such as `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps a copy of the settings that it starts with.
+        with temporary_settings(self.spark, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""
@@ -52,20 +68,20 @@ def _ddl(stream: DataFrame) -> str:
 
 def _appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append rows through the file sink, whose log makes each batch count exactly once."""
-    table = f"{folder}/table"
+    spark, table = rows.sparkSession, f"{folder}/table"
     writer = rows.writeStream.format("parquet").option("path", table)
-    return StreamJob(writer, folder, lambda: tables.read_optional_table(rows.sparkSession, table, _ddl(rows)))
+    return StreamJob(spark, writer, folder, lambda: tables.read_optional_table(spark, table, _ddl(rows)))
 
 
 def _counting(counts: DataFrame, folder: str) -> StreamJob:
     """Store running counts, which grow with the calendar and not the traffic, as a new version per batch."""
-    table = f"{folder}/table"
+    spark, table = counts.sparkSession, f"{folder}/table"
 
     def store(batch: DataFrame, _: int) -> None:
         tables.write_version(batch, table)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamJob(writer, folder, lambda: tables.read_latest_version(counts.sparkSession, table, _ddl(counts)))
+    return StreamJob(spark, writer, folder, lambda: tables.read_latest_version(spark, table, _ddl(counts)))
 
 
 def _merging(
@@ -85,7 +101,7 @@ def _merging(
     def read() -> DataFrame:
         return tables.read_optional_table(rows.sparkSession, table, schema).drop(partition, *hidden)
 
-    return StreamJob(rows.writeStream.foreachBatch(store), folder, read)
+    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(store), folder, read)
 
 
 def _is_among(dates: DataFrame) -> Column:
@@ -136,7 +152,7 @@ def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> S
 def new_ids(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob:
     """Announce each track and artist id that is not `known` once, when it first appears."""
     unknown = ingestion.mentioned_ids(pages).dropDuplicates().join(known, ["dataset", "id"], "left_anti")
-    return _appending(unknown, folder)
+    return _appending(unknown, folder).with_settings(LARGE_STATE)
 
 
 def batch_quality(raw_features: DataFrame, folder: str) -> StreamJob:
@@ -146,7 +162,7 @@ def batch_quality(raw_features: DataFrame, folder: str) -> StreamJob:
 
 def hourly_listening(history: DataFrame, folder: str) -> StreamJob:
     """Keep the plays per hour and listening context current."""
-    return _counting(listening.hourly_plays(history), folder)
+    return _counting(listening.hourly_plays(history), folder).with_settings(LARGE_STATE)
 
 
 def deadline_alerts(runs: DataFrame, folder: str) -> StreamJob:
@@ -171,4 +187,5 @@ def recommendations(
     def read() -> DataFrame:
         return tables.read_optional_table(requests.sparkSession, table, ANSWER_SCHEMA).drop("batch")
 
-    return StreamJob(accepted_requests(requests).writeStream.foreachBatch(answer), folder, read)
+    writer = accepted_requests(requests).writeStream.foreachBatch(answer)
+    return StreamJob(requests.sparkSession, writer, folder, read).with_settings(LARGE_STATE)
