@@ -17,7 +17,7 @@ def serve_recommendations(
 ) -> DataFrame:
     """Store and return the answers to all valid recommendation requests."""
     spark = requests.sparkSession
-    answers = recommend(accepted_requests(requests), load_newest(spark, models_dir), collab_weight)
+    answers = recommend(materialize(accepted_requests(requests)), load_newest(spark, models_dir), collab_weight)
     return write_table(with_metadata(answers, read_stored(spark, gold_dir, "dim_tracks")), path)
 
 

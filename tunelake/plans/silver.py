@@ -6,7 +6,7 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.times import day_of
@@ -83,18 +83,14 @@ def load_daily_tracks(raw: DataFrame, path: str, first: date = date.min, last: d
 
 
 def upsert_tracks(delivery: DataFrame, path: str) -> DataFrame:
-    """Insert or replace cleaned tracks in a versioned table; return it with each row's `change_type`."""
+    """Insert or replace cleaned tracks in a versioned table; return it with each row's `change_type`.
+
+    The stored rows are only filtered by the delivered ids, so a small delivery does not shuffle them.
+    """
     stored = read_latest_version(delivery.sparkSession, path, CONTRACTS["tracks"].schema)
-    whole_row = F.struct(*stored.columns)
-    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
-    changes = Observation()
-    merged = (
-        stored.select("track_id", whole_row.alias("old"))
-        .join(delivery.select("track_id", whole_row.alias("new")), "track_id", "full")
-        .select(F.coalesce("new", "old").alias("row"), change.alias("change_type"))
-        .select("row.*", "change_type")
-        .observe(changes, *(F.count_if(F.col("change_type") == kind).alias(kind) for kind in ("inserted", "replaced")))
-    )
-    written = write_version(merged, path)
-    log.info("Tracks upserted: %(inserted)d inserted, %(replaced)d replaced", changes.get)
-    return written
+    replaced = stored.select("track_id", F.lit("replaced").alias("change_type"))
+    changes = materialize(delivery.join(replaced, "track_id", "left").fillna({"change_type": "inserted"}))
+    merged = write_version(stored.join(changes, "track_id", "left_anti").unionByName(changes.drop("change_type")), path)
+    counts = dict(changes.groupBy("change_type").count().collect())
+    log.info("Tracks upserted: %d inserted, %d replaced", counts.get("inserted", 0), counts.get("replaced", 0))
+    return merged.join(changes.select("track_id", "change_type"), "track_id", "left").fillna({"change_type": "kept"})

@@ -13,7 +13,7 @@ from tunelake.queries.models import content_model, train_and_save
 from tunelake.recommender import content, evaluation, hybrid
 from tunelake.recommender.features import FEATURES
 from tunelake.recommender.model import Recommender
-from tunelake.session import new_folder
+from tunelake.session import materialize, new_folder
 from tunelake.sources.inputs import read_input
 
 __all__ = [
@@ -38,7 +38,7 @@ def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.accepted_requests(_request_log(spark, data_dir))
+    return materialize(requests.accepted_requests(_request_log(spark, data_dir)))
 
 
 def _model_and_tracks(spark: SparkSession, data_dir: str) -> tuple[Recommender, DataFrame]:

@@ -54,26 +54,29 @@ def taste_vectors(requests: DataFrame, model: ContentModel, key: str = "request_
 
 def _taste_queries(requests: DataFrame, model: ContentModel, key: str) -> DataFrame:
     k = CANDIDATES_PER_RESULT * F.col("n") + F.size("seeds")
-    return taste_vectors(requests, model, key).select(key, "n", "seeds", "vector", k.alias("k"))
+    return taste_vectors(requests, model, key).select(key, "vector", k.alias("k"))
 
 
-def _rank_without_seeds(matches: DataFrame, key: str) -> DataFrame:
-    marked = matches.withColumn("is_seed", F.array_contains("seeds", F.col("track_id"))).drop("seeds")
-    nearest = top_per_group(marked, [key], by_score("similarity"), MAX_CANDIDATES + MAX_SEEDS, "place")
+def _rank_without_seeds(matches: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(key).orderBy("place"))
-    kept = nearest.where((F.col("place") <= F.col("k")) & ~F.col("is_seed"))
-    return kept.select(key, "n", rank.alias("rank"), "track_id", _score())
+    return (
+        top_per_group(matches, [key], by_score("similarity"), MAX_CANDIDATES + MAX_SEEDS, "place")
+        .where(F.col("place") <= F.col("k"))
+        .join(requests.select(key, "n", "seeds"), key)
+        .where(~F.array_contains("seeds", F.col("track_id")))
+        .select(key, "n", rank.alias("rank"), "track_id", _score())
+    )
 
 
 def content_candidates(requests: DataFrame, model: ContentModel, key: str = "request_id") -> DataFrame:
     """For (key, n, seeds) rows, the 3n + seeds tracks nearest to the taste vector, less the seeds."""
-    return _rank_without_seeds(model.index.search(_taste_queries(requests, model, key)), key).drop("n")
+    return _rank_without_seeds(model.index.search(_taste_queries(requests, model, key)), requests, key).drop("n")
 
 
 def content_candidates_nearby(requests: DataFrame, model: ContentModel, key: str = "request_id") -> DataFrame:
     """Up to 3n tracks per request, from the part of the catalogue around its taste vector."""
     index = cell_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=MAX_CANDIDATES + MAX_SEEDS)
-    ranked = _rank_without_seeds(index.search_nearby(_taste_queries(requests, model, key)), key)
+    ranked = _rank_without_seeds(index.search_nearby(_taste_queries(requests, model, key)), requests, key)
     return ranked.where(F.col("rank") <= CANDIDATES_PER_RESULT * F.col("n")).drop("n")
 
 
