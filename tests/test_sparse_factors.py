@@ -37,3 +37,10 @@ def test_the_factors_of_a_low_rank_matrix_give_it_back(spark, tmp_path):
 
 def test_one_user_gives_no_components(spark, tmp_path):
     assert factorize_top_tracks(ones_of(spark, np.ones((1, 5))), str(tmp_path)) == []
+
+
+def test_a_value_that_barely_stands_out_from_many_equal_ones_is_found(spark, tmp_path):
+    lists = spark.range(6000).selectExpr("string(id div 2) AS user_id", "string(id) AS track_id")
+    longer = small_frame(spark, [("0", "one more")], "user_id string, track_id string")
+    components = factorize_top_tracks(lists.union(longer), str(tmp_path), components=2)
+    assert [row.singular_value for row in components] == pytest.approx([3**0.5, 2**0.5], rel=0.01)

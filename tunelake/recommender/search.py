@@ -55,6 +55,22 @@ def _one_of(count: str, *keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.col(count)).cast("int")
 
 
+def _cell_centres(tracks: DataFrame, count: int, scorer: Scorer) -> np.ndarray:
+    """Centres fitted to a sample of bounded size. They affect the speed of an exact search, not its result."""
+    cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
+    size = cells * SAMPLE_PER_CELL
+    sample = tracks.sample(min(1.0, 2 * size / count), seed=0).orderBy(F.xxhash64("track_id")).limit(size).toArrow()
+    return fit_centres(scorer.points(sample), cells) if len(sample) else np.zeros((1, scorer.width))
+
+
+def _without_surplus_copies(tracks: DataFrame, largest_k: int | None) -> DataFrame:
+    if largest_k is None:
+        return tracks
+    # The hash comes first because it sorts far faster than the vector.
+    hashed = tracks.withColumn("hash", F.xxhash64("vector"))
+    return top_per_group(hashed, ["hash", "vector"], ["track_id"], largest_k).select(*tracks.columns)
+
+
 class EmptyIndex:
     """Nothing to find."""
 
@@ -96,10 +112,7 @@ class CellIndex:
     """
 
     def __init__(self, tracks: DataFrame, count: int, scorer: Scorer, largest_k: int | None, block_rows: int):
-        cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
-        sample = tracks.sample(min(1.0, 2 * cells * SAMPLE_PER_CELL / count), seed=0)
-        sample = sample.orderBy(F.xxhash64("track_id")).limit(cells * SAMPLE_PER_CELL).toArrow()
-        centres = fit_centres(scorer.points(sample), cells) if len(sample) else np.zeros((1, scorer.width))
+        centres = _cell_centres(tracks, count, scorer)
         schema = _extended(tracks, "cell int, offset double, length double")
         names = schema.names
 
@@ -110,12 +123,8 @@ class CellIndex:
                 offset, length = np.linalg.norm(points - centres[cell], axis=1), np.linalg.norm(points, axis=1)
                 yield pa.record_batch([*batch.columns, cell, offset, length], names=names)
 
-        if largest_k is not None:
-            # The hash comes first because it sorts far faster than the vector.
-            hashed = tracks.withColumn("hash", F.xxhash64("vector"))
-            tracks = top_per_group(hashed, ["hash", "vector"], ["track_id"], largest_k).select(*tracks.columns)
         self._scorer, self._centres, self._block_rows = scorer, centres, block_rows
-        self._tracks = materialize(tracks.mapInArrow(assign, schema))
+        self._tracks = materialize(_without_surplus_copies(tracks, largest_k).mapInArrow(assign, schema))
         self._sizes, self._radii, self._lengths = np.zeros((3, len(centres)))
         figures = self._tracks.groupBy("cell").agg(F.count("*"), F.max("offset"), F.max("length"))
         for cell, size, radius, length in figures.collect():
