@@ -133,7 +133,7 @@ def silver_to_gold_gated(spark: SparkSession, silver_dir: str, gold_dir: str) ->
     outcomes = []
     for name, (built, found) in in_parallel(spark, prepare, models).items():
         if not found.row_count:
-            log.warning("No silver rows for %s", name)
+            log.warning("Skipping %s: its silver table is absent or empty", name)
             if name == "dim_tracks":
                 break
             continue

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tunelake.recommender import content, features
 from tunelake.recommender.model import Recommender
 from tunelake.recommender.profiles import Noise, load_profiles, per_user, with_profile_scores
 from tunelake.session import materialize, new_folder, small_frame
+from tunelake.sources.folders import write_document
 from tunelake.sources.inputs import read_input
 from tunelake.sources.tables import write_table
 
@@ -54,7 +56,9 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix with every feature standardised."""
     matrix = materialize(feature_matrix(spark, data_dir))
-    return features.Scaling.fit(matrix).transform(matrix)
+    scaling = features.Scaling.fit(matrix)
+    write_document(spark, f"{new_folder(spark, 'model')}/scaling.json", asdict(scaling))
+    return scaling.transform(matrix)
 
 
 def profile_track_scores(spark: SparkSession, data_dir: str, noise: Noise | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from pyspark.sql.types import StructType
 from tunelake.session import small_frame
 from tunelake.sources.folders import child_names, exists, removed_on_success
 
-log = logging.getLogger(__name__)
-
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that has to be there."""
@@ -23,11 +20,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def read_optional_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table; a missing one counts as empty."""
-    try:
-        return read_table(spark, path, schema)
-    except FileNotFoundError:
-        log.warning("No table at %s; going on without it", path)
-        return small_frame(spark, [], schema)
+    return read_table(spark, path, schema) if exists(spark, path) else small_frame(spark, [], schema)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs. Each takes a stream and the folder that holds its output and its progress.
 
-No row is ever too late for these jobs, so none uses a watermark. Where rows replace one another the
-state is the stored table itself; where they only must not repeat it is Spark's state store.
+No row is ever too late for these jobs, so none uses a watermark. What a job has to remember is kept
+either in its stored table or in Spark's state store.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from tunelake.operators.ranking import keep_first
 from tunelake.operators.requests import accepted_requests
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend
 from tunelake.recommender.model import Recommender
-from tunelake.session import small_frame, temporary_settings
+from tunelake.session import temporary_settings
 from tunelake.sources import tables
-from tunelake.sources.folders import exists
+from tunelake.sources.folders import removed_on_success
 
 ANSWER_SCHEMA = "request_id bigint, rank int, user_id string, track_id string, score double, reason string"
 # For jobs that remember every id or play: state on local disk, with only its changes uploaded per batch.
@@ -95,7 +95,7 @@ def _merging(
 
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        stored = tables.read_table(spark, table, schema) if exists(spark, table) else small_frame(spark, [], schema)
+        stored = tables.read_optional_table(spark, table, schema)
         tables.replace_partitions(spark, lambda: merge(batch, stored), table, partition, f"{folder}/staging", number)
 
     def read() -> DataFrame:
@@ -150,9 +150,23 @@ def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> S
 
 
 def new_ids(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob:
-    """Announce each track and artist id that is not `known` once, when it first appears."""
-    unknown = ingestion.mentioned_ids(pages).dropDuplicates().join(known, ["dataset", "id"], "left_anti")
-    return _appending(unknown, folder).with_settings(LARGE_STATE)
+    """Announce each track and artist id that is not `known` once, when it first appears.
+
+    Earlier batches' announcements serve as the memory. A batch's mentions are reduced to distinct ids
+    before they are shuffled, so an artist credited everywhere costs no more than any other.
+    """
+    mentions, table = ingestion.mentioned_ids(pages), f"{folder}/table"
+    keys, schema = mentions.columns, f"{_ddl(mentions)}, batch bigint"
+
+    def announce(batch: DataFrame, number: int) -> None:
+        announced = tables.read_optional_table(batch.sparkSession, table, schema).where(F.col("batch") < number)
+        seen = known.select(*keys).unionByName(announced.select(*keys))
+        tables.write_table(batch.distinct().join(seen, keys, "left_anti"), f"{table}/batch={number}")
+
+    def read() -> DataFrame:
+        return tables.read_optional_table(pages.sparkSession, table, schema).drop("batch")
+
+    return StreamJob(pages.sparkSession, mentions.writeStream.foreachBatch(announce), folder, read)
 
 
 def batch_quality(raw_features: DataFrame, folder: str) -> StreamJob:
@@ -174,18 +188,17 @@ def recommendations(
     requests: DataFrame, model: Recommender, folder: str, collab_weight: float = COLLAB_WEIGHT
 ) -> StreamJob:
     """Answer each valid request once. A batch has a folder of its own, so replaying it doubles nothing."""
-    table = f"{folder}/table"
+    spark, table = requests.sparkSession, f"{folder}/table"
 
     def answer(batch: DataFrame, number: int) -> None:
-        # The batch is read several times, but its deduplication must update the state exactly once.
-        batch.persist().count()
-        try:
-            tables.write_table(recommend(batch, model, collab_weight), f"{table}/batch={number}")
-        finally:
-            batch.unpersist()
+        # Storing the batch updates the deduplication state exactly once. The answers are then planned in the
+        # caller's session, because that of a stateful stream has adaptive execution turned off.
+        with removed_on_success(spark, f"{folder}/staging", str(number)) as staged:
+            tables.write_table(batch, staged)
+            answers = recommend(tables.read_table(spark, staged, batch.schema), model, collab_weight)
+            tables.write_table(answers, f"{table}/batch={number}")
 
     def read() -> DataFrame:
-        return tables.read_optional_table(requests.sparkSession, table, ANSWER_SCHEMA).drop("batch")
+        return tables.read_optional_table(spark, table, ANSWER_SCHEMA).drop("batch")
 
-    writer = accepted_requests(requests).writeStream.foreachBatch(answer)
-    return StreamJob(requests.sparkSession, writer, folder, read).with_settings(LARGE_STATE)
+    return StreamJob(spark, accepted_requests(requests).writeStream.foreachBatch(answer), folder, read, LARGE_STATE)
