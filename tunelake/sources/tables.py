@@ -31,7 +31,8 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace a CSV export, with a header and with text exactly as it is."""
-    frame.write.csv(path, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(path, "overwrite", header=True, escape='"')
 
 
 def write_partitioned(frame: DataFrame, path: str, partition: str, keep_others: bool = False) -> None:

@@ -25,7 +25,7 @@ from tunelake.sources import tables
 from tunelake.sources.folders import removed_on_success
 
 ANSWER_SCHEMA = "request_id bigint, rank int, user_id string, track_id string, score double, reason string"
-# For jobs that remember every id or play: state on local disk, with only its changes uploaded per batch.
+# For jobs that remember every request or play: state on local disk, with only its changes uploaded per batch.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -136,9 +136,9 @@ def silver_tracks(raw: DataFrame, folder: str) -> StreamJob:
 
 def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> StreamJob:
     """Keep the play fact current, reading and rewriting only the play dates that a batch touches."""
-    credits = dim_tracks.select("track_id", "primary_artist_id", "primary_genre")
+    described = dim_tracks.select("track_id", "primary_artist_id", "primary_genre")
     plays = (
-        look_up(history.where(listening.is_valid_play()), credits, "track_id")
+        look_up(history.where(listening.is_valid_play()), described, "track_id")
         .select(*listening.PLAY_COLUMNS, "primary_artist_id", "primary_genre", "landed_at")
         .withColumn("play_date", day_of("played_at"))
     )
