@@ -10,15 +10,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunelake.sources.folders import locate
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -33,6 +36,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -81,14 +85,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     path = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stage = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _STAGE_FOLDERS[stage] = path
+    return stage
+
+
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, with named aggregates of the rows taken during the same pass."""
+    written = Observation()
+    stage = materialize(frame.observe(written, *(measure.alias(name) for name, measure in measures.items())))
+    return stage, written.get
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, with the rows counted during the same pass."""
-    written = Observation()
-    stored = materialize(frame.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    stage, measured = materialize_measured(frame, rows=F.count("*"))
+    return stage, measured["rows"]
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned in this run. Any other frame is left alone."""
+    for stage in stages:
+        if path := _STAGE_FOLDERS.pop(stage, None):
+            files, location = locate(stage.sparkSession, path)
+            files.delete(location, True)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

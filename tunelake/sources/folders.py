@@ -11,25 +11,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which means the same on every machine."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return []
     return sorted(child.getPath().getName() for child in files.listStatus(location))
@@ -39,7 +40,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def removed_on_success(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a uniquely named folder, and remove it again unless the block fails."""
     own_folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    files, location = _locate(spark, own_folder)
+    files, location = locate(spark, own_folder)
     files.mkdirs(location)
     yield own_folder
     files.delete(location, True)
@@ -47,7 +48,7 @@ def removed_on_success(spark: SparkSession, parent: str, prefix: str) -> Iterato
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode() + b"\n")
@@ -57,7 +58,7 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """Load a small JSON document; None if it is missing or its write was cut short."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return None
     stream = files.open(location)
