@@ -42,22 +42,29 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
     return values
 
 
-def _anchors(data: np.ndarray, window: int, gram: int) -> np.ndarray:
+def _anchor_changes(data: np.ndarray, opens_text: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of a stretch at which a passage begins, and their anchors.
+
+    In periodic text the least gram slides out of the window while an equal one stays. The run is cut the first
+    time that happens, so that an anchor whose windows may equal each other always has two passages.
+    """
     hashes = _slide(data.astype(np.uint64), gram, lambda left, right, turn: left * _MULTIPLIERS[turn] + right)
-    return _slide((hashes * SPREAD).view(np.int64), window - gram + 1, lambda left, right, _: np.minimum(left, right))
+    hashes = (hashes * SPREAD).view(np.int64)
+    anchors = _slide(hashes, window - gram + 1, lambda left, right, _: np.minimum(left, right))
+    changed = np.append(True, anchors[1:] != anchors[:-1]) | opens_text[: len(anchors)]
+    events = np.flatnonzero(changed | np.append(False, anchors[:-1] == hashes[: len(anchors) - 1]))
+    starts = events[changed[events] | np.roll(changed[events], 1)]
+    return starts, anchors[starts]
 
 
 def passage_places(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """The row, start, length and anchor of passages that hold each window of the texts once, and at most `window`."""
     data, offsets = packed(texts)
-    opens_text = np.zeros(len(data) + 1, bool)
+    opens_text, found = np.zeros(len(data) + 1, bool), [np.zeros((2, 0), np.int64)]
     opens_text[offsets] = True
-    found, previous = [np.zeros((2, 0), np.int64)], 0
     for at in range(0, len(data) - window + 1, _STRETCH):
-        anchors = _anchors(data[at : at + _STRETCH + window - 1], window, gram)
-        changes = np.flatnonzero((np.diff(anchors, prepend=previous) != 0) | opens_text[at : at + len(anchors)])
-        found.append(np.stack([at + changes, anchors[changes]]))
-        previous = anchors[-1]
+        starts, anchors = _anchor_changes(data[at : at + _STRETCH + window - 1], opens_text[at:], window, gram)
+        found.append(np.stack([at + starts, anchors]))
     starts, anchors = np.hstack(found)
     rows = np.searchsorted(offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(data))[: len(starts)], offsets[rows + 1] - window + 1)
