@@ -69,9 +69,9 @@ _STRICT = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _LOOSE_NUMBERS = {
+    "iban": re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "phone": re.compile(r"[(0-9](?<![\w.+-].)[0-9]{2,4}(?:\) ?|[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])"),
     "national_id": re.compile(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    "iban": re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "address": re.compile(r"[0-9](?<![\w.-].)[0-9]{0,4}(?: [A-Z][a-z]{1,20}\b){2,3}"),
 }
 _SPELLED_EMAIL = re.compile(r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,5}")
@@ -125,12 +125,12 @@ def _spans(text: str) -> Iterator[tuple[str, int, int, bool]]:
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """Every certain span of a text, and every other proposal that overlaps none of those."""
+    """Every certain span of a text, and every other proposal that overlaps no certain or checked one."""
     taken = bytearray(len(text))
     for kind, start, end, certain in _spans(text):
-        if certain:
-            taken[start:end] = b"\1" * (end - start)
         if certain or not any(taken[start:end]):
+            if certain or _passes_check(kind, text[start:end]):
+                taken[start:end] = b"\1" * (end - start)
             before = _LETTERS.findall(text[max(0, start - _CONTEXT_CHARACTERS) : start].lower())
             yield Candidate(start, kind, text[start:end], before[-_CONTEXT_WORDS:], certain)
 
