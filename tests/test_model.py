@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +12,30 @@ from tunelake.plans import training
 from tunelake.recommender.features import FEATURES
 from tunelake.recommender.hybrid import recommend, with_metadata
 from tunelake.recommender.model import Recommender, TooLittleData
-from tunelake.recommender.profiles import Noise, with_profile_scores
+from tunelake.recommender.profiles import Noise, Profiles, ScoreMatrix
 from tunelake.registry import CONTRACTS
 from tunelake.session import small_frame
 
-PROFILES = {"blank": {}, "calm": {"energy": -1.0}, "lively": {"energy": 1.0, "tempo": 0.5}}
+WEIGHTS = [("blank", "Energy", 1.0), ("calm", "energy", -1.0), ("lively", "energy", 1.0), ("lively", "tempo", 0.5)]
+MATRIX = ", ".join(["track_id string", *(f"{name} double" for name in FEATURES)])
+
+
+def profiles_of(spark, weights):
+    return Profiles.load(small_frame(spark, weights, "user_id string, feature string, weight double"))
+
+
+def dense(cells):
+    return cells.toPandas().pivot(index="user_id", columns="track_id").to_numpy()
+
+
+def truncated(scores, rank):
+    left, values, right = np.linalg.svd(scores, full_matrices=False)
+    return left[:, :rank] * values[:rank] @ right[:rank]
+
+
+@pytest.fixture(scope="module")
+def profiles(spark):
+    return profiles_of(spark, WEIGHTS)
 
 
 @pytest.fixture(scope="module")
@@ -23,18 +43,18 @@ def matrix(spark):
     """Eight tracks that differ in two features only."""
     varying = [{"energy": i / 8, "tempo": i * 3 % 8 / 8} for i in range(8)]
     rows = [(f"t{i}", *(values.get(name, 0.1) for name in FEATURES)) for i, values in enumerate(varying)]
-    return small_frame(spark, rows, ", ".join(["track_id string", *(f"{name} double" for name in FEATURES)]))
+    return small_frame(spark, rows, MATRIX)
 
 
 @pytest.fixture(scope="module")
-def model(spark, matrix, tmp_path_factory):
+def model(spark, matrix, profiles, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("model"))
-    Recommender.fit(matrix, PROFILES).save(path)
+    Recommender.train(matrix, profiles, path)
     return training.load_newest(spark, path)
 
 
 def test_constant_features_and_flat_profiles_give_zeros(model):
-    assert {name for name, deviation in model.scaling.deviations.items() if deviation} == {"energy", "tempo"}
+    assert {name for name, deviation in model.content.scaling.deviations.items() if deviation} == {"energy", "tempo"}
     blank = model.collab_candidates.where("user_id = 'blank'")
     assert tuples(blank, "rank", "track_id", "score") == [(i + 1, f"t{i}", 0.0) for i in range(8)]
 
@@ -50,16 +70,36 @@ def test_reasons_weight_and_missing_metadata(spark, model):
     assert sound[1] != "t0" and sound[3] == "content_similarity"
 
 
-def test_noise_is_normal_and_ignores_partitioning(spark, matrix):
+def test_noise_is_normal_and_ignores_partitioning(spark, matrix, profiles):
     draws = spark.range(20_000).select(gaussian_noise(42, F.col("id")).alias("draw"))
     assert tuple(draws.agg(F.avg("draw"), F.stddev("draw")).first()) == pytest.approx((0, 1), abs=0.03)
-    noisy = [tuples(with_profile_scores(matrix.repartition(n), PROFILES, Noise()), "scores") for n in (1, 3)]
-    assert noisy[0] == noisy[1] != tuples(with_profile_scores(matrix, PROFILES), "scores")
+    noisy = [tuples(ScoreMatrix(matrix.repartition(n), 8, profiles, Noise()).cells()) for n in (1, 3)]
+    assert noisy[0] == noisy[1] != tuples(ScoreMatrix(matrix, 8, profiles).cells())
+
+
+def test_a_noisy_matrix_gets_its_own_best_approximation(matrix, profiles, tmp_path):
+    model = Recommender.train(matrix, profiles, str(tmp_path), noise=Noise())
+    scores = dense(ScoreMatrix(matrix, 8, profiles, Noise()).cells())
+    assert np.abs(dense(model.predictions()) - truncated(scores, 2)).max() < 1e-8
+
+
+def test_a_thousand_profiles_train_and_serve(spark, tmp_path):
+    random = np.random.default_rng(0)
+    weights, features = random.normal(size=(1000, len(FEATURES))), random.random((60, len(FEATURES)))
+    rows = [(f"u{user:03d}", *pair) for user, own in enumerate(weights.tolist()) for pair in zip(FEATURES, own)]
+    matrix = small_frame(spark, [(f"t{item:02d}", *own) for item, own in enumerate(features.tolist())], MATRIX)
+    model = Recommender.train(matrix, profiles_of(spark, rows), str(tmp_path))
+    raw = weights @ features.T
+    expected = truncated((raw - raw.min(axis=1, keepdims=True)) / np.ptp(raw, axis=1, keepdims=True), 20)
+    assert np.abs(dense(model.predictions()) - expected).max() < 1e-8
+    asked = [(user, f"u{user:03d}", 1, []) for user in range(1000)]
+    answers = recommend(small_frame(spark, asked, "request_id bigint, user_id string, n int, seeds array<string>"), model)
+    assert [int(name[1:]) for _, name in tuples(answers, "user_id", "track_id")] == expected.argmax(axis=1).tolist()
 
 
-def test_missing_inputs_are_errors(spark, matrix, tmp_path):
+def test_missing_inputs_are_errors(spark, matrix, profiles, tmp_path):
     with pytest.raises(TooLittleData):
-        Recommender.fit(matrix.limit(1), PROFILES)
+        Recommender.train(matrix.limit(1), profiles, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         training.train_recommender(input_rows(spark, "taste_profiles", []), str(tmp_path), str(tmp_path))
     with pytest.raises(FileNotFoundError):

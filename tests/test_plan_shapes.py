@@ -6,15 +6,18 @@ import pytest
 
 from tunelake.operators.joins import look_up
 from tunelake.queries.index import QUERIES
+from tunelake.recommender.content import ContentModel
+from tunelake.recommender.features import WIDTH
+from tunelake.recommender.hybrid import explain
 
 
 @pytest.fixture
 def plan(spark, data_dir, capsys):
-    def explain(name):
+    def formatted(name):
         QUERIES[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
-    return explain
+    return formatted
 
 
 @pytest.mark.parametrize("name", ["silver_tracks", "genre_search_hits", "daily_user_listening"])
@@ -27,11 +30,17 @@ def test_plans_use_only_equality_joins_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(name))
 
 
-def test_a_hot_key_is_split_even_against_a_deduplicated_dimension(spark, capsys):
+@pytest.fixture
+def session(spark):
+    """A session in which small tables are joined, and count as skewed, as large ones would."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
+def test_a_hot_key_is_split_even_against_a_deduplicated_dimension(session, capsys):
     rows = session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 20 = 0, string(id), '0') AS key")
     dimension = session.range(40_000).selectExpr("string(id) AS key").distinct()
 
@@ -48,3 +57,18 @@ def test_filters_and_columns_reach_the_scan(plan):
     text = plan("volume_drift")
     assert re.search(r"PushedFilters:.*EqualTo\(run_state,success\)", text)
     assert "output_fields" not in text
+
+
+def test_both_track_joins_of_the_explanations_split_a_hot_track(session, capsys):
+    asked = session.range(0, 20_000, 1, 8).selectExpr("id AS request_id", "if(id % 20 = 0, string(id % 997), '0') AS track_id")
+    tracks = session.range(1000).selectExpr("string(id) AS track_id", f"array_repeat(1D, {WIDTH}) AS vector")
+    answers, requests = asked.selectExpr("*", "1 AS rank", "'hybrid' AS reason"), asked.selectExpr("*", "array(track_id) AS seeds")
+    explained = explain(answers, requests, ContentModel(None, tracks), tracks.selectExpr("track_id", "track_id AS primary_artist_id"))
+    assert len(explained.collect()) == 20_000
+    explained.explain()
+    assert len(re.findall(r"Join\(skew=true\) \[track_id", capsys.readouterr().out)) == 2
+
+
+@pytest.mark.parametrize("name, most", [("model_data_tests", 0), ("gold_quality_kpis", 0), ("fact_audio_features", 2)])
+def test_raw_tables_are_not_cleaned_again_and_again(plan, name, most):
+    assert len(re.findall(r"Location: .*bronze_", plan(name))) <= most

@@ -5,11 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tunelake.recommender.blocks import unit_rows
-from tunelake.recommender.search import BROADCAST_SETTING, BroadcastIndex, CellIndex, build_index, cell_index
+from tunelake.recommender.geometry import Scorer, unit_rows
+from tunelake.recommender.search import TrackIndex
 from tunelake.session import small_frame
 
 WIDTH = 5
+QUERIES, EXCLUDED = "query int, vector array<double>, k int", "query int, track_id string"
 
 
 @pytest.fixture(scope="module")
@@ -23,43 +24,54 @@ def points():
 
 
 def as_tracks(spark, points):
-    rows = [(f"t{i:03d}", vector) for i, vector in enumerate(points.tolist())]
+    rows = [(f"t{i:05d}", vector) for i, vector in enumerate(points.tolist())]
     return small_frame(spark, rows[::-1], "track_id string, vector array<double>")
 
 
-def assert_exact(spark, index, points, cosine, wanted):
-    rows = [(i, points[i].tolist(), k) for i, k in enumerate(wanted)]
+def assert_exact(spark, index, points, wanted, excluded=None):
+    """Query i is point i, and passes over the items in `excluded[i]`."""
+    queries = small_frame(spark, [(i, points[i].tolist(), k) for i, k in enumerate(wanted)], QUERIES)
+    pairs = [(query, f"t{item:05d}") for query, items in (excluded or {}).items() for item in items]
     found = defaultdict(list)
-    for row in index.search(small_frame(spark, rows, "query int, vector array<double>, k int")).toArrow().to_pylist():
+    for row in index.search(queries, excluded and small_frame(spark, pairs, EXCLUDED)).toArrow().to_pylist():
         found[row["query"]].append((-round(row["similarity"], 9), int(row["track_id"][1:])))
-    matrix = unit_rows(points) if cosine else points
+    matrix = unit_rows(points) if index.scorer.cosine else points
     for query, k in enumerate(wanted):
-        best = np.argsort(-np.round(matrix @ matrix[query], 9), kind="stable")[:k]
+        ranked = np.argsort(-np.round(matrix @ matrix[query], 9), kind="stable")
+        best = ranked[~np.isin(ranked, (excluded or {}).get(query, []))][:k]
         assert [item for _, item in sorted(found[query])[:k]] == best.tolist()
 
 
 @pytest.mark.parametrize("cosine", [True, False])
-def test_a_small_catalogue_is_broadcast(spark, points, cosine):
-    index = build_index(as_tracks(spark, points), len(points), WIDTH, cosine)
-    assert isinstance(index, BroadcastIndex)
-    assert_exact(spark, index, points, cosine, [1, 7, 40, 700] * 30)
+@pytest.mark.parametrize("block_rows", [25, 1000])
+def test_the_search_is_exact_also_when_hot_regions_are_split(spark, points, cosine, block_rows, tmp_path):
+    TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH, cosine), block_rows=block_rows)
+    assert_exact(spark, TrackIndex.load(spark, str(tmp_path)), points, [1, 7, 40, 700] * 30)
 
 
-@pytest.mark.parametrize("cosine", [True, False])
-def test_cells_are_exact_when_hot_ones_are_split(spark, points, cosine):
-    index = cell_index(as_tracks(spark, points), len(points), WIDTH, cosine, block_rows=25)
-    assert_exact(spark, index, points, cosine, [1, 7, 40, 700] * 30)
+def test_surplus_copies_are_shed(spark, points, tmp_path):
+    index = TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH), largest_k=7)
+    assert index.regions.size.sum() == 407
+    assert_exact(spark, index, points, [7] * 600)
+
 
+def test_a_query_may_exclude_most_of_the_catalogue(spark, points, tmp_path):
+    index = TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH, cosine=False), block_rows=60)
+    excluded = {query: np.argsort(-points @ points[query])[:count].tolist() for query, count in enumerate([550, 3, 595, 600])}
+    assert_exact(spark, index, points, [10] * 8, excluded)
 
-def test_a_large_catalogue_uses_cells_and_sheds_surplus_copies(spark, points):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, len(points) - 1)
-    index = build_index(as_tracks(session, points), len(points), WIDTH, largest_k=7)
-    assert isinstance(index, CellIndex)
-    assert_exact(session, index, points, True, [7] * 600)
 
+@pytest.mark.parametrize("cosine", [True, False])
+def test_most_regions_are_never_visited(spark, cosine, tmp_path, caplog):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(30_000, WIDTH)) * random.lognormal(0, 1, (30_000, 1))
+    with caplog.at_level("INFO", "tunelake.recommender.search"):
+        assert_exact(spark, TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH, cosine)), points, [10] * 101)
+    queries, visits, regions = next(record.args for record in caplog.records if record.message.startswith("101 queries"))
+    assert visits < 0.25 * queries * regions
 
-def test_an_empty_catalogue_has_no_matches(spark, points):
-    queries = small_frame(spark, [(1, [1.0] * WIDTH, 3)], "query int, vector array<double>, k int")
-    index = build_index(as_tracks(spark, points[:0]), 0, WIDTH)
-    assert index.search(queries).collect() == index.search_nearby(queries, cells=2).collect() == []
+
+@pytest.mark.parametrize("cosine", [True, False])
+def test_an_empty_catalogue_has_no_matches(spark, points, cosine, tmp_path):
+    index = TrackIndex.build(as_tracks(spark, points[:0]), str(tmp_path), Scorer(WIDTH, cosine))
+    assert index.search(small_frame(spark, [(1, [1.0] * WIDTH, 3)], QUERIES)).collect() == []

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tunelake.session import materialize_counted, shared_folder
+from tunelake.session import materialize, materialize_all, materialize_counted, release, releasing_stages, shared_folder
+from tunelake.sources.folders import exists
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):
@@ -17,3 +18,13 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_job_releases_its_own_stages_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    with releasing_stages():
+        files = materialize_all(spark, {"own": earlier})["own"].inputFiles()
+        release(spark.read.parquet(f"{tmp_path}/given"))
+    assert files and not any(exists(spark, file) for file in files)
+    assert earlier.count() == spark.read.parquet(f"{tmp_path}/given").count() == 3

@@ -32,12 +32,12 @@ def staging_views(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def global_median(frame: DataFrame, name: str) -> Column:
-    """The exact median as a scalar subquery; 0 without values.
+def global_median(frame: DataFrame, name: str, times: Column | int = 1) -> Column:
+    """The exact median, each row counting `times`, as a scalar subquery; 0 without values.
 
     Tasks exchange one count per distinct value, which is tiny for a 0 to 100 score.
     """
-    return frame.agg(F.coalesce(F.median(name), F.lit(0.0))).scalar()
+    return frame.agg(F.coalesce(F.percentile(name, 0.5, times), F.lit(0.0))).scalar()
 
 
 def dim_artists(artists: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def dim_tracks(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     )
     credited = look_up(staged, main_artists, "primary_artist_id", "left")
     own = F.coalesce("track_popularity", F.lit(0))
-    borrowed = F.coalesce("artist_popularity", global_median(credited, "artist_popularity"))
+    track_counts = staged.groupBy("primary_artist_id").count().join(main_artists, "primary_artist_id")
+    borrowed = F.coalesce("artist_popularity", global_median(track_counts, "artist_popularity", F.col("count")))
     blended = credited.withColumn("blend", TRACK_WEIGHT * own / 100 + ARTIST_WEIGHT * borrowed / 100)
     return blended.select(
         *staged.columns,
@@ -77,16 +78,31 @@ def dim_tracks(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
+def _track_keys(tracks: DataFrame) -> DataFrame:
+    """Distinct, so that a track row that was stored twice does not multiply facts. The join shares the shuffle."""
+    keys = tracks.groupBy("track_id").agg(F.collect_set(F.struct("primary_artist_id", "album_id")).alias("keys"))
+    return keys.select("track_id", F.inline("keys"))
+
+
 def fact_audio_features_with_orphans(features: DataFrame, tracks: DataFrame) -> DataFrame:
     """All audio features with their artist and album keys; `has_track` is false until the track arrives."""
-    keys = tracks.select("track_id", "primary_artist_id", "album_id", F.lit(True).alias("has_track"))
+    keys = _track_keys(tracks).withColumn("has_track", F.lit(True))
     measures = [name for name in features.columns if name != "track_id"]
     return features.join(keys, "track_id", "left").select(*keys.columns, *measures).fillna({"has_track": False})
 
 
 def fact_audio_features(features: DataFrame, tracks: DataFrame) -> DataFrame:
     """The audio features of known tracks, with their artist and album keys."""
-    return tracks.select("track_id", "primary_artist_id", "album_id").join(features, "track_id")
+    return _track_keys(tracks).join(features, "track_id")
+
+
+def track_versions(daily_tracks: DataFrame) -> DataFrame:
+    """Per track of a daily table: its latest date, its other rows, and how many artist and album pairs it had."""
+    return daily_tracks.groupBy("track_id").agg(
+        F.max("logical_date").alias("logical_date"),
+        (F.count("*") - 1).alias("duplicates_removed"),
+        F.size(F.collect_set(F.struct("primary_artist_id", "album_id"))).cast("bigint").alias("key_versions"),
+    )
 
 
 def gold_models(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:

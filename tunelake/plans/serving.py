@@ -8,10 +8,11 @@ from tunelake.operators.requests import accepted_requests, track_details, track_
 from tunelake.plans.gold import read_stored
 from tunelake.plans.training import load_newest
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend, with_metadata
-from tunelake.session import materialize
+from tunelake.session import materialize, releasing_stages
 from tunelake.sources.tables import write_table
 
 
+@releasing_stages()
 def serve_recommendations(
     requests: DataFrame, models_dir: str, gold_dir: str, path: str, collab_weight: float = COLLAB_WEIGHT
 ) -> DataFrame:

@@ -17,8 +17,8 @@ from tunelake.plans.gold import read_stored, write_tables
 from tunelake.recommender.features import feature_matrix
 from tunelake.recommender.linalg import truncated_svd
 from tunelake.recommender.model import COMPONENTS, Recommender, TooLittleData
-from tunelake.recommender.profiles import Noise, load_profiles
-from tunelake.session import in_parallel, materialize, materialize_counted
+from tunelake.recommender.profiles import Noise, Profiles
+from tunelake.session import in_parallel, materialize, materialize_counted, releasing_stages
 from tunelake.sources.folders import child_names
 
 log = logging.getLogger(__name__)
@@ -43,14 +43,14 @@ class Component(NamedTuple):
     tracks: int
 
 
+@releasing_stages()
 def train_recommender(
     profiles: DataFrame, gold_dir: str, model_dir: str, components: int = COMPONENTS, noise: Noise | None = None
 ) -> Recommender:
     """Train on the stored gold tables, save the model and return it as saved."""
     spark = profiles.sparkSession
     matrix = feature_matrix(*(read_stored(spark, gold_dir, name) for name in ("dim_tracks", "fact_audio_features")))
-    Recommender.fit(materialize(matrix), load_profiles(profiles), components, noise).save(model_dir)
-    return Recommender.load(spark, model_dir)
+    return Recommender.train(materialize(matrix), Profiles.load(profiles), model_dir, components, noise)
 
 
 def new_version(models_dir: str) -> str:
@@ -64,11 +64,12 @@ def mondays(first: date, last: date) -> list[date]:
     return [day for day in days if day.weekday() == 0]
 
 
+@releasing_stages()
 def retrain(
     bronze: dict[str, DataFrame], profiles: DataFrame, dates: Iterable[date], models_dir: str
 ) -> list[RetrainOutcome]:
     """Save one model version per logical date, from the rows landed before it. Finished dates are skipped."""
-    spark, weights = profiles.sparkSession, load_profiles(profiles)
+    spark, weights = profiles.sparkSession, Profiles.load(profiles)
 
     def catch_up(version: str) -> RetrainOutcome:
         day, path = date.fromisoformat(version), f"{models_dir}/{version}"
@@ -77,12 +78,12 @@ def retrain(
             gold = gold_models({name: CLEANERS[name](raw.where(landed)) for name, raw in bronze.items()})
             matrix, tracks = materialize_counted(feature_matrix(gold["dim_tracks"], gold["fact_audio_features"]))
             try:
-                Recommender.fit(matrix, weights).save(path)
+                Recommender.train(matrix, weights, path)
             except TooLittleData as reason:
                 log.warning("No model for %s: %s", version, reason)
-                return RetrainOutcome(day, "skipped", tracks, len(weights))
+                return RetrainOutcome(day, "skipped", tracks, weights.count)
         model = Recommender.load(spark, path)
-        size = model.scaling.tracks, len(model.user_factors)
+        size = model.size.tracks, model.size.users
         return RetrainOutcome(day, "trained", *size, model.components, model.singular_values[0])
 
     return list(in_parallel(spark, catch_up, sorted({day.isoformat() for day in dates})).values())
@@ -96,6 +97,7 @@ def load_newest(spark: SparkSession, models_dir: str) -> Recommender:
     raise FileNotFoundError(f"No trained model in {models_dir}")
 
 
+@releasing_stages()
 def factorize_top_tracks(top_tracks: DataFrame, model_dir: str, components: int = COMPONENTS) -> list[Component]:
     """Save the user and track factors of the matrix of who lists which track, and return its spectrum."""
     ones = materialize(top_tracks.select("user_id", "track_id").distinct())

@@ -14,8 +14,8 @@ from tunelake.plans.gold import write_tables
 from tunelake.queries import catalog
 from tunelake.recommender import content, features
 from tunelake.recommender.model import Recommender
-from tunelake.recommender.profiles import Noise, load_profiles, per_user, with_profile_scores
-from tunelake.session import materialize, new_folder, small_frame
+from tunelake.recommender.profiles import Noise, Profiles, ScoreMatrix
+from tunelake.session import materialize, materialize_counted, new_folder, small_frame
 from tunelake.sources.folders import write_document
 from tunelake.sources.inputs import read_input
 from tunelake.sources.tables import write_table
@@ -63,9 +63,8 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_track_scores(spark: SparkSession, data_dir: str, noise: Noise | None = None) -> DataFrame:
     """Every taste profile's score for every track."""
-    profiles = load_profiles(read_input(spark, data_dir, "taste_profiles"))
-    scored = with_profile_scores(materialize(feature_matrix(spark, data_dir)), profiles, noise)
-    return per_user(scored, list(profiles), "scores", "score")
+    profiles = Profiles.load(read_input(spark, data_dir, "taste_profiles"))
+    return ScoreMatrix(*materialize_counted(feature_matrix(spark, data_dir)), profiles, noise).cells()
 
 
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""NumPy arithmetic on the bounded blocks of vectors that Spark hands to a task."""
+"""Clustering and searching the one bounded block of tracks that Spark hands to a task."""
 
 from __future__ import annotations
 
@@ -11,68 +11,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from tunelake.recommender.geometry import TIE_MARGIN, Clusters, Scorer, row_slices, to_lists, to_matrix, to_vectors, unit_rows
+
 # Tasks receive these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Entries of a score matrix held at a time.
-SCORES_AT_ONCE = 1 << 20
-# Scores that agree to nine decimals are ties, so a cut must leave this much room below it.
-TIE_MARGIN = 2e-9
-SAMPLE_PER_CELL = 40
+CELL_COLUMNS = "centre array<double>, track_ids array<string>, points array<double>"
 
 # Parallel arrays of query rows, item rows and scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), width)
-
-
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def true_columns(mask: np.ndarray) -> pa.Array:
-    """For each row of a boolean matrix, the list of its true columns."""
-    offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))
-
-
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1; an all-zero row stays as it is."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths == 0, 1, lengths)
-
-
-def row_slices(rows: int, columns: int) -> Iterator[slice]:
-    """Row ranges small enough to be scored against `columns` vectors at once."""
-    step = max(1, SCORES_AT_ONCE // max(1, columns))
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0)
-
-
-def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest = np.empty(len(points), dtype=np.int32)
-    for rows in row_slices(len(points), len(centres)):
-        nearest[rows] = squared_distances(points[rows], centres).argmin(axis=1)
-    return nearest
-
-
-def fit_centres(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
-    """Up to `count` k-means centres of a sample."""
-    distinct = np.unique(sample, axis=0)
-    centres = np.random.default_rng(0).permutation(distinct)[:count]
-    for _ in range(iterations):
-        nearest = nearest_centres(distinct, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, distinct)
-        sizes = np.bincount(nearest, minlength=len(centres))
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+def cut_into_cells(tracks: pa.Table, scorer: Scorer, iterations: int = 6) -> dict[str, pa.Array]:
+    """The k-means cells of a block of (track_id, vector) rows, as CELL_COLUMNS."""
+    ordered = tracks.sort_by("track_id")
+    points, bands = scorer.points(ordered), np.zeros(len(ordered))
+    centres = unit_rows(points[:: 2 * math.isqrt(len(points))])
+    for step in range(iterations + 1):
+        used, cell = np.unique(Clusters(centres, bands[: len(centres)]).nearest(points, bands), return_inverse=True)
+        order, sizes = np.argsort(cell, kind="stable"), np.bincount(cell)
+        means = np.add.reduceat(unit_rows(points[order]), np.cumsum(sizes) - sizes) / sizes[:, None]
+        centres = means if step < iterations else centres[used]
+    return {
+        "centre": to_vectors(centres),
+        "track_ids": to_lists(ordered["track_id"].combine_chunks().take(order), sizes),
+        "points": to_lists(points[order].ravel(), sizes * scorer.width),
+    }
 
 
 def kth_best_scores(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -85,120 +49,77 @@ def kth_best_scores(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray)
     return floors
 
 
-def _places(sorted_groups: np.ndarray) -> np.ndarray:
-    """Each entry's place, from 0, in its run of equal values."""
-    return np.arange(len(sorted_groups)) - np.searchsorted(sorted_groups, sorted_groups)
-
-
 def keep_best(parts: list[Matches], wanted: np.ndarray) -> Matches:
-    """Each query's `wanted` best matches, ties going to the earlier item."""
+    """Each query's `wanted` best matches, by query and best first, ties going to the earlier item."""
     query, item, score = (np.concatenate(column) for column in zip(*parts))
-    if np.all(np.bincount(query, minlength=len(wanted)) <= wanted):
-        return query, item, score
     order = np.lexsort((item, -np.floor(score * 1e9 + 0.5), query))
-    kept = order[_places(query[order]) < wanted[query[order]]]
+    places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    kept = order[places < wanted[query[order]]]
     return query[kept], item[kept], score[kept]
 
 
 def best_matches(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray, floors: np.ndarray) -> Iterator[Matches]:
-    """Each query's `wanted` largest dot products, as far as they reach its floor."""
+    """At least each query's `wanted` largest dot products, as far as they reach its floor."""
     for rows in row_slices(len(queries), len(items)):
         scores, most = queries[rows] @ items.T, wanted[rows].max()
         passing = scores >= floors[rows, None] - TIE_MARGIN
-        if most < len(items) and np.count_nonzero(passing) > 2 * most * len(scores):
+        if too_many := np.count_nonzero(passing) > 2 * most * len(scores):
             passing &= scores >= np.partition(scores, -most, axis=1)[:, -most, None] - TIE_MARGIN
         query, item = np.divmod(np.flatnonzero(passing), len(items))
-        query, item, score = keep_best([(query, item, scores[query, item])], wanted[rows])
+        found = query, item, scores[query, item]
+        query, item, score = keep_best([found], wanted[rows]) if too_many else found
         yield query + rows.start, item, score
 
 
-def score_ceilings(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each query and cell, a dot product that no item of the cell can exceed.
+class Block:
+    """The stored cells of a block. A query is compared only with the cells that could hold a match."""
 
-    A cell's items lie within its radius of the centre, are no longer than its length, and lie on its
-    side of the plane halfway to any other centre, in particular the one nearest to the query.
-    """
-    to_centres = squared_distances(queries, centres)
-    between = np.sqrt(squared_distances(centres[to_centres.argmin(axis=1)], centres))
-    beyond_plane = (to_centres - to_centres.min(axis=1, keepdims=True)) / (2 * between + 1e-6)
-    distance = np.maximum(np.sqrt(to_centres) - radii, beyond_plane)
-    norms = np.linalg.norm(queries, axis=1, keepdims=True)
-    return np.minimum(queries @ centres.T + norms * radii, (norms**2 + lengths**2 - distance**2) / 2) + 1e-6
-
-
-class Scorer:
-    """How vectors of some width are compared: by cosine, or else by dot product."""
-
-    def __init__(self, width: int, cosine: bool):
-        self.width, self.cosine = width, cosine
-
-    def points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        matrix = to_matrix(rows["vector"], self.width)
-        return unit_rows(matrix) if self.cosine else matrix
-
-    def promise(self, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        """For each query and cell, a figure that is larger the likelier the cell holds its best matches."""
-        return -squared_distances(queries, centres) if self.cosine else queries @ centres.T
-
-
-def earlier_copies(points: np.ndarray) -> np.ndarray:
-    """For each row, the number of identical rows before it."""
-    _, group = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
-    order = np.argsort(group, kind="stable")
-    copies = np.empty_like(order)
-    copies[order] = _places(group[order])
-    return copies
-
-
-class ClusteredBlock:
-    """A block of tracks in small cells, so that a query is compared only with those that could match."""
-
-    def __init__(self, tracks: pa.Table, scorer: Scorer):
+    def __init__(self, cells: pa.Table, scorer: Scorer):
+        ids, cell = pc.list_flatten(cells["track_ids"]), pc.list_parent_indices(cells["track_ids"].combine_chunks())
         # Ties go to the earlier item, which this order makes the smaller id.
-        ordered = tracks.sort_by("track_id")
-        self.scorer, self.ids, self.points = scorer, ordered["track_id"].combine_chunks(), scorer.points(ordered)
-        self.copies = earlier_copies(self.points)
-        count = math.isqrt(len(self.ids))
-        centres = fit_centres(self.points[:: 1 + count // SAMPLE_PER_CELL], count)
-        used, cell = np.unique(nearest_centres(self.points, centres), return_inverse=True)
-        self.centres, self.sizes = centres[used], np.bincount(cell)
-        self.members = np.split(np.argsort(cell, kind="stable"), np.cumsum(self.sizes)[:-1])
-        self.radii, self.lengths = np.zeros((2, len(used)))
-        np.maximum.at(self.radii, cell, np.linalg.norm(self.points - self.centres[cell], axis=1))
-        np.maximum.at(self.lengths, cell, np.linalg.norm(self.points, axis=1))
-
-    def _contenders(self, cell: int, wanted: np.ndarray) -> np.ndarray:
-        """A cell's items, less the surplus copies of one vector that could not be among so few matches."""
-        members = self.members[cell]
-        return members[self.copies[members] < wanted.max()]
-
-    def _floors(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        order = np.asarray(pc.sort_indices(ids))
+        self._scorer, self._ids, cell = scorer, ids.take(order).combine_chunks(), np.asarray(cell)[order]
+        self._points = to_matrix(cells["points"], scorer.width)[order]
+        self._cells = Clusters(to_matrix(cells["centre"], scorer.width), np.zeros(len(cells))).holding(self._points, cell)
+        self._members = np.split(np.argsort(cell, kind="stable"), np.cumsum(self._cells.size)[:-1])
+
+    def _first_floors(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """A score that each query's last match reaches, from the cells around its most promising one."""
-        floors, homes = np.empty(len(queries)), self.scorer.promise(queries, self.centres).argmax(axis=1)
+        floors, homes = np.empty(len(queries)), self._cells.promise(queries).argmax(axis=1)
         for home in np.unique(homes):
             rows = homes == home
-            around = np.argsort(-self.scorer.promise(self.centres[[home]], self.centres)[0])
-            enough = max(4, 1 + np.searchsorted(np.cumsum(self.sizes[around]), 4 * wanted[rows].max()))
-            pool = np.concatenate([self._contenders(cell, wanted[rows]) for cell in around[:enough]])
-            floors[rows] = kth_best_scores(queries[rows], wanted[rows], self.points[pool])
+            around = np.argsort(-self._cells.promise(self._cells.centre[[home]])[0])
+            enough = max(3, 1 + np.searchsorted(np.cumsum(self._cells.size[around]), 4 * wanted[rows].max()))
+            pool = np.concatenate([self._members[cell] for cell in around[:enough]])
+            floors[rows] = kth_best_scores(queries[rows], wanted[rows], self._points[pool])
         return floors
 
-    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The exact best matches of a non-empty batch of queries, as far as they reach its `floor`, if any.
-
-        The rows hold the query's other columns, track_id and similarity.
-        """
-        queries, wanted = self.scorer.points(batch), np.asarray(batch["k"])
-        floors = np.array(batch["floor"]) if "floor" in batch.column_names else np.full(len(batch), -np.inf)
+    def _contenders(self, queries: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> Iterator[Matches]:
+        yield np.empty(0, int), np.empty(0, int), np.empty(0)
+        if not len(self._ids):
+            return
         unbounded = np.isinf(floors)
-        floors[unbounded] = self._floors(queries[unbounded], wanted[unbounded])
-        promising = score_ceilings(queries, self.centres, self.radii, self.lengths) >= floors[:, None]
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        floors[unbounded] = self._first_floors(queries[unbounded], wanted[unbounded])
+        promising = self._cells.worth_visiting(queries, floors)
         for cell in np.flatnonzero(promising.any(axis=0)):
-            visitors = np.flatnonzero(promising[:, cell])
-            members = self._contenders(cell, wanted[visitors])
-            matches = best_matches(queries[visitors], wanted[visitors], self.points[members], floors[visitors])
-            found += [(visitors[query], members[item], score) for query, item, score in matches]
-        query, item, score = keep_best(found, wanted)
-        carried = batch.select([name for name in batch.column_names if name not in ("vector", "floor")]).take(query)
-        return carried.append_column("track_id", self.ids.take(item)).append_column("similarity", pa.array(score))
+            visitors, members = np.flatnonzero(promising[:, cell]), self._members[cell]
+            for query, item, score in best_matches(queries[visitors], wanted[visitors], self._points[members], floors[visitors]):
+                yield visitors[query], members[item], score
+
+    def search(self, asking: pa.Table) -> tuple[pa.Array, np.ndarray]:
+        """Each query's list of its exact best `k` matches, and the last one's score; minus infinity if fewer.
+
+        Matches below a query's `floor` or in its list `skipped` are passed over, if it has those columns.
+        """
+        wanted, nothing = asking["k"].to_numpy(), pa.nulls(len(asking), pa.list_(pa.string()))
+        floors = asking["floor"].to_numpy().copy() if "floor" in asking.column_names else np.full(len(asking), -np.inf)
+        skipped = asking["skipped"].combine_chunks() if "skipped" in asking.column_names else nothing
+        skipping, skipped_item = np.asarray(pc.list_parent_indices(skipped)), pc.index_in(skipped.flatten(), self._ids)
+        with_spares = wanted + np.bincount(skipping, minlength=len(asking))
+        query, item, score = map(np.concatenate, zip(*self._contenders(self._scorer.points(asking), with_spares, floors)))
+        allowed = ~np.isin(query * len(self._ids) + item, skipping * len(self._ids) + np.asarray(skipped_item))
+        query, item, score = keep_best([(query[allowed], item[allowed], score[allowed])], wanted)
+        counts, last = np.bincount(query, minlength=len(asking)), np.full(len(asking), -np.inf)
+        last[counts == wanted] = score[np.cumsum(counts)[counts == wanted] - 1]
+        matches = pa.StructArray.from_arrays([self._ids.take(item), pa.array(score)], ["track_id", "similarity"])
+        return to_lists(matches, counts), last

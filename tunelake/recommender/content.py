@@ -9,23 +9,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.vectors import vector_mean
+from tunelake.operators.joins import look_up
 from tunelake.operators.ranking import by_score, keep_first, top_per_group
 from tunelake.operators.requests import MAX_RESULTS, MAX_SEEDS
 from tunelake.recommender.features import WIDTH, Scaling
-from tunelake.recommender.search import TrackIndex, build_index, cell_index
-from tunelake.session import materialize, materialize_counted
+from tunelake.recommender.geometry import Scorer
+from tunelake.recommender.search import TrackIndex
+from tunelake.session import materialize, new_folder
 
 # Each model offers this many candidates for every result that is asked for.
 CANDIDATES_PER_RESULT = 3
 MAX_CANDIDATES = CANDIDATES_PER_RESULT * MAX_RESULTS
+# The regions of the index that an approximate search visits at most.
+NEARBY_REGIONS = 6
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Standardised (track_id, vector) rows and the scaling that produced them."""
+    """Standardised (track_id, vector) rows, the scaling that produced them and, once saved, their index."""
 
     scaling: Scaling
     vectors: DataFrame
+    saved_index: TrackIndex | None = None
 
     @classmethod
     def fit(cls, matrix: DataFrame) -> ContentModel:
@@ -33,9 +38,12 @@ class ContentModel:
         scaling = Scaling.fit(stored)
         return cls(scaling, stored.select("track_id", scaling.vector()))
 
+    def build_index(self, path: str) -> TrackIndex:
+        return TrackIndex.build(self.vectors, path, Scorer(WIDTH), largest_k=MAX_CANDIDATES + MAX_SEEDS)
+
     @cached_property
     def index(self) -> TrackIndex:
-        return build_index(self.vectors, self.scaling.tracks, WIDTH, largest_k=MAX_CANDIDATES + MAX_SEEDS)
+        return self.saved_index or self.build_index(new_folder(self.vectors.sparkSession, "index"))
 
 
 def _score() -> Column:
@@ -52,42 +60,39 @@ def taste_vectors(requests: DataFrame, model: ContentModel, key: str = "request_
     )
 
 
-def _taste_queries(requests: DataFrame, model: ContentModel, key: str) -> DataFrame:
+def _candidates(requests: DataFrame, model: ContentModel, max_regions: int | None) -> DataFrame:
+    """The requests with their ranked candidates. Requests with the same seeds and n share one search."""
+    keyed = requests.withColumn("taste", F.md5(F.to_json(F.struct("n", F.sort_array("seeds")))))
+    tastes = keyed.select("taste", "n", F.sort_array("seeds").alias("seeds")).distinct()
     k = CANDIDATES_PER_RESULT * F.col("n") + F.size("seeds")
-    return taste_vectors(requests, model, key).select(key, "vector", k.alias("k"))
-
-
-def _rank_without_seeds(matches: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(key).orderBy("place"))
-    return (
-        top_per_group(matches, [key], by_score("similarity"), MAX_CANDIDATES + MAX_SEEDS, "place")
-        .where(F.col("place") <= F.col("k"))
-        .join(requests.select(key, "n", "seeds"), key)
-        .where(~F.array_contains("seeds", F.col("track_id")))
-        .select(key, "n", rank.alias("rank"), "track_id", _score())
+    queries = taste_vectors(tastes, model, "taste").select("taste", "seeds", "vector", k.alias("k"))
+    matches = model.index.search(queries, max_regions=max_regions)
+    flagged = matches.withColumn("is_seed", F.array_contains("seeds", F.col("track_id"))).drop("seeds")
+    rank = F.row_number().over(Window.partitionBy("taste").orderBy("place"))
+    ranked = (
+        top_per_group(flagged, ["taste"], by_score("similarity"), MAX_CANDIDATES + MAX_SEEDS, "place")
+        .where((F.col("place") <= F.col("k")) & ~F.col("is_seed"))
+        .select("taste", rank.alias("rank"), "track_id", _score())
     )
+    return look_up(keyed, ranked, "taste")
 
 
 def content_candidates(requests: DataFrame, model: ContentModel, key: str = "request_id") -> DataFrame:
     """For (key, n, seeds) rows, the 3n + seeds tracks nearest to the taste vector, less the seeds."""
-    return _rank_without_seeds(model.index.search(_taste_queries(requests, model, key)), requests, key).drop("n")
+    return _candidates(requests, model, None).select(key, "rank", "track_id", "score")
 
 
 def content_candidates_nearby(requests: DataFrame, model: ContentModel, key: str = "request_id") -> DataFrame:
     """Up to 3n tracks per request, from the part of the catalogue around its taste vector."""
-    index = cell_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=MAX_CANDIDATES + MAX_SEEDS)
-    ranked = _rank_without_seeds(index.search_nearby(_taste_queries(requests, model, key)), requests, key)
-    return ranked.where(F.col("rank") <= CANDIDATES_PER_RESULT * F.col("n")).drop("n")
+    ranked = _candidates(requests, model, NEARBY_REGIONS).where(F.col("rank") <= CANDIDATES_PER_RESULT * F.col("n"))
+    return ranked.select(key, "rank", "track_id", "score")
 
 
 def similar_tracks(model: ContentModel, count: int = 10, exact: bool = True) -> DataFrame:
     """Every track's `count` most similar other tracks."""
     k = count + 1
     queries = model.vectors.select(F.col("track_id").alias("source_id"), "vector", F.lit(k).alias("k"))
-    if exact:
-        matches = build_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=k).search(queries)
-    else:
-        matches = cell_index(model.vectors, model.scaling.tracks, WIDTH, largest_k=k).search_nearby(queries, cells=5)
+    matches = model.index.search(queries, max_regions=None if exact else NEARBY_REGIONS)
     others = matches.where(F.col("source_id") != F.col("track_id"))
     return top_per_group(others, ["source_id"], by_score("similarity"), count).select(
         F.col("source_id").alias("track_id"), "rank", F.col("track_id").alias("similar_track_id"), _score()
@@ -97,9 +102,10 @@ def similar_tracks(model: ContentModel, count: int = 10, exact: bool = True) ->
 def cold_start_links(model: ContentModel, plays: DataFrame) -> DataFrame:
     """For each track without plays, the played track that sounds most like it and that track's audience."""
     audiences = plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("audience"))
-    warm, warm_count = materialize_counted(model.vectors.join(audiences, "track_id"))
+    warm = materialize(model.vectors.join(audiences, "track_id"))
     cold = model.vectors.join(warm, "track_id", "left_anti").withColumnRenamed("track_id", "cold_id")
-    matches = build_index(warm, warm_count, WIDTH, largest_k=1).search(cold.withColumn("k", F.lit(1)))
+    index = TrackIndex.build(warm, new_folder(plays.sparkSession, "index"), Scorer(WIDTH), largest_k=1)
+    matches = index.search(cold.withColumn("k", F.lit(1)))
     nearest = keep_first(matches, ["cold_id"], by_score("similarity")).join(warm.drop("vector"), "track_id")
     return cold.join(nearest, "cold_id", "left").select(
         F.col("cold_id").alias("track_id"), F.col("track_id").alias("nearest_track_id"), _score(), "audience"

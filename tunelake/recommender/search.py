@@ -1,41 +1,45 @@
-"""Finding the best-matching tracks for many query vectors at once.
+"""Finding the best-matching tracks for many query vectors at once, in an index of two levels.
 
-A query frame has a `vector`, a count `k` and any columns that identify it. A search returns those
-columns without the vector, plus `track_id` and `similarity`. The rows are unranked and may be more
-than `k` per query; an exact search always includes the best `k`, ties going to the smaller id.
+Tracks are banded by length and clustered by direction into regions, whose centres Spark fits on all rows. Each
+region is stored in blocks of bounded size, and each block in small cells. Only the figures of the regions are ever
+held in one place; there are about sqrt(tracks) / 8 of them, which is 8 MB for a hundred billion tracks.
+
+A query frame has a `vector`, a count `k` and columns that identify it. A search returns those columns without the
+vector, plus `track_id` and `similarity`. The rows are unranked and may be more than `k` per query; an exact search
+always includes the best `k`, ties going to the smaller id.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunelake.functions.scalars import sum_of, total
+from tunelake.functions.vectors import length, vector_sum
+from tunelake.operators.joins import look_up
 from tunelake.operators.ranking import top_per_group
-from tunelake.recommender.blocks import (
-    SAMPLE_PER_CELL,
-    ClusteredBlock,
-    Scorer,
-    fit_centres,
-    kth_best_scores,
-    nearest_centres,
-    row_slices,
-    score_ceilings,
-    true_columns,
-)
-from tunelake.session import materialize, small_frame
-
-# Catalogues of up to this many tracks, about 40 MB of vectors and ids, are sent to every executor.
-BROADCAST_SETTING = "spark.tunelake.search.broadcastTracks"
-BROADCAST_TRACKS = 200_000
-MAX_CELLS = 8192
+from tunelake.recommender.blocks import CELL_COLUMNS, Block, cut_into_cells
+from tunelake.recommender.geometry import Clusters, Scorer, row_slices, to_matrix, to_vectors, true_columns, unit_rows
+from tunelake.session import materialize, materialize_counted, materialize_measured, release, small_frame
+from tunelake.sources.folders import read_document, write_document
+
+log = logging.getLogger(__name__)
+
 # Tracks, and queries, that meet in one group.
 BLOCK_ROWS = 20_000
+# A region holds about this many times the square root of the number of tracks.
+REGION_SCALE = 8
+CENTRE_UPDATES = 2
+
+_CELLS = f"region int, part int, {CELL_COLUMNS}"
+_MATCH = "track_id string, similarity double"
 
 
 def _extended(queries: DataFrame, added: str, *dropped: str) -> StructType:
@@ -43,26 +47,10 @@ def _extended(queries: DataFrame, added: str, *dropped: str) -> StructType:
     return StructType(kept + StructType.fromDDL(added).fields).toNullable()
 
 
-def _match_schema(queries: DataFrame) -> StructType:
-    return _extended(queries, "track_id string, similarity double", "vector", "floor")
-
-
 def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _one_of(count: str, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.col(count)).cast("int")
-
-
-def _cell_centres(tracks: DataFrame, count: int, scorer: Scorer) -> np.ndarray:
-    """Centres fitted to a sample of bounded size. They affect the speed of an exact search, not its result."""
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
-    size = cells * SAMPLE_PER_CELL
-    sample = tracks.sample(min(1.0, 2 * size / count), seed=0).orderBy(F.xxhash64("track_id")).limit(size).toArrow()
-    return fit_centres(scorer.points(sample), cells) if len(sample) else np.zeros((1, scorer.width))
-
-
 def _without_surplus_copies(tracks: DataFrame, largest_k: int | None) -> DataFrame:
     if largest_k is None:
         return tracks
@@ -71,177 +59,170 @@ def _without_surplus_copies(tracks: DataFrame, largest_k: int | None) -> DataFra
     return top_per_group(hashed, ["hash", "vector"], ["track_id"], largest_k).select(*tracks.columns)
 
 
-class EmptyIndex:
-    """Nothing to find."""
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        nothing = {"track_id": F.lit(None).cast("string"), "similarity": F.lit(None).cast("double")}
-        return queries.limit(0).drop("vector").withColumns(nothing)
-
-    def search_nearby(self, queries: DataFrame, **_effort: int) -> DataFrame:
-        return self.search(queries)
-
-
-class BroadcastIndex:
-    """A catalogue of checked, small size that every task scores its own queries against."""
-
-    def __init__(self, tracks: DataFrame, scorer: Scorer):
-        # Unlike a broadcast's own pickling, cloudpickle sends the block's class along with it.
-        block = cloudpickle.dumps(ClusteredBlock(tracks.toArrow(), scorer))
-        self._shipped = tracks.sparkSession.sparkContext.broadcast(block)
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        shipped = self._shipped
-
-        def score(batches):
-            block = cloudpickle.loads(shipped.value)
-            for batch in batches:
-                for rows in row_slices(len(batch), len(block.centres)):
-                    yield block.search(batch[rows])
-
-        # Scoring costs far more than the queries' bytes suggest, so they are spread over all cores.
-        identity = [name for name in queries.columns if name != "vector"]
-        spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, *identity)
-        return spread.mapInArrow(score, _match_schema(queries))
-
-
-class CellIndex:
-    """A catalogue of any size, clustered into cells; a query travels only to the cells that matter.
-
-    Only the centres and a few figures per cell, at most MAX_CELLS of them, are held in one place.
-    """
-
-    def __init__(self, tracks: DataFrame, count: int, scorer: Scorer, largest_k: int | None, block_rows: int):
-        centres = _cell_centres(tracks, count, scorer)
-        schema = _extended(tracks, "cell int, offset double, length double")
-        names = schema.names
-
-        def assign(batches):
-            for batch in batches:
-                points = scorer.points(batch)
-                cell = nearest_centres(points, centres)
-                offset, length = np.linalg.norm(points - centres[cell], axis=1), np.linalg.norm(points, axis=1)
-                yield pa.record_batch([*batch.columns, cell, offset, length], names=names)
-
-        self._scorer, self._centres, self._block_rows = scorer, centres, block_rows
-        self._tracks = materialize(_without_surplus_copies(tracks, largest_k).mapInArrow(assign, schema))
-        self._sizes, self._radii, self._lengths = np.zeros((3, len(centres)))
-        figures = self._tracks.groupBy("cell").agg(F.count("*"), F.max("offset"), F.max("length"))
-        for cell, size, radius, length in figures.collect():
-            self._sizes[cell], self._radii[cell], self._lengths[cell] = size, radius, length
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        """Exact search.
-
-        One promising block gives each query a score that its k-th match must reach. The query then
-        visits just the cells that could hold such a score.
+def _length_bands(tracks: DataFrame, width: int, region_rows: float) -> tuple[Column, list[int]]:
+    """Each track's band and the bands' sizes. Band 0 is the longest tracks; each next one at least doubles the count."""
+    step = F.floor(4 * F.log2(F.greatest(length("vector", width), F.lit(1e-300))))
+    sizes, edges = [0], []
+    for value, count in sorted(tracks.groupBy(step).count().collect(), reverse=True):
+        if sizes[-1] >= max(region_rows / 2, sum(sizes[:-1])):
+            sizes.append(0)
+            edges.append(value)
+        sizes[-1] += count
+    return sum_of((step <= edge).cast("int") for edge in edges), sizes
+
+
+def _measure_regions(tracks: DataFrame, regions: Clusters, scorer: Scorer) -> tuple[Clusters, np.ndarray]:
+    """One pass over all tracks: the figures of the regions around these centres, and each one's summed directions."""
+
+    def measure(batches):
+        for batch in batches:
+            points = scorer.points(batch)
+            region = regions.nearest(points, np.asarray(batch["band"]))
+            own, used = regions.holding(points, region), np.unique(region)
+            sums = np.zeros_like(regions.centre)
+            np.add.at(sums, region, unit_rows(points))
+            figures = {name: getattr(own, name)[used] for name in ("size", "radius", "shortest", "longest")}
+            yield pa.record_batch({"region": used, "directions": to_vectors(sums[used])} | figures)
+
+    schema = "region int, directions array<double>, size bigint, radius double, shortest double, longest double"
+    figures = F.sum("size"), F.max("radius"), F.min("shortest"), F.max("longest"), vector_sum("directions", scorer.width)
+    merged = tracks.mapInArrow(measure, schema).groupBy("region").agg(*figures).toArrow()
+    columns, sums, used = np.zeros((4, len(regions.centre))), np.zeros_like(regions.centre), merged["region"].to_numpy()
+    columns[:, used], sums[used] = merged.columns[1:5], to_matrix(merged.columns[5], scorer.width)
+    return Clusters(regions.centre, regions.band, *columns), sums
+
+
+def _fit_regions(tracks: DataFrame, per_band: list[int], scorer: Scorer) -> Clusters:
+    """Lloyd's algorithm on the directions of all tracks, within each band, from one seed track per region."""
+    slot = F.pmod(F.xxhash64("track_id"), F.lit(per_band)[F.col("band")]).alias("slot")
+    seeds = tracks.groupBy("band", slot).agg(F.min_by("vector", "track_id").alias("vector")).toArrow()
+    seeds = seeds.sort_by([("band", "ascending"), ("slot", "ascending")])
+    regions, sums = _measure_regions(tracks, Clusters(unit_rows(scorer.points(seeds)), seeds["band"].to_numpy()), scorer)
+    for _ in range(CENTRE_UPDATES):
+        used = regions.size > 0
+        regions, sums = _measure_regions(tracks, Clusters(sums[used] / regions.size[used, None], regions.band[used]), scorer)
+    return regions
+
+
+@dataclass(frozen=True)
+class TrackIndex:
+    """A stored table of cells, and the figures of the regions that they belong to."""
+
+    cells: DataFrame
+    regions: Clusters
+    scorer: Scorer
+    block_rows: int
+
+    @classmethod
+    def build(
+        cls, tracks: DataFrame, path: str, scorer: Scorer, largest_k: int | None = None, block_rows: int = BLOCK_ROWS
+    ) -> TrackIndex:
+        """Index (track_id, vector) rows in a new folder.
+
+        Among tracks with one and the same vector only the first `largest_k` ids can ever be matches, so
+        the others are left out, and a huge group of copies costs no more than a small one.
         """
-        scorer, centres, sizes, radii, lengths = self._scorer, self._centres, self._sizes, self._radii, self._lengths
-        columns = queries.columns
-
-        def most_promising(batch):
-            promise = scorer.promise(scorer.points(batch), centres)
-            large_enough = sizes >= np.minimum(np.asarray(batch["k"]), sizes.max())[:, None]
-            return np.arange(len(centres)) == np.where(large_enough, promise, -np.inf).argmax(axis=1)[:, None]
-
-        def add_floor(block, tracks):
-            floors = kth_best_scores(scorer.points(block), np.asarray(block["k"]), scorer.points(tracks))
-            return block.select(columns).append_column("floor", pa.array(floors))
-
-        def could_reach_floor(batch):
-            ceilings = score_ceilings(scorer.points(batch), centres, radii, lengths)
-            return (sizes > 0) & (ceilings >= np.asarray(batch["floor"])[:, None])
-
-        probed = self._meet(queries, most_promising, whole_cells=False)
-        return self._score(probed.applyInArrow(add_floor, _extended(queries, "floor double")), could_reach_floor)
-
-    def search_nearby(self, queries: DataFrame, cells: int = 10, tracks_per_match: int = 8) -> DataFrame:
-        """Approximate search in each query's nearest cells.
-
-        A query visits at least `cells` of them, and enough to hold `tracks_per_match` times k tracks.
+        stored, count = materialize_counted(_without_surplus_copies(tracks.select("track_id", "vector"), largest_k))
+        region_rows = REGION_SCALE * math.sqrt(count + 1)
+        band, sizes = (F.lit(0), [count]) if scorer.cosine else _length_bands(stored, scorer.width, region_rows)
+        banded = stored.withColumns({"band": band, "part": F.abs(F.hash("track_id") % (1 << 30))})
+        regions = _fit_regions(banded, [1 + int(size / region_rows) for size in sizes], scorer)
+        parts = np.ceil(regions.size / block_rows).astype(np.int32)
+
+        def place(batches):
+            for batch in batches:
+                region = regions.nearest(scorer.points(batch), np.asarray(batch["band"]))
+                block = {"region": region, "part": np.asarray(batch["part"]) % parts[region]}
+                yield pa.record_batch(block | {name: batch[name] for name in ("track_id", "vector")})
+
+        def cluster(block):
+            cells = cut_into_cells(block, scorer)
+            return pa.table({name: block[name][: len(cells["centre"])] for name in ("region", "part")} | cells)
+
+        placed = banded.mapInArrow(place, "region int, part int, track_id string, vector array<double>")
+        placed.groupBy("region", "part").applyInArrow(cluster, _CELLS).write.parquet(f"{path}/cells")
+        release(stored)
+        shape = {"scorer": scorer._asdict(), "block_rows": block_rows, "regions": [part.tolist() for part in regions]}
+        write_document(tracks.sparkSession, f"{path}/index.json", shape)
+        return cls.load(tracks.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TrackIndex:
+        if (shape := read_document(spark, f"{path}/index.json")) is None:
+            raise FileNotFoundError(f"No complete track index at {path}")
+        regions, scorer = Clusters(*map(np.array, shape["regions"])), Scorer(**shape["scorer"])
+        return cls(spark.read.schema(_CELLS).parquet(f"{path}/cells"), regions, scorer, shape["block_rows"])
+
+    def search(self, queries: DataFrame, excluded: DataFrame | None = None, max_regions: int | None = None) -> DataFrame:
+        """Search exactly or, with `max_regions`, only in that many of each query's most promising regions.
+
+        A query first searches one block of its most promising region, which gives a score that its k-th match
+        must reach. It then visits just the blocks whose region could hold such a score. `excluded` pairs a
+        query's identifying columns with a `track_id` to pass over; each pair travels only to that track's block.
         """
-        scorer, centres, sizes = self._scorer, self._centres, self._sizes
+        scorer, regions, columns = self.scorer, self.regions, queries.columns
+        carried, match_schema = [name for name in columns if name != "vector"], _extended(queries, _MATCH, "vector")
+        if not regions.size.any():
+            return small_frame(queries.sparkSession, [], match_schema.toDDL())
 
-        def nearest(batch):
-            order = np.argsort(-scorer.promise(scorer.points(batch), centres), axis=1)
-            tracks_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            needed = tracks_before < tracks_per_match * np.asarray(batch["k"])[:, None]
-            visited = np.zeros(order.shape, dtype=bool)
-            np.put_along_axis(visited, order, needed | (np.arange(len(centres)) < cells), axis=1)
-            return visited & (sizes > 0)
-
-        return self._score(queries, nearest)
-
-    def _score(self, queries: DataFrame, choose_cells) -> DataFrame:
-        scorer, columns = self._scorer, queries.columns
+        def go_home(batches):
+            for batch in batches:
+                for rows in row_slices(len(batch), len(regions.size)):
+                    home = regions.most_promising(scorer.points(batch[rows]), np.asarray(batch["k"][rows]))
+                    yield batch[rows].append_column("region", pa.array(home, pa.int32()))
 
-        def score(block, tracks):
-            if not len(block) or not len(tracks):
+        def probe(asking, cells):
+            if not len(asking):
                 return pa.table({})
-            (batch,) = block.select(columns).combine_chunks().to_batches()
-            return pa.Table.from_batches([ClusteredBlock(tracks, scorer).search(batch)])
-
-        return self._meet(queries, choose_cells, whole_cells=True).applyInArrow(score, _match_schema(queries))
-
-    def _meet(self, queries: DataFrame, choose_cells, whole_cells: bool):
-        """Group queries with the tracks of their chosen cells, about one block of each at most.
-
-        A crowded cell is cut into parts, and a popular cell's queries into lanes.
-        """
-        cell_count = len(self._centres)
-
-        def route(batches):
-            for batch in batches:
-                for rows in row_slices(len(batch), cell_count):
-                    yield batch[rows].append_column("cells", true_columns(choose_cells(batch[rows])))
-
-        routed = materialize(queries.mapInArrow(route, _extended(queries, "cells array<int>")))
-        visits = routed.withColumn("cell", F.explode("cells"))
-        per_cell = [
-            (cell, math.ceil(self._sizes[cell] / self._block_rows), math.ceil(visitors / self._block_rows))
-            for cell, visitors in visits.groupBy("cell").count().collect()
+            matches, floors = Block(cells, scorer).search(asking)
+            points = scorer.points(asking)
+            onward = [
+                true_columns(regions.worth_visiting(points[rows], floors[rows], max_regions))
+                for rows in row_slices(len(asking), len(regions.size))
+            ]
+            found = {"home": asking["region"], "floor": floors, "onward": pa.concat_arrays(onward), "matches": matches}
+            return pa.table({name: asking[name] for name in columns} | found)
+
+        def visit(asking, cells):
+            if not len(asking):
+                return pa.table({})
+            return asking.select(carried).append_column("matches", Block(cells, scorer).search(asking)[0])
+
+        skipped = None if excluded is None else self._by_block(excluded)
+        homed, matches = materialize(queries.mapInArrow(go_home, _extended(queries, "region int"))), f"matches array<struct<{_MATCH}>>"
+        first = self._meet(homed, F.col("part") == 0, skipped)
+        probed, measured = materialize_measured(
+            first.applyInArrow(probe, _extended(queries, f"home int, floor double, onward array<int>, {matches}")),
+            queries=F.count("*"),
+            visits=total(F.size("onward")),
+        )
+        release(homed)
+        log.info("%d queries made %d visits to %d regions", measured["queries"], measured["visits"], len(regions.size))
+        onward = probed.select(*columns, "home", "floor", F.explode("onward").alias("region"))
+        further = self._meet(onward, (F.col("region") != F.col("home")) | (F.col("part") > 0), skipped)
+        found = further.applyInArrow(visit, _extended(queries, matches, "vector"))
+        return found.unionByName(probed.select(*found.columns)).select(*carried, F.inline("matches"))
+
+    def _by_block(self, excluded: DataFrame) -> DataFrame:
+        """Each query's excluded tracks as one list per block, so no list is longer than a block."""
+        places = self.cells.select("region", "part", F.explode("track_ids").alias("track_id"))
+        keys = [name for name in excluded.columns if name != "track_id"]
+        by_block = look_up(excluded, places, "track_id").groupBy(*keys, "region", "part")
+        return materialize(by_block.agg(F.collect_set("track_id").alias("skipped")))
+
+    def _meet(self, visits: DataFrame, is_visited: Column, skipped: DataFrame | None):
+        """Group queries with the cells of the blocks that they visit. A popular region's queries are cut into lanes."""
+        splits = [
+            (region, math.ceil(self.regions.size[region] / self.block_rows), math.ceil(visitors / self.block_rows))
+            for region, visitors in visits.groupBy("region").count().collect()
         ]
 
         def with_splits(frame: DataFrame) -> DataFrame:
-            splits = small_frame(frame.sparkSession, per_cell, "cell int, parts int, lanes int")
-            return frame.join(F.broadcast(splits), "cell")
-
-        part = _each_of("parts") if whole_cells else F.lit(0)
-        asking = with_splits(visits).select(
-            *queries.columns, "cell", part.alias("part"), _one_of("lanes", *queries.columns).alias("lane")
-        )
-        offered = with_splits(self._tracks).select(
-            "track_id", "vector", "cell", _one_of("parts", "track_id").alias("part"), _each_of("lanes").alias("lane")
-        )
-        offered = offered if whole_cells else offered.where(F.col("part") == 0)
-        return asking.groupBy("cell", "part", "lane").cogroup(offered.groupBy("cell", "part", "lane"))
-
-
-TrackIndex = EmptyIndex | BroadcastIndex | CellIndex
-
-
-def cell_index(
-    tracks: DataFrame,
-    count: int,
-    width: int,
-    cosine: bool = True,
-    largest_k: int | None = None,
-    block_rows: int = BLOCK_ROWS,
-) -> CellIndex | EmptyIndex:
-    """Cluster (track_id, vector) rows, of which there are at most `count`.
-
-    Among tracks with one and the same vector only the first `largest_k` ids can ever be matches, so
-    the others are left out, and a huge group of copies costs no more than a small one.
-    """
-    if count == 0:
-        return EmptyIndex()
-    return CellIndex(tracks.select("track_id", "vector"), count, Scorer(width, cosine), largest_k, block_rows)
-
-
-def build_index(
-    tracks: DataFrame, count: int, width: int, cosine: bool = True, largest_k: int | None = None
-) -> TrackIndex:
-    """An exact index over `count` (track_id, vector) rows, by cosine or else by dot product."""
-    if 0 < count <= int(tracks.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_TRACKS))):
-        return BroadcastIndex(tracks.select("track_id", "vector"), Scorer(width, cosine))
-    return cell_index(tracks, count, width, cosine, largest_k)
+            return frame.join(F.broadcast(small_frame(frame.sparkSession, splits, "region int, parts int, lanes int")), "region")
+
+        lane = F.pmod(F.xxhash64(*visits.columns), F.col("lanes")).cast("int")
+        asking = with_splits(visits).select(*visits.columns, lane.alias("lane"), _each_of("parts").alias("part")).where(is_visited)
+        if skipped is not None:
+            asking = asking.join(skipped, skipped.columns[:-1], "left")
+        offered = with_splits(self.cells).select(*self.cells.columns, _each_of("lanes").alias("lane"))
+        return asking.groupBy("region", "part", "lane").cogroup(offered.groupBy("region", "part", "lane"))

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -37,6 +38,7 @@ SESSION_SETTINGS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 _STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_JOB_STAGES: ContextVar[list[DataFrame]] = ContextVar("job_stages")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -81,12 +83,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into the shared folder, where it outlives any executor. Another session may read it."""
     path = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
-    stage = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stage = (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
     _STAGE_FOLDERS[stage] = path
+    _JOB_STAGES.get([]).append(stage)
     return stage
 
 
@@ -111,6 +114,18 @@ def release(*stages: DataFrame) -> None:
             files.delete(location, True)
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Release every stage made inside a block or decorated job when it ends. Its result must not read them."""
+    stages: list[DataFrame] = []
+    outer = _JOB_STAGES.set(stages)
+    try:
+        yield
+    finally:
+        _JOB_STAGES.reset(outer)
+        release(*stages)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a job's report, as a frame that needs no Python workers."""
     struct = StructType.fromDDL(schema)
@@ -121,5 +136,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def in_parallel(spark: SparkSession, action: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
     """Run a few independent Spark actions side by side, and return their results by name."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        inheriting = inheritable_thread_target(spark)
+        running = {name: pool.submit(copy_context().run, inheriting(action), name) for name in names}
     return {name: future.result() for name, future in running.items()}
+
+
+def materialize_all(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """`materialize` several frames side by side."""
+    return in_parallel(spark, lambda name: materialize(frames[name]), frames)
