@@ -60,12 +60,12 @@ def result(start_query):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def head_start(request, start_query):
+def head_start(request):
     """Start the queries that the selected tests are parametrised with, or that their modules list."""
     for item in request.session.items:
         own = getattr(item, "callspec", None) and item.callspec.params.get("query")
         for name in [own] if own else getattr(item.module, "QUERIES_USED", ()):
-            start_query(name)
+            request.getfixturevalue("start_query")(name)
 
 
 @pytest.fixture(scope="session")

@@ -49,6 +49,11 @@ def measures(track_id: str | None, **fields) -> dict:
     return {"id": track_id, "danceability": 0.5, "energy": 0.5, "tempo": 100.0} | fields
 
 
+def failing_in_a_task(frame: DataFrame) -> DataFrame:
+    """The same rows, but whichever task comes to write them fails."""
+    return frame.repartition(2).where("assert_true(spark_partition_id() < 0, 'disk full') IS NULL")
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=repr)

@@ -23,6 +23,9 @@ BODIES = {
     "[]]": ("malformed", None, None),
     '[{"id": "a"},]': ("malformed", None, None),
     "[{'id': 'a'}]": ("malformed", None, None),
+    '[{"tempo": NaN}]': ("malformed", None, None),
+    '[{"tempo": +INF}]': ("malformed", None, None),
+    "Infinity": ("malformed", None, None),
     "{} {}": ("malformed", None, None),
     "<html>": ("malformed", None, None),
     "  ": ("malformed", None, None),

@@ -5,12 +5,13 @@ import json
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import artist, bronze_rows, input_rows, measures, track
+from tests.support import NOON, artist, bronze_rows, failing_in_a_task, input_rows, measures, track, tuples
 from tunelake.operators.gold import gold_models
 from tunelake.operators.silver import CLEANERS
 from tunelake.plans import gold
 from tunelake.plans.serving import serve_track_details
 from tunelake.registry import CONTRACTS
+from tunelake.sources.tables import read_table, write_table
 
 
 @pytest.fixture(scope="module")
@@ -48,16 +49,47 @@ def test_the_gated_build_skips_what_is_absent_and_stops_at_a_failure(spark, silv
         ("dim_tracks", 4, 0, 0, True),
         ("fact_audio_features", 4, 0, 2, False),
     ]
-    assert [table.name for table in target.iterdir()] == ["dim_tracks"]
+    assert [version.parent.name for version in target.glob("*/*")] == ["dim_tracks"]
 
 
 def test_publishing_again_replaces_named_tables(spark, silver, tmp_path):
     with pytest.raises(ValueError, match="Unknown target"):
         gold.publish(spark, gold_models(silver), str(tmp_path), "elsewhere")
     assert not list(tmp_path.iterdir())
-    for _ in range(2):
-        gold.publish(spark, gold_models(silver), str(tmp_path), "tables", "shop")
-    assert spark.sql("SELECT * FROM shop.dim_artists").count() == 3
+    for count in (3, 2):
+        models = gold_models(silver | {"artists": silver["artists"].limit(count)})
+        gold.publish(spark, models, str(tmp_path / "a folder's name"), "tables", "shop")
+        assert spark.sql("SELECT * FROM shop.dim_artists").count() == count
+
+
+def test_a_task_that_fails_inside_a_write_leaves_every_earlier_table_whole(spark, silver, tmp_path):
+    models = gold_models(silver)
+    gold.write_tables(spark, models, str(tmp_path))
+    replacements = {"dim_tracks": models["dim_tracks"].limit(1), "dim_artists": failing_in_a_task(models["dim_artists"])}
+    with pytest.raises(Exception, match="disk full"):
+        gold.write_tables(spark, replacements, str(tmp_path))
+    assert [gold.read_stored(spark, str(tmp_path), name).count() for name in models] == [4, 3, 1]
+
+
+def test_a_table_that_was_never_committed_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="disk full"):
+        write_table(failing_in_a_task(spark.range(3)), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path), "id long")
+
+
+def test_a_track_row_stored_twice_multiplies_no_fact(silver):
+    doubled = silver | {"tracks": silver["tracks"].union(silver["tracks"])}
+    assert tuples(gold_models(doubled)["fact_audio_features"], "track_id") == [("t1",)]
+
+
+def test_the_play_fact_reports_what_it_left_out(spark, silver, tmp_path, caplog):
+    play = {"user_id": "u", "track_id": "t1", "played_at": NOON, "ms_played": 5}
+    history = input_rows(spark, "listening_history", [play] * 4 + [play | {"track_id": "?"}] * 2 + [play | {"ms_played": -1}])
+    with caplog.at_level("INFO", "tunelake"):
+        assert gold.build_listening_fact(history, silver["tracks"], str(tmp_path)).count() == 1
+    assert "1 invalid, 2 unmatched, 3 duplicates" in caplog.text
+    assert gold.build_listening_fact(history.limit(0), silver["tracks"], str(tmp_path)).count() == 0
 
 
 def test_a_database_export_replaces_each_gold_table(spark, silver, tmp_path, monkeypatch):

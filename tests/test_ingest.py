@@ -9,6 +9,7 @@ from tests.support import NOON, artist, input_rows, measures, track, tuples
 from tunelake.cli import main
 from tunelake.operators.ingestion import search_genres
 from tunelake.plans import ingest
+from tunelake.plans.gold import read_stored
 from tunelake.plans.refresh import Lake, refresh_catalog
 from tunelake.sources.bronze import batch_records, read_batches
 from tunelake.sources.manifest import Manifest
@@ -72,6 +73,27 @@ def test_an_unreadable_or_uncommitted_manifest_is_empty(spark, tmp_path):
     assert Manifest(spark, str(tmp_path)).ids().collect() == []
 
 
+@pytest.mark.parametrize("damage", [lambda file: file.write_text("made up for the test"), Path.unlink])
+def test_a_partly_damaged_manifest_is_empty_until_it_starts_afresh(spark, tmp_path, caplog, damage):
+    def add(name):
+        Manifest(spark, str(tmp_path)).add(input_rows(spark, "manifest_ids", [{"dataset": "tracks", "id": name}]))
+
+    add("first")
+    add("second")
+    for file in tmp_path.glob("v00000001/*.parquet"):
+        damage(file)
+    assert Manifest(spark, str(tmp_path)).ids().collect() == [] and "damaged" in caplog.text
+    add("third")
+    add("fourth")
+    assert tuples(Manifest(spark, str(tmp_path)).ids(), "id") == [("fourth",), ("third",)]
+
+
+def test_any_other_failure_to_read_the_manifest_is_an_error(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/v00000001")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Manifest(spark, str(tmp_path)).ids()
+
+
 def test_a_second_backfill_writes_nothing(spark, responses, tmp_path):
     known = input_rows(spark, "manifest_ids", [{"dataset": "tracks", "id": name} for name in ("t1", "unresolved")])
     written = []
@@ -110,4 +132,14 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, pages, responses, tmp
     resumed = refresh_catalog(pages, responses, lake, "run")
     assert [row.status for row in resumed] == ["written"] * 9 + ["passed"]
     assert [row.row_count for row in resumed] == [2, 1, 2, 2, 1, 2, 2, 2, 1, 0]
-    assert tuples(spark.read.parquet(f"{lake.gold}/dim_tracks"), "name") == [("Song",), ("already there",)]
+    assert tuples(read_stored(spark, lake.gold, "dim_tracks"), "name") == [("Song",), ("already there",)]
+    assert [record["id"] for record in landed(lake.bronze, "user_top_tracks")] == ["t1", "t2"]
+
+
+def test_a_refresh_retries_silver_once_a_missing_dataset_has_landed(spark, pages, responses, tmp_path):
+    lake = Lake.under(str(tmp_path))
+    stopped = refresh_catalog(pages, responses.limit(0), lake, "run")
+    assert [row.status for row in stopped[3:7]] == ["written", "skipped", "written", "not_run"]
+    Path(lake.bronze, "audio_features").mkdir()
+    Path(lake.bronze, "audio_features/late.json").write_text(json.dumps([measures("t1")]))
+    assert [row.status for row in refresh_catalog(pages, responses, lake, "run")[3:]] == ["written"] * 6 + ["passed"]

@@ -2,12 +2,10 @@
 
 from datetime import timedelta
 
-import pytest
-
 from tests.support import NOON, input_rows, measures, track, tuples
 from tunelake.queries.models import train_and_save
 from tunelake.session import small_frame
-from tunelake.sources import tables
+from tunelake.sources.change_log import ChangeLog
 from tunelake.streaming import jobs
 from tunelake.streaming.feeds import watch_folder
 
@@ -63,7 +61,7 @@ def test_an_id_is_announced_once(spark, tmp_path):
     def job(stream, folder):
         return jobs.new_ids(stream, known, folder)
 
-    deliveries = [{"tracks": [track("old"), None, track("t", artists=None)]}], [{"tracks": [track("t", "old")]}]
+    deliveries = [{"tracks": [track("old"), None, track("t", artists=None)]}], [{"tracks": [track("t", "old"), track("old")]}]
     stored = run_with_crashes(spark, tmp_path, "source_pages", job, *deliveries)
     assert tuples(stored) == [("artists", "a1"), ("artists", "old"), ("tracks", "t")]
 
@@ -83,7 +81,7 @@ def test_no_feature_record_is_counted_twice(spark, tmp_path):
 
 def test_a_request_is_answered_once(spark, data_root, tmp_path):
     model, _, _ = train_and_save(spark, f"{data_root}/sf0.001")
-    asked = {"endpoint": "recommendations", "target_id": min(model.user_factors), "n": 2}
+    asked = {"endpoint": "recommendations", "target_id": model.users.first().user_id, "n": 2}
 
     def job(stream, folder):
         return jobs.recommendations(stream, model, folder)
@@ -93,16 +91,34 @@ def test_a_request_is_answered_once(spark, data_root, tmp_path):
     assert tuples(stored, "request_id", "rank") == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
-def test_an_interrupted_swap_is_finished_from_its_staged_rows(spark, tmp_path, monkeypatch):
-    def stop(*_, **__):
-        raise OSError("stopped")
+def test_a_one_row_batch_neither_reads_nor_rewrites_what_is_stored(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), tmp_path / "job"
 
-    rows = small_frame(spark, [("a", 1), ("b", 2)], "name string, part int")
-    target = str(tmp_path / "table"), "part", str(tmp_path / "staging")
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(tables, "write_partitioned", stop)
-        tables.replace_partitions(spark, lambda: rows, *target, step=1)
-    tables.replace_partitions(spark, stop, *target, step=1)
-    tables.replace_partitions(spark, lambda: rows.where("part = 2").replace("b", "c"), *target, step=2)
-    assert tuples(spark.read.parquet(target[0])) == [("a", 1), ("c", 2)]
-    assert not list(tmp_path.glob("staging/2-*"))
+    def deliver(*ids):
+        rows = [track(name, file_path="a", pos=0, landed_at=NOON) for name in ids]
+        input_rows(spark, "bronze_tracks", rows).coalesce(1).write.parquet(inbox, mode="append")
+        jobs.silver_tracks(watch_folder(spark, inbox, "bronze_tracks"), str(folder)).start(availableNow=True).awaitTermination()
+        return set(folder.rglob("*.parquet"))
+
+    earlier = deliver(*map(str, range(100)))
+    # Damage that is made up for the test: a batch that read these files would fail.
+    for file in earlier:
+        file.write_text("unreadable")
+    added = deliver("7") - earlier
+    assert spark.read.parquet(*map(str, added)).count() == 1
+    assert all(file.read_text() == "unreadable" for file in earlier)
+
+
+def test_compaction_and_an_unfinished_batch_change_no_row(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "key string, value int", ["key"], ["value"])
+    log.compact()
+    assert tuples(log.read()) == []
+    for batch, rows in enumerate([[("a", 5), ("b", 5)], [("a", 3), ("a", 4)], [("a", 9), ("b", 1), ("c", 1)], [("a", 0)]]):
+        log.append(small_frame(spark, rows, log.schema), batch)
+        if batch == 1:
+            log.compact()
+    (tmp_path / "changes/3/_SUCCESS").unlink()
+    for _ in range(2):
+        assert tuples(log.read()) == [("a", 3), ("b", 1), ("c", 1)]
+        log.compact()
+    assert all("/base/" in file for file in log.read().inputFiles())

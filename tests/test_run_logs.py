@@ -94,3 +94,13 @@ def test_registry_drift_of_the_run_log(result, duck):
             change = "added" if name not in old else "removed" if name not in new else "retyped"
             expected.add((workspace, task, name, change, old.get(name), new.get(name)))
     assert {tuple(row.values()) for row in result("registry_schema_drift")} == expected
+
+
+def test_a_missed_deadline_counts_only_what_lies_downstream(spark):
+    def attempt(name, reads, **outcome):
+        on_time = {"logical_date": NOON.date(), "ended_at": datetime(2025, 4, 1, 0, 1)}
+        return on_time | {"task_name": name, "input_datasets": reads, "output_dataset": name} | outcome
+
+    chain = [attempt("a", ["source"]), attempt("b", ["a"], ended_at=NOON), attempt("c", ["b"]), attempt("d", ["c", "a"])]
+    runs = runs_of(spark, *chain, attempt("e", ["b"]), attempt("leaf", ["a"], run_state="failed"))
+    assert tuples(lineage.deadline_impact(runs), "dataset", "downstream_datasets", "depth") == [("b", 3, 2), ("leaf", 0, 0)]

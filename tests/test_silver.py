@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import NOON, artist, bronze_rows, measures, track, tuples
+from tests.support import NOON, artist, bronze_rows, failing_in_a_task, measures, track, tuples
 from tunelake.operators import silver
-from tunelake.plans.silver import bronze_to_silver, load_daily_tracks, report_incomplete_features, upsert_tracks
-from tunelake.sources.tables import read_latest_version
+from tunelake.plans import silver as silver_jobs
+from tunelake.plans.gold import read_stored
+from tunelake.plans.silver import bronze_to_silver, load_daily, report_incomplete_features, upsert_tracks
+from tunelake.sources.tables import read_table
 
 
 def test_the_first_usable_record_wins(spark):
@@ -72,29 +74,50 @@ def test_a_failing_dataset_keeps_its_table_and_ends_the_run(spark, tmp_path):
         ("audio_features", "not_run", None, None, None),
         ("artists", "not_run", None, None, None),
     ]
-    assert tuples(spark.read.parquet(f"{stored}/tracks"), "track_id") == [("t1",)]
+    assert tuples(read_stored(spark, stored, "tracks"), "track_id") == [("t1",)]
+
+
+def fail_writes_below(folder, writer, monkeypatch):
+    """Make a task fail inside the write of any silver table in a folder."""
+    write = getattr(silver_jobs, writer)
+    monkeypatch.setattr(
+        silver_jobs, writer, lambda rows, path: write(failing_in_a_task(rows) if path.startswith(folder) else rows, path)
+    )
 
 
 def test_a_backfill_replaces_only_its_dates(spark, tmp_path):
     def three_days(name):
         return bronze_rows(spark, "tracks", [track("t", name=name, landed_at=NOON + timedelta(i)) for i in range(3)])
 
-    load_daily_tracks(three_days("old"), str(tmp_path), last=date(2025, 4, 2))
+    load_daily(three_days("old"), "tracks", str(tmp_path), last=date(2025, 4, 2))
     for _ in range(2):
-        stored = load_daily_tracks(three_days("new"), str(tmp_path), first=date(2025, 4, 2))
+        stored = load_daily(three_days("new"), "tracks", str(tmp_path), first=date(2025, 4, 2))
     assert [name for _, name in tuples(stored, "logical_date", "name")] == ["old", "new", "new"]
+    emptied = load_daily(three_days(None), "tracks", str(tmp_path), first=date(2025, 4, 2), last=date(2025, 4, 2))
+    assert tuples(emptied, "logical_date", "name") == [(date(2025, 4, 1), "old"), (date(2025, 4, 3), "new")]
+
+
+def test_files_count_by_path_and_a_failed_write_keeps_the_stored_table(spark, tmp_path, monkeypatch):
+    raw, stored = tmp_path / "bronze", str(tmp_path / "silver")
+    land(raw, f"tracks/2025-03-01/cycle_20250301T000000Z_{'0' * 32}.json", [track("t", name="earlier path")])
+    land(raw, "tracks/2025-04-30/x.json", [track("t", name="later path")])
+    bronze_to_silver(spark, str(raw), stored)
+    fail_writes_below(stored, "draft_table", monkeypatch)
+    with pytest.raises(Exception, match="disk full"):
+        bronze_to_silver(spark, str(raw), stored)
+    assert tuples(read_stored(spark, stored, "tracks"), "name") == [("earlier path",)]
 
 
-def test_an_upsert_replaces_whole_rows_and_survives_a_failed_write(spark, tmp_path):
+def test_an_upsert_replaces_whole_rows_and_survives_a_failed_write(spark, tmp_path, monkeypatch):
     def cleaned(*records):
         return silver.clean_tracks(bronze_rows(spark, "tracks", list(records)))
 
     upsert_tracks(cleaned(track("kept"), track("replaced")), str(tmp_path))
     delivery = cleaned(track("replaced", popularity=None), track("inserted"))
-    failing = delivery.selectExpr("* EXCEPT (name)", "string(raise_error(name)) AS name")
-    with pytest.raises(Exception, match="Song"):
-        upsert_tracks(failing, str(tmp_path))
-    assert read_latest_version(spark, str(tmp_path), "track_id string").count() == 2
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        fail_writes_below(str(tmp_path), "write_table", patched)
+        upsert_tracks(delivery, str(tmp_path))
+    assert read_table(spark, str(tmp_path), "track_id string").count() == 2
     assert tuples(upsert_tracks(delivery, str(tmp_path)), "track_id", "change_type", "popularity") == [
         ("inserted", "inserted", 50),
         ("kept", "kept", 50),

@@ -5,7 +5,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, bronze_rows, track, tuples
+from tests.support import NOON, artist, bronze_rows, measures, track, tuples
+from tunelake.cli import main
+from tunelake.operators import validation
 from tunelake.operators.data_tests import run_data_tests
 from tunelake.operators.quality import DataQualityError, assert_quality, quality_report
 from tunelake.operators.silver import clean_tracks
@@ -56,3 +58,21 @@ def test_uniqueness_counts_repeated_values_but_not_nulls(spark):
         ("track_id", "not_null", 2),
         ("track_id", "unique", 1),
     ]
+
+
+def test_violations_are_traced_to_the_files_of_the_kept_records(spark):
+    records = [track("fine"), track("t1", popularity=101), track("t2", popularity=-1), track("t3", popularity=None)]
+    later = [track("fine", popularity=999, file_path="b.json"), track("t4", duration_ms=-1, file_path="b.json")]
+    sources = validation.violation_sources(bronze_rows(spark, "tracks", records + later), TRACKS)
+    assert tuples(sources, "file_path", "column_name", "rule", "records", "first_pos") == [
+        ("a.json", "popularity", "range", 2, 1),
+        ("a.json", "popularity", "required", 1, 3),
+        ("b.json", "duration_ms", "range", 1, 5),
+    ]
+
+
+def test_the_contract_command_fails_once_the_data_is_stale(spark, tmp_path):
+    for dataset, record in {"tracks": track("t"), "audio_features": measures("t"), "artists": artist("a")}.items():
+        bronze_rows(spark, dataset, [record]).write.parquet(f"{tmp_path}/bronze_{dataset}.parquet")
+    command = ["check-contracts", "--data", str(tmp_path), "--as-of"]
+    assert [main([*command, str(NOON + timedelta(hours=hours))]) for hours in (25, 26)] == [0, 1]

@@ -6,25 +6,29 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from tunelake.operators.ingestion import TRACKS_PER_GENRE
-from tunelake.plans import gold, ingest, serving, silver, training
+from tunelake.operators.validation import ContractError, assert_status
+from tunelake.plans import daily, gold, ingest, serving, silver, training
 from tunelake.plans.refresh import Lake, refresh_catalog
 from tunelake.queries.catalog import bronze_tables
 from tunelake.queries.index import QUERIES
+from tunelake.queries.quality import contract_status
 from tunelake.recommender.hybrid import COLLAB_WEIGHT
 from tunelake.recommender.model import COMPONENTS
 from tunelake.recommender.profiles import Noise
-from tunelake.session import build_session
+from tunelake.session import build_session, releasing_stages
 from tunelake.sources.bronze import batch_records, read_batches
 from tunelake.sources.inputs import read_input
 from tunelake.sources.manifest import Manifest
 from tunelake.streaming import jobs
 from tunelake.streaming.feeds import watch_folder
 
+log = logging.getLogger(__name__)
+
 # Each streaming job's input table, its function, and how to load what else it needs from the lake.
 STREAMS = {
     "tracks": ("bronze_tracks", jobs.silver_tracks, None),
@@ -55,6 +59,7 @@ OPTIONS = {
     "--jdbc-url": {"required": True},
     "--first": {"required": True, "type": date.fromisoformat},
     "--last": {"required": True, "type": date.fromisoformat},
+    "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "the UTC moment to judge freshness at"},
     "--components": {"type": int, "default": COMPONENTS},
     "--noise": {"action": "store_const", "const": Noise(), "help": "add repeatable noise to the profile scores"},
     "--collab-weight": {"type": float, "default": COLLAB_WEIGHT},
@@ -114,10 +119,37 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _backfill_tracks(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the daily track partitions of a date range."""
     raw = read_input(spark, args.data, "bronze_tracks")
-    silver.load_daily_tracks(raw, f"{args.lake.silver}/daily_tracks", args.first, args.last)
+    silver.load_daily(raw, "tracks", f"{args.lake.silver}/daily_tracks", args.first, args.last)
     return True
 
 
+def _daily_gold(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rebuild all daily partitions of a date range, then the star schema from each id's latest row."""
+    partitions = {
+        name: silver.load_daily(raw, name, f"{args.lake.silver}/daily_{name}", args.first, args.last)
+        for name, raw in bronze_tables(spark, args.data).items()
+    }
+    gold.daily_silver_to_gold(spark, partitions, args.lake.gold)
+    return True
+
+
+def _check_contracts(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fail unless every silver dataset has rows, is valid and is fresh."""
+    try:
+        assert_status(contract_status(spark, args.data, args.as_of))
+    except ContractError as breach:
+        log.error("%s", breach)
+        return False
+    return True
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Do the daily runs of a date range, publishing gold only where silver is valid and fresh."""
+    files, pages = (read_input(spark, args.data, name) for name in ("bronze_files", "source_pages"))
+    outcomes = _report(daily.catch_up(files, pages, args.lake, args.first, args.last))
+    return all(outcome.status == "published" for outcome in outcomes)
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the star schema, then test it."""
     outcomes = _report(gold.silver_to_gold(spark, args.lake.silver, args.lake.gold, args.target))
@@ -165,13 +197,22 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> jobs.StreamJob:
     table, job, load_fixed_input = STREAMS[args.job]
     fixed = [load_fixed_input(spark, args.lake)] if load_fixed_input else []
-    stream = job(watch_folder(spark, args.inbox, table), *fixed, f"{args.lake.streams}/{args.job}")
+    return job(watch_folder(spark, args.inbox, table), *fixed, f"{args.lake.streams}/{args.job}")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    stream.start(**trigger).awaitTermination()
+    _stream_job(spark, args).start(**trigger).awaitTermination()
+    return True
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fold the batches that a streaming job has stored into one table, so that it reads faster."""
+    _stream_job(spark, args).compact()
     return True
 
 
@@ -188,6 +229,9 @@ COMMANDS = {
     "backfill-features": (_backfill_features, "--data", "--lake"),
     "silver": (_silver, "--lake"),
     "backfill-tracks": (_backfill_tracks, "--data", "--lake", "--first", "--last"),
+    "daily-gold": (_daily_gold, "--data", "--lake", "--first", "--last"),
+    "check-contracts": (_check_contracts, "--data", "--as-of"),
+    "catch-up": (_catch_up, "--data", "--lake", "--first", "--last"),
     "gold": (_gold, "--lake", "--target"),
     "gated-gold": (_gated_gold, "--lake"),
     "export": (_export, "--lake", "--jdbc-url"),
@@ -196,6 +240,7 @@ COMMANDS = {
     "retrain": (_retrain, "--data", "--lake", "--first", "--last"),
     "serve": (_serve, "--data", "--lake", "--collab-weight"),
     "stream": (_stream, "job", "--inbox", "--lake", "--every"),
+    "compact": (_compact, "job", "--inbox", "--lake"),
     "schemas": (_schemas, "--lake"),
 }
 
@@ -211,4 +256,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunelake").setLevel(logging.INFO)
-    return 0 if args.run(build_session(), args) else 1
+    with releasing_stages():
+        return 0 if args.run(build_session(), args) else 1

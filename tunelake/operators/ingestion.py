@@ -39,7 +39,7 @@ def _range_precedence() -> Column:
     return F.array_position(F.lit(list(TIME_RANGES)), F.col("time_range"))
 
 
-def _favourite_artists(pages: DataFrame) -> DataFrame:
+def favourite_artists(pages: DataFrame) -> DataFrame:
     """Entries of top and followed artists; `seen` orders them within a user."""
     followed = F.col("endpoint") == "followed_artists"
     precedence = F.when(followed, len(TIME_RANGES) + 1).otherwise(_range_precedence()).alias("precedence")
@@ -48,22 +48,18 @@ def _favourite_artists(pages: DataFrame) -> DataFrame:
     return entries.select("user_id", F.col("record.id").alias("artist_id"), seen.alias("seen"), "record")
 
 
-def _favourite_tags(pages: DataFrame) -> DataFrame:
+def _favourite_tags(favourites: DataFrame) -> DataFrame:
     tag = F.posexplode("record.genres").alias("tag_pos", "genre")
-    return _favourite_artists(pages).select("user_id", "artist_id", "seen", tag).where(F.isnotnull("genre"))
+    return favourites.select("user_id", "artist_id", "seen", tag).where(F.isnotnull("genre"))
 
 
-def merge_user_artists(pages: DataFrame) -> DataFrame:
+def merge_user_artists(favourites: DataFrame) -> DataFrame:
     """Per user and artist: the first entry's values, and the tags of all entries in order of appearance."""
     keys = ["user_id", "artist_id"]
     values = F.struct("record.name", "record.popularity", "record.followers")
-    firsts = (
-        _favourite_artists(pages)
-        .groupBy(*keys)
-        .agg(F.min_by(values, "seen").alias("first"), F.count("*").alias("entries"))
-    )
+    firsts = favourites.groupBy(*keys).agg(F.min_by(values, "seen").alias("first"), F.count("*").alias("entries"))
     tags = (
-        _favourite_tags(pages)
+        _favourite_tags(favourites)
         .groupBy(*keys, "genre")
         .agg(F.min(F.struct("seen", "tag_pos")).alias("appearance"))
         .groupBy(*keys)
@@ -76,7 +72,7 @@ def merge_user_artists(pages: DataFrame) -> DataFrame:
 def top_genres(pages: DataFrame, limit: int = 10) -> DataFrame:
     """The tags that most of the favoured or followed artists carry, over all users."""
     counts = (
-        _favourite_tags(pages)
+        _favourite_tags(favourite_artists(pages))
         .groupBy("genre")
         .agg(F.count_distinct("artist_id").alias("artist_count"), F.count_distinct("user_id").alias("user_count"))
     )
@@ -95,12 +91,18 @@ def _fixed_genres(genres: Sequence[str], origin: str) -> Column:
     )
 
 
-def search_genres(pages: DataFrame, genres: Sequence[str] | None = None) -> DataFrame:
-    """The ranked genres to search per user: those given, else the user's commonest tags, else the fallback."""
+def search_genres(
+    pages: DataFrame, genres: Sequence[str] | None = None, favourites: DataFrame | None = None
+) -> DataFrame:
+    """The ranked genres to search per user: those given, else the user's commonest tags, else the fallback.
+
+    A caller that has stored the pages' `favourite_artists` passes them, here and below, to save a scan.
+    """
     users = pages.select("user_id").distinct()
     if genres is not None:
         return users.select("user_id", F.inline(_fixed_genres(genres, "given")))
-    counts = _favourite_tags(pages).groupBy("user_id", "genre").agg(F.count_distinct("artist_id").alias("artist_count"))
+    tags = _favourite_tags(favourite_artists(pages) if favourites is None else favourites)
+    counts = tags.groupBy("user_id", "genre").agg(F.count_distinct("artist_id").alias("artist_count"))
     commonest = top_per_group(counts, ["user_id"], [F.desc("artist_count"), "genre"], GENRES_PER_USER)
     derived = F.array(F.struct("rank", "genre", "artist_count", F.lit("derived").alias("origin")))
     chosen = F.when(F.isnull("rank"), _fixed_genres(FALLBACK_GENRES, "fallback")).otherwise(derived)
@@ -108,10 +110,13 @@ def search_genres(pages: DataFrame, genres: Sequence[str] | None = None) -> Data
 
 
 def search_hits(
-    pages: DataFrame, genres: Sequence[str] | None = None, tracks_per_genre: int = TRACKS_PER_GENRE
+    pages: DataFrame,
+    genres: Sequence[str] | None = None,
+    tracks_per_genre: int = TRACKS_PER_GENRE,
+    favourites: DataFrame | None = None,
 ) -> DataFrame:
     """Per user and track, the last of its hits among the first results of the user's chosen genres."""
-    chosen = search_genres(pages, genres).select("user_id", "genre", "rank")
+    chosen = search_genres(pages, genres, favourites).select("user_id", "genre", "rank")
     results = list_entries(pages.where(F.col("endpoint") == "search"), "tracks", "genre", "page_offset")
     result_order = [F.asc_nulls_last("page_offset"), "page_id", "pos"]
     hits = (
@@ -125,10 +130,13 @@ def search_hits(
 
 
 def candidate_tracks(
-    pages: DataFrame, genres: Sequence[str] | None = None, tracks_per_genre: int = TRACKS_PER_GENRE
+    pages: DataFrame,
+    genres: Sequence[str] | None = None,
+    tracks_per_genre: int = TRACKS_PER_GENRE,
+    favourites: DataFrame | None = None,
 ) -> DataFrame:
     """One record per user and track: a search hit if there is one, else the first top list entry."""
-    searched = search_hits(pages, genres, tracks_per_genre).select(
+    searched = search_hits(pages, genres, tracks_per_genre, favourites).select(
         "user_id", "record", F.lit("search").alias("origin"), F.lit(0).alias("precedence")
     )
     favoured = list_entries(
@@ -154,12 +162,12 @@ def new_track_records(candidates: DataFrame, manifest: DataFrame) -> DataFrame:
     return mark_new(firsts, manifest).where("is_new").select("record.*")
 
 
-def artist_fetch_plan(pages: DataFrame, new_tracks: DataFrame, manifest: DataFrame) -> DataFrame:
+def artist_fetch_plan(favourites: DataFrame, new_tracks: DataFrame, manifest: DataFrame) -> DataFrame:
     """New artists, credited on new tracks or favoured by a user; the favoured ones are `at_hand`."""
     credited = new_tracks.select(
         F.explode(F.array_distinct("artists.id")).alias("artist_id"), F.lit(False).alias("favoured")
     )
-    favoured = _favourite_artists(pages).select("artist_id", F.lit(True).alias("favoured"))
+    favoured = favourites.select("artist_id", F.lit(True).alias("favoured"))
     return (
         credited.where(has_text("artist_id"))
         .unionByName(favoured)
@@ -169,9 +177,9 @@ def artist_fetch_plan(pages: DataFrame, new_tracks: DataFrame, manifest: DataFra
     )
 
 
-def new_artist_records(pages: DataFrame, plan: DataFrame) -> DataFrame:
+def new_artist_records(pages: DataFrame, favourites: DataFrame, plan: DataFrame) -> DataFrame:
     """The raw record of each planned artist: a user's merged one, else the first fetched one."""
-    at_hand = merge_user_artists(pages).withColumnRenamed("artist_id", "id").drop("entries")
+    at_hand = merge_user_artists(favourites).withColumnRenamed("artist_id", "id").drop("entries")
     fetched = list_entries(pages.where(F.col("endpoint") == "artists"), "artists").select("page_id", "pos", "record.*")
     offers = at_hand.unionByName(fetched, allowMissingColumns=True)
     chosen = keep_first(offers, ["id"], [F.asc_nulls_last("user_id"), "page_id", "pos"])

@@ -5,6 +5,8 @@ Unusable records are dropped before duplicates are, so a good later copy outlive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +49,9 @@ def is_usable(dataset: str) -> Column:
     return has_text("id") & ~lacks_values(dataset)
 
 
-def first_usable(raw: DataFrame, dataset: str, order: Order = FILE_ORDER) -> DataFrame:
-    """The raw record that stands for each id."""
-    return keep_first(raw.where(is_usable(dataset)), ["id"], order)
+def first_usable(raw: DataFrame, dataset: str, order: Order = FILE_ORDER, within: Sequence[str] = ()) -> DataFrame:
+    """The raw record that stands for each id, chosen anew for each value of the `within` columns."""
+    return keep_first(raw.where(is_usable(dataset)), [*within, "id"], order)
 
 
 def flatten_tracks(records: DataFrame, *carried: str) -> DataFrame:
@@ -70,9 +72,9 @@ def flatten_tracks(records: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def clean_tracks(raw: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
+def clean_tracks(raw: DataFrame, order: Order = FILE_ORDER, within: Sequence[str] = ()) -> DataFrame:
     """One flat row per track."""
-    return flatten_tracks(first_usable(raw, "tracks", order))
+    return flatten_tracks(first_usable(raw, "tracks", order, within), *within)
 
 
 def track_ids(raw: DataFrame) -> DataFrame:
@@ -80,23 +82,18 @@ def track_ids(raw: DataFrame) -> DataFrame:
     return raw.where(is_usable("tracks")).select(F.col("id").alias("track_id")).distinct()
 
 
-def clean_tracks_by_day(raw: DataFrame) -> DataFrame:
-    """Tracks cleaned separately for each `logical_date`, the day on which they landed."""
-    dated = raw.where(is_usable("tracks")).withColumn("logical_date", day_of("landed_at"))
-    return flatten_tracks(keep_first(dated, ["logical_date", "id"], FILE_ORDER), "logical_date")
-
-
-def clean_audio_features(raw: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
+def clean_audio_features(raw: DataFrame, order: Order = FILE_ORDER, within: Sequence[str] = ()) -> DataFrame:
     """One row per track, with its measures scaled to [0, 1]."""
     scaled = [normalize_range(nan_to_null(name), *bounds).alias(name) for name, bounds in MEASURE_BOUNDS.items()]
-    kept = first_usable(raw, "audio_features", order)
-    return kept.select(F.col("id").alias("track_id"), *scaled, "mode", "duration_ms")
+    kept = first_usable(raw, "audio_features", order, within)
+    return kept.select(*within, F.col("id").alias("track_id"), *scaled, "mode", "duration_ms")
 
 
-def clean_artists(raw: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
+def clean_artists(raw: DataFrame, order: Order = FILE_ORDER, within: Sequence[str] = ()) -> DataFrame:
     """One flat row per artist, with a broad genre derived from its tags."""
     genres = F.concat_ws(",", "genres")
-    return first_usable(raw, "artists", order).select(
+    return first_usable(raw, "artists", order, within).select(
+        *within,
         F.col("id").alias("artist_id"),
         "name",
         "popularity",
@@ -109,6 +106,11 @@ def clean_artists(raw: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
 CLEANERS = {"tracks": clean_tracks, "audio_features": clean_audio_features, "artists": clean_artists}
 
 
+def clean_by_day(raw: DataFrame, dataset: str) -> DataFrame:
+    """Records cleaned separately for each `logical_date`, the day on which they landed."""
+    return CLEANERS[dataset](raw.withColumn("logical_date", day_of("landed_at")), within=["logical_date"])
+
+
 def range_warnings(raw_features: DataFrame) -> DataFrame:
     """Per measure, how many of the kept raw values are missing, too low, too high or in range."""
     counts = []

@@ -6,19 +6,20 @@ import logging
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.scalars import total
 from tunelake.functions.times import day_of
 from tunelake.operators import gold, listening
 from tunelake.operators.data_tests import summarize_data_tests
+from tunelake.operators.joins import look_up
 from tunelake.operators.quality import quality_issues, quality_measures
+from tunelake.operators.ranking import keep_last
 from tunelake.registry import CONTRACTS, GOLD_TABLES
-from tunelake.session import in_parallel, materialize
-from tunelake.sources.folders import write_document
+from tunelake.session import in_parallel, materialize_counted, releasing_stages
+from tunelake.sources.folders import qualified_path, write_document
 from tunelake.sources.inputs import DATASETS
-from tunelake.sources.tables import read_optional_table, read_table, write_partitioned, write_table
+from tunelake.sources.tables import current_version, draft_table, read_optional_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +60,13 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several tables side by side, and return what is now stored."""
-    return in_parallel(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    """Replace several tables, none unless all could be written, and return what is now stored."""
+    drafts = in_parallel(spark, lambda name: draft_table(tables[name], f"{folder}/{name}"), tables)
+    return {name: draft.commit() for name, draft in drafts.items()}
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _check_schema_name(schema: str) -> None:
@@ -77,14 +83,16 @@ def publish(
     if target == "folders":
         return write_tables(spark, models, gold_dir)
     _check_schema_name(schema)
-    location = gold_dir.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
-
-    def save(name: str) -> DataFrame:
-        models[name].write.saveAsTable(f"`{schema}`.{name}", "parquet", "overwrite", path=f"{gold_dir}/{name}")
-        return spark.table(f"`{schema}`.{name}")
-
-    return in_parallel(spark, save, models)
+    stored = write_tables(spark, models, gold_dir)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_quoted(qualified_path(spark, gold_dir))}")
+    for name, rows in stored.items():
+        table, location = f"`{schema}`.{name}", qualified_path(spark, current_version(spark, f"{gold_dir}/{name}"))
+        if spark.catalog.tableExists(table) and spark.table(table).dtypes == rows.dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.catalog.createTable(table, location, "parquet", rows.schema)
+    return {name: spark.table(f"`{schema}`.{name}") for name in stored}
 
 
 def export_to_database(spark: SparkSession, gold_dir: str, url: str, schema: str = "gold", **options: str) -> None:
@@ -127,11 +135,11 @@ def silver_to_gold_gated(spark: SparkSession, silver_dir: str, gold_dir: str) ->
     }
 
     def prepare(name: str):
-        built, required = materialize(models[name]), GATED_COLUMNS[name]
-        return built, built.agg(*quality_measures(built, required, required[:1])).first()
+        draft, required = draft_table(models[name], f"{gold_dir}/{name}"), GATED_COLUMNS[name]
+        return draft, draft.rows.agg(*quality_measures(draft.rows, required, required[:1])).first()
 
-    outcomes = []
-    for name, (built, found) in in_parallel(spark, prepare, models).items():
+    outcomes, pending = [], in_parallel(spark, prepare, models)
+    for name, (draft, found) in list(pending.items()):
         if not found.row_count:
             log.warning("Skipping %s: its silver table is absent or empty", name)
             if name == "dim_tracks":
@@ -142,28 +150,40 @@ def silver_to_gold_gated(spark: SparkSession, silver_dir: str, gold_dir: str) ->
         if issues:
             log.error("%s not written: %s", name, ", ".join(issues))
             break
-        write_table(built, f"{gold_dir}/{name}")
+        draft.commit()
+        del pending[name]
+    for draft, _ in pending.values():
+        draft.discard()
     return outcomes
 
 
+@releasing_stages()
+def daily_silver_to_gold(spark: SparkSession, daily: dict[str, DataFrame], gold_dir: str) -> dict[str, DataFrame]:
+    """Replace the gold tables from daily silver tables in which ids recur; each id's latest row counts."""
+
+    def latest(dataset: str) -> DataFrame:
+        newest = keep_last(daily[dataset], [CONTRACTS[dataset].key], ["logical_date"])
+        kept, count = materialize_counted(newest.drop("logical_date"))
+        log.info("%s: %d duplicates found and removed, %d rows kept", dataset, daily[dataset].count() - count, count)
+        return kept
+
+    return write_tables(spark, gold.gold_models(in_parallel(spark, latest, daily)), gold_dir)
+
+
 def build_listening_fact(history: DataFrame, tracks: DataFrame, path: str) -> DataFrame:
-    """Replace the play fact, in folders by play date, and report what was left out."""
-    plays = listening.fact_listening_history(history, tracks).withColumn("play_date", day_of("played_at"))
-    write_partitioned(plays, path, "play_date")
-    stored = read_table(history.sparkSession, path, plays.schema).drop("play_date")
-    deliveries = history.groupBy(listening.is_valid_play().alias("valid"), "track_id").count()
-    invalid, unmatched, delivered = (
-        deliveries.join(tracks.select("track_id", F.lit(True).alias("known")), "track_id", "left")
-        .agg(
-            total(F.when(~F.col("valid"), F.col("count"))),
-            total(F.when(F.col("valid") & F.isnull("known"), F.col("count"))),
-            total("count"),
-        )
-        .first()
-    )
-    duplicates = delivered - invalid - unmatched - stored.count()
-    log.info("Plays left out: %d invalid, %d unmatched, %d duplicates", invalid, unmatched, duplicates)
-    return stored
+    """Replace the play fact, in folders by play date, and report what was left out during the same pass."""
+    seen, valid, known = Observation(), listening.is_valid_play(), F.isnotnull("known")
+    counts = {"invalid": ~valid, "unmatched": valid & ~known, "accepted": valid & known}
+    marked = look_up(history, tracks.select("track_id", F.lit(True).alias("known")), "track_id", "left")
+    observed = marked.observe(seen, *(F.count_if(counted).alias(name) for name, counted in counts.items()))
+    plays = listening.latest_deliveries(observed.where(counts["accepted"])).select(*listening.PLAY_COLUMNS)
+    draft = draft_table(plays.withColumn("play_date", day_of("played_at")), path, "play_date")
+    if draft.row_count:
+        left_out = seen.get["invalid"], seen.get["unmatched"], seen.get["accepted"] - draft.row_count
+        log.info("Plays left out: %d invalid, %d unmatched, %d duplicates", *left_out)
+    else:
+        log.warning("All plays were left out as invalid or unmatched")
+    return draft.commit().drop("play_date")
 
 
 def publish_schemas(spark: SparkSession, folder: str) -> None:

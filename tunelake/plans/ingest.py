@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.times import instant
 from tunelake.operators import ingestion
 from tunelake.operators.ranking import union_all
-from tunelake.session import in_parallel, materialize, materialize_counted, small_frame
+from tunelake.session import in_parallel, materialize, materialize_counted, release, small_frame
 from tunelake.sources.bronze import pack_batches
 from tunelake.sources.files import write_files
 from tunelake.sources.inputs import DATASETS, RECORD_SCHEMAS
@@ -48,18 +48,19 @@ def ingest_cycle(
     Without a new track nothing is landed. A cycle that stops before the manifest is updated can be run
     again: it writes the same files under the same names.
     """
-    spark, known = pages.sparkSession, manifest.ids()
-    candidates = ingestion.candidate_tracks(pages, genres, tracks_per_genre)
+    spark, known, favourites = pages.sparkSession, manifest.ids(), materialize(ingestion.favourite_artists(pages))
+    candidates = ingestion.candidate_tracks(pages, genres, tracks_per_genre, favourites)
     tracks, track_count = materialize_counted(ingestion.new_track_records(candidates, known))
     if not track_count:
         log.info("No new tracks; nothing ingested")
+        release(favourites, tracks)
         nothing = {name: small_frame(spark, [], schema) for name, schema in RECORD_SCHEMAS.items()}
         return Cycle(nothing, dict.fromkeys(DATASETS, 0))
 
-    plan = materialize(ingestion.artist_fetch_plan(pages, tracks, known))
+    plan = materialize(ingestion.artist_fetch_plan(favourites, tracks, known))
     companions = {
         "audio_features": ingestion.feature_records(responses, tracks),
-        "artists": ingestion.new_artist_records(pages, plan),
+        "artists": ingestion.new_artist_records(pages, favourites, plan),
     }
     landed = {"tracks": (tracks, track_count)}
     landed |= in_parallel(spark, lambda name: materialize_counted(companions[name]), companions)
@@ -68,6 +69,7 @@ def ingest_cycle(
 
     new_ids = tracks.selectExpr("'tracks' AS dataset", "id").union(plan.selectExpr("'artists'", "artist_id"))
     manifest.add(new_ids.withColumn("added_at", instant(cycle_at)))
+    release(favourites, plan)
     counts = {name: count for name, (_, count) in landed.items()}
     log.info("Records ingested: %s", counts)
     return Cycle({name: records for name, (records, _) in landed.items()}, counts)
@@ -80,6 +82,7 @@ def backfill_audio_features(known: DataFrame, present: DataFrame, responses: Dat
     records, written = materialize_counted(ingestion.feature_records(responses, missing))
     if written:
         write_files(pack_batches(records, written, "audio_features", _last_fetch(responses)), bronze_dir)
+    release(missing)
     skipped = tracks.count() - missing_count
     log.info("Audio feature backfill: %d tracks missing, %d skipped, %d written", missing_count, skipped, written)
     return records

@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tunelake.plans.gold import build_gold, check_models
-from tunelake.plans.ingest import ingest_cycle
+from tunelake.plans.ingest import ingest_cycle, land_personal_lists
 from tunelake.plans.silver import bronze_to_silver
 from tunelake.registry import GOLD_TABLES
 from tunelake.session import in_parallel
+from tunelake.sources.bronze import landing_order
 from tunelake.sources.folders import read_document, write_document
 from tunelake.sources.manifest import Manifest
 
@@ -45,17 +46,19 @@ class StageOutcome(NamedTuple):
 def refresh_catalog(pages: DataFrame, responses: DataFrame, lake: Lake, run_id: str) -> list[StageOutcome]:
     """Run the four stages, each on what the one before stored.
 
-    A stage that does not fail records its outcome under `run_id`. Running the same id again skips those
+    A stage that lets the run go on records its outcome under `run_id`. Running the same id again skips those
     stages and retries the rest, and every stage is safe to repeat.
     """
     spark = pages.sparkSession
 
     def ingest():
+        land_personal_lists(pages, lake.bronze)
         cycle = ingest_cycle(pages, responses, Manifest(spark, lake.manifest), lake.bronze)
         return [(dataset, "written" if count else "skipped", count) for dataset, count in cycle.counts.items()]
 
     def silver():
-        return [(row.dataset, row.status, row.row_count) for row in bronze_to_silver(spark, lake.bronze, lake.silver)]
+        outcomes = bronze_to_silver(spark, lake.bronze, lake.silver, landing_order())
+        return [(row.dataset, row.status, row.row_count) for row in outcomes]
 
     def gold():
         tables = build_gold(spark, lake.silver, lake.gold)
@@ -66,17 +69,17 @@ def refresh_catalog(pages: DataFrame, responses: DataFrame, lake: Lake, run_id:
         failures = sum(outcome.failed_tests for outcome in check_models(spark, lake.silver, lake.gold))
         return [("all", "failed" if failures else "passed", failures)]
 
-    def run_once(stage: str, work: Callable[[], list[tuple]]) -> list[StageOutcome]:
+    def run_once(stage: str, work: Callable[[], list[tuple]], *good: str) -> list[StageOutcome]:
         record = f"{lake.runs}/{run_id}/{stage}.json"
         if finished := read_document(spark, record):
             return [StageOutcome(**row) for row in finished]
         outcomes = [StageOutcome(stage, *row) for row in work()]
-        if all(outcome.status != "failed" for outcome in outcomes):
+        if all(outcome.status in good for outcome in outcomes):
             write_document(spark, record, [outcome._asdict() for outcome in outcomes])
         return outcomes
 
-    ingested, cleaned = run_once("ingest", ingest), run_once("silver", silver)
+    ingested, cleaned = run_once("ingest", ingest, "written", "skipped"), run_once("silver", silver, "written")
     if all(outcome.status == "written" for outcome in cleaned):
-        return ingested + cleaned + run_once("gold", gold) + run_once("test", test)
+        return ingested + cleaned + run_once("gold", gold, "written") + run_once("test", test, "passed")
     not_built = [StageOutcome("gold", name, "not_run") for name in GOLD_TABLES]
     return [*ingested, *cleaned, *not_built, StageOutcome("test", "all", "not_run")]

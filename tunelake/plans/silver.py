@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.times import day_of
 from tunelake.operators import silver
+from tunelake.operators.ranking import Order
 from tunelake.operators.validation import describe_breach, inspect
 from tunelake.registry import CONTRACTS
-from tunelake.session import in_parallel, materialize
-from tunelake.sources.bronze import batch_records, landing_order, read_batches
+from tunelake.session import in_parallel, materialize, releasing_stages
+from tunelake.sources.bronze import batch_records, read_batches
 from tunelake.sources.inputs import DATASETS
-from tunelake.sources.tables import read_latest_version, read_table, write_partitioned, write_table, write_version
+from tunelake.sources.tables import draft_table, read_growing_folder, read_optional_table, replace_partitions, write_table
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +40,14 @@ def report_incomplete_features(raw: DataFrame) -> int:
     return dropped
 
 
-def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> list[SilverOutcome]:
-    """Clean a bronze folder into the three silver tables.
+@releasing_stages()
+def bronze_to_silver(
+    spark: SparkSession, bronze_dir: str, silver_dir: str, order: Order = silver.FILE_ORDER
+) -> list[SilverOutcome]:
+    """Clean a bronze folder into the three silver tables, keeping each id's first record in `order`.
 
-    The datasets are cleaned and checked side by side but written in order. The first to fail its checks
-    keeps its stored table and ends the run.
+    The datasets are drafted and checked side by side but committed in order. The first to fail its checks
+    keeps its stored table and ends the run, and so does a write that fails.
     """
     batches = read_batches(spark, bronze_dir)
     raw_counts = dict(batches.groupBy("dataset").agg(F.sum(F.array_size("elements"))).collect())
@@ -52,8 +56,8 @@ def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> l
         raw = batch_records(batches, dataset)
         if dataset == "audio_features":
             report_incomplete_features(raw)
-        cleaned = materialize(silver.CLEANERS[dataset](raw, landing_order()))
-        return cleaned, inspect(cleaned, CONTRACTS[dataset])
+        draft = draft_table(silver.CLEANERS[dataset](raw, order), f"{silver_dir}/{dataset}")
+        return draft, inspect(draft.rows, CONTRACTS[dataset])
 
     prepared = in_parallel(spark, prepare, [dataset for dataset in DATASETS if raw_counts.get(dataset)])
     outcomes = []
@@ -64,22 +68,28 @@ def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> l
             log.warning("No bronze records for %s", dataset)
             outcomes.append(SilverOutcome(dataset, "skipped", 0, 0, 0))
         else:
-            cleaned, found = prepared[dataset]
+            _, found = prepared[dataset]
             if found.issues:
                 log.error(describe_breach(CONTRACTS[dataset], found.issues))
-            else:
-                write_table(cleaned, f"{silver_dir}/{dataset}")
             status = "failed" if found.issues else "written"
             outcomes.append(SilverOutcome(dataset, status, raw_counts[dataset], found.row_count, found.invalid_rows))
+    passed = {outcome.dataset for outcome in outcomes if outcome.status == "written"}
+    for dataset, (draft, _) in prepared.items():
+        if dataset in passed:
+            draft.commit()
+        else:
+            draft.discard()
     return outcomes
 
 
-def load_daily_tracks(raw: DataFrame, path: str, first: date = date.min, last: date = date.max) -> DataFrame:
-    """Rebuild the daily track partitions from `first` to `last`, leaving all others alone. Safe to repeat."""
-    in_range = raw.where(day_of("landed_at").between(first.isoformat(), last.isoformat()))
-    daily = silver.clean_tracks_by_day(in_range)
-    write_partitioned(daily, path, "logical_date", keep_others=True)
-    return read_table(raw.sparkSession, path, daily.schema).select(*daily.columns)
+def load_daily(raw: DataFrame, dataset: str, path: str, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Rebuild a dataset's daily partitions from `first` to `last`, and return the whole table. Safe to repeat.
+
+    A date of the range that no longer yields rows is emptied; dates outside it are left alone.
+    """
+    daily = silver.clean_by_day(raw.where(day_of("landed_at").between(first.isoformat(), last.isoformat())), dataset)
+    replace_partitions(daily, path, "logical_date", lambda day: first.isoformat() <= day <= last.isoformat())
+    return read_growing_folder(raw.sparkSession, path, daily.schema.toNullable().toDDL()).select(*daily.columns)
 
 
 def upsert_tracks(delivery: DataFrame, path: str) -> DataFrame:
@@ -87,10 +97,10 @@ def upsert_tracks(delivery: DataFrame, path: str) -> DataFrame:
 
     The stored rows are only filtered by the delivered ids, so a small delivery does not shuffle them.
     """
-    stored = read_latest_version(delivery.sparkSession, path, CONTRACTS["tracks"].schema)
+    stored = read_optional_table(delivery.sparkSession, path, CONTRACTS["tracks"].schema)
     replaced = stored.select("track_id", F.lit("replaced").alias("change_type"))
     changes = materialize(delivery.join(replaced, "track_id", "left").fillna({"change_type": "inserted"}))
-    merged = write_version(stored.join(changes, "track_id", "left_anti").unionByName(changes.drop("change_type")), path)
+    merged = write_table(stored.join(changes, "track_id", "left_anti").unionByName(changes.drop("change_type")), path)
     counts = dict(changes.groupBy("change_type").count().collect())
     log.info("Tracks upserted: %d inserted, %d replaced", counts.get("inserted", 0), counts.get("replaced", 0))
     return merged.join(changes.select("track_id", "change_type"), "track_id", "left").fillna({"change_type": "kept"})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from tunelake.operators import gold, silver
 from tunelake.operators.ranking import union_all
 from tunelake.plans import gold as gold_jobs
 from tunelake.plans import silver as silver_jobs
+from tunelake.plans.daily import catch_up
 from tunelake.plans.refresh import Lake, refresh_catalog
 from tunelake.queries.ingestion import restore_bronze, restore_manifest
 from tunelake.registry import CONTRACTS
-from tunelake.session import new_folder, small_frame
+from tunelake.session import in_parallel, new_folder, small_frame
 from tunelake.sources.bronze import batch_records, parse_files
 from tunelake.sources.inputs import DATASETS, read_input
-from tunelake.sources.tables import write_version
+from tunelake.sources.tables import write_table
 
 __all__ = [
     "silver_tracks",
@@ -32,6 +34,8 @@ __all__ = [
     "silver_to_gold",
     "silver_to_gold_gated",
     "catalog_refresh",
+    "daily_catchup",
+    "daily_partitions_to_gold",
     "upsert_silver_tracks",
     "publish_gold_tables",
 ]
@@ -131,10 +135,33 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, outcomes, "stage string, dataset string, status string, row_count bigint")
 
 
+def daily_catchup(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 4, 26), last: date = date(2025, 5, 2)
+) -> DataFrame:
+    """Do the daily runs of a date range, publishing gold only where silver is valid and fresh, and report each."""
+    files, pages = (read_input(spark, data_dir, name) for name in ("bronze_files", "source_pages"))
+    schema = (
+        "logical_date date, list_records bigint, status string, failed_dataset string, "
+        "gold_date date, gold_tracks bigint, gold_artists bigint, gold_facts bigint"
+    )
+    return small_frame(spark, catch_up(files, pages, Lake.under(new_folder(spark, "lake")), first, last), schema)
+
+
+def daily_partitions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from daily silver partitions, and show per track what was kept and how many rows it stood for."""
+    bronze, folder = bronze_tables(spark, data_dir), new_folder(spark, "silver")
+    daily = in_parallel(spark, lambda name: silver_jobs.load_daily(bronze[name], name, f"{folder}/{name}"), bronze)
+    stored = gold_jobs.daily_silver_to_gold(spark, daily, new_folder(spark, "gold"))
+    described = ["name", "track_popularity", "primary_artist_id", "album_id", "primary_genre", "composite_popularity"]
+    facts = stored["fact_audio_features"].groupBy("track_id").agg(F.count("*").alias("fact_rows"), F.max("tempo").alias("tempo"))
+    tracks = stored["dim_tracks"].select("track_id", *described).join(gold.track_versions(daily["tracks"]), "track_id")
+    return tracks.join(facts, "track_id", "left").fillna({"fact_rows": 0})
+
+
 def upsert_silver_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver tracks after merging in the delivery held by the raw batch files."""
     table = new_folder(spark, "tracks")
-    write_version(silver_tracks(spark, data_dir), table)
+    write_table(silver_tracks(spark, data_dir), table)
     files = read_input(spark, data_dir, "bronze_files").where(F.col("file_path").startswith("tracks/"))
     return silver_jobs.upsert_tracks(silver.clean_tracks(batch_records(parse_files(files), "tracks")), table)
 

@@ -93,7 +93,7 @@ def land_personal_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_user_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per user and favoured or followed artist, with all its tags."""
-    return ingestion.merge_user_artists(_pages(spark, data_dir)).select(
+    return ingestion.merge_user_artists(ingestion.favourite_artists(_pages(spark, data_dir))).select(
         "user_id",
         "artist_id",
         "name",
@@ -131,7 +131,7 @@ def artist_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycle's new artists, and whether their details still have to be fetched."""
     pages, known = _pages(spark, data_dir), _known(spark, data_dir)
     new_tracks = ingestion.new_track_records(ingestion.candidate_tracks(pages), known)
-    return ingestion.artist_fetch_plan(pages, new_tracks, known)
+    return ingestion.artist_fetch_plan(ingestion.favourite_artists(pages), new_tracks, known)
 
 
 def resolve_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:

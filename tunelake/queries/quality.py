@@ -11,7 +11,7 @@ from tunelake.operators.ranking import union_all
 from tunelake.plans.gold import publish_schemas
 from tunelake.queries import AS_OF, catalog
 from tunelake.registry import CONTRACTS
-from tunelake.session import new_folder
+from tunelake.session import materialize_all, new_folder
 from tunelake.sources.bronze import batch_elements, parse_files
 from tunelake.sources.inputs import read_input
 
@@ -72,13 +72,13 @@ def contract_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared test of the staging and gold models."""
-    tables = catalog.silver_tables(spark, data_dir)
+    tables = materialize_all(spark, catalog.silver_tables(spark, data_dir))
     return data_tests.run_data_tests(gold.staging_views(tables) | gold.gold_models(tables))
 
 
 def gold_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, completeness, validity and test pass rate of each gold table."""
-    return data_tests.quality_kpis(catalog.gold_tables(spark, data_dir))
+    return data_tests.quality_kpis(gold.gold_models(materialize_all(spark, catalog.silver_tables(spark, data_dir))))
 
 
 def gold_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from tunelake.sources.inputs import DATASETS, RECORD_SCHEMAS
 log = logging.getLogger(__name__)
 
 RECORDS_PER_BATCH = 20_000
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of file 5d1c0e7a"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *carried: str) -> DataFrame:
     """Classify (file_path, body) rows and split the loadable ones into `elements`, still as JSON text.
 
     Spark's parser stops at the end of the first value and would overlook trailing text. Each body is
@@ -48,8 +48,9 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     # The generator keeps later filters from inlining, and so repeating, the parse.
-    return files.select("file_path", F.inline(F.array(attempts))).select(
+    return files.select("file_path", *carried, F.inline(F.array(attempts))).select(
         "file_path",
+        *carried,
         F.substring_index("file_path", "/", 1).alias("dataset"),
         status.alias("status"),
         F.when(loaded, F.get("as_list", 0)).alias("elements"),
@@ -81,17 +82,17 @@ def read_batches(spark: SparkSession, bronze_dir: str, datasets: Sequence[str] =
     return batches
 
 
-def batch_elements(batches: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
+def batch_elements(batches: DataFrame, datasets: Sequence[str] = DATASETS, *carried: str) -> DataFrame:
     """One row per array element of parsed files: file_path, dataset, pos and its JSON text."""
     wanted = batches.where(F.col("dataset").isin(*datasets))
-    return wanted.select("file_path", "dataset", F.posexplode("elements").alias("pos", "element"))
+    return wanted.select("file_path", *carried, "dataset", F.posexplode("elements").alias("pos", "element"))
 
 
-def batch_records(batches: DataFrame, dataset: str) -> DataFrame:
+def batch_records(batches: DataFrame, dataset: str, *carried: str) -> DataFrame:
     """A dataset's typed records with their file and position. A null element has no values."""
     record = F.from_json("element", RECORD_SCHEMAS[dataset])
-    return batch_elements(batches, [dataset]).select(
-        "file_path", "pos", "dataset", F.isnull("element").alias("is_null"), F.inline(F.array(record))
+    return batch_elements(batches, [dataset], *carried).select(
+        "file_path", "pos", *carried, "dataset", F.isnull("element").alias("is_null"), F.inline(F.array(record))
     )
 
 

@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.session import small_frame
+from tunelake.functions.scalars import total
+from tunelake.session import materialize_measured, small_frame
 from tunelake.sources.folders import qualified_uri
 
 READ_BATCH_BYTES = 32 << 20
+TASK_BYTES = 128 << 20
+_LISTING = "file_path string, size bigint"
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -36,12 +39,9 @@ def read_files(spark: SparkSession, folder: str, subfolders: Sequence[str], suff
                 for entry in files.get_file_info([f"{root}/{path}" for path in batch["file_path"].to_pylist()]):
                     is_folder = entry.type == FileType.Directory
                     found = files.get_file_info(FileSelector(entry.path, recursive=recursive)) if is_folder else [entry]
-                    paths = [
-                        item.path[len(root) + 1 :]
-                        for item in found
-                        if (item.path.endswith(suffix) if item.is_file else not recursive)
-                    ]
-                    yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+                    wanted = [item for item in found if (item.path.endswith(suffix) if item.is_file else not recursive)]
+                    paths = pa.array([item.path[len(root) + 1 :] for item in wanted], pa.string())
+                    yield pa.record_batch({"file_path": paths, "size": pa.array([item.size for item in wanted], pa.int64())})
 
         return list_paths
 
@@ -60,15 +60,16 @@ def read_files(spark: SparkSession, folder: str, subfolders: Sequence[str], suff
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    tasks = spark.sparkContext.defaultParallelism
-    return (
+    cores = spark.sparkContext.defaultParallelism
+    listing, measured = materialize_measured(
         small_frame(spark, [(name,) for name in subfolders], "file_path string")
-        .mapInArrow(expand(recursive=False), "file_path string")
-        .repartition(tasks, "file_path")
-        .mapInArrow(expand(recursive=True), "file_path string")
-        .repartition(tasks, "file_path")
-        .mapInArrow(load, "file_path string, body string")
+        .mapInArrow(expand(recursive=False), _LISTING)
+        .repartition(cores, "file_path")
+        .mapInArrow(expand(recursive=True), _LISTING),
+        size=total("size"),
     )
+    tasks = max(cores, measured["size"] // TASK_BYTES)
+    return listing.repartition(tasks, "file_path").mapInArrow(load, "file_path string, body string")
 
 
 def write_files(contents: DataFrame, folder: str) -> None:

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, unescaped, as a table's location is given."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which means the same on every machine."""
     files, location = locate(spark, path)
@@ -36,16 +39,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in files.listStatus(location))
 
 
-@contextmanager
-def removed_on_success(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a uniquely named folder, and remove it again unless the block fails."""
-    own_folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    files, location = locate(spark, own_folder)
-    files.mkdirs(location)
-    yield own_folder
-    files.delete(location, True)
-
-
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document."""
     files, location = locate(spark, path)

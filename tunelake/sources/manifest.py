@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+import re
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.times import instant
 from tunelake.session import small_frame
-from tunelake.sources.tables import complete_versions, write_version
+from tunelake.sources.tables import commit_facts, complete_versions, draft_table
+
+log = logging.getLogger(__name__)
 
 _SCHEMA = "dataset string, id string, added_at timestamp_ntz, updated_at timestamp_ntz"
+# How Parquet and Hadoop say that a file's content is broken, as opposed to its store being out of reach.
+_BROKEN_CONTENT = re.compile("not a Parquet file|corrupted file|ParquetDecodingException|TProtocolException|ChecksumException")
 
 
-@dataclass(frozen=True)
 class Manifest:
-    """Ids never leave, so each update is one new folder of additions that counts only once committed."""
+    """Ids never leave, so each update is one new folder of additions that counts only once committed.
+
+    If any update is damaged the whole manifest counts as empty, never as the part that is left, and the next
+    update starts it afresh. Any other failure to read it is an error.
+    """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._verified: list[str] = []
 
     def ids(self) -> DataFrame:
-        """All known (dataset, id, added_at). What is missing or unreadable counts as empty."""
+        """All known (dataset, id, added_at)."""
         return self._rows().drop("updated_at")
 
     def last_updated(self) -> DataFrame:
@@ -32,11 +43,33 @@ class Manifest:
 
     def add(self, new_ids: DataFrame) -> None:
         """Record (dataset, id, added_at) rows that are not listed yet, all or nothing."""
-        now = instant(datetime.now(UTC).replace(tzinfo=None))
-        write_version(new_ids.select("dataset", "id", "added_at", now.alias("updated_at")), self.path)
+        now, updates = instant(datetime.now(UTC).replace(tzinfo=None)), self._updates()
+        afresh = list(updates) != self._verified and not self._is_intact(updates)
+        draft_table(new_ids.select("dataset", "id", "added_at", now.alias("updated_at")), self.path).commit(afresh=afresh)
+
+    def _updates(self) -> dict[str, int]:
+        """The folders of the updates since the last fresh start, with the rows that each was committed with."""
+        updates = {}
+        for folder in complete_versions(self.spark, self.path):
+            facts = commit_facts(self.spark, folder)
+            updates = ({} if facts.get("afresh") else updates) | {folder: facts.get("rows", 0)}
+        return updates
+
+    def _is_intact(self, updates: dict[str, int]) -> bool:
+        stored = self.spark.read.schema(_SCHEMA).parquet(*updates)
+        try:
+            # The hash makes Spark decode every column, and not just count from the files' footers.
+            intact = stored.agg(F.count("*"), F.max(F.hash("*"))).first()[0] >= sum(updates.values())
+        except (Py4JJavaError, PySparkException) as error:
+            if not _BROKEN_CONTENT.search(str(error)):
+                raise
+            intact = False
+        if not intact:
+            log.warning("The manifest at %s is damaged and counts as empty", self.path)
+        self._verified = list(updates) if intact else []
+        return intact
 
     def _rows(self) -> DataFrame:
-        updates = complete_versions(self.spark, self.path)
-        if not updates:
-            return small_frame(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).option("ignoreCorruptFiles", "true").parquet(*updates)
+        if (updates := self._updates()) and self._is_intact(updates):
+            return self.spark.read.schema(_SCHEMA).parquet(*updates)
+        return small_frame(self.spark, [], _SCHEMA)

@@ -1,94 +1,118 @@
-"""Stored Parquet tables: plain, in numbered versions, or merged partition by partition."""
+"""Stored Parquet tables.
+
+A table is a folder of numbered versions. A version counts only once its marker file is there, so readers see the
+whole of the last good write whatever happens to the next. Earlier versions stay until a retention rule removes them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunelake.session import small_frame
-from tunelake.sources.folders import child_names, exists, removed_on_success
+from tunelake.sources.folders import child_names, exists, locate, read_document, write_document
 
+_MARKER = "_SUCCESS"
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that has to be there."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
-    return spark.read.schema(schema).parquet(path)
 
+@dataclass(frozen=True)
+class Draft:
+    """A version that this run has written, and that readers do not see until it is committed."""
 
-def read_optional_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table; a missing one counts as empty."""
-    return read_table(spark, path, schema) if exists(spark, path) else small_frame(spark, [], schema)
+    folder: str
+    rows: DataFrame
+    row_count: int
 
+    def commit(self, **facts: Any) -> DataFrame:
+        """Make this the table's current version. The facts and the row count are kept in its marker."""
+        write_document(self.rows.sparkSession, f"{self.folder}/{_MARKER}", {"rows": self.row_count} | facts)
+        return self.rows
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace a table and return what is now stored."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    def discard(self) -> None:
+        files, location = locate(self.rows.sparkSession, self.folder)
+        files.delete(location, True)
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace a CSV export, with a header and with text exactly as it is."""
-    writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(path, "overwrite", header=True, escape='"')
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write that made this folder was committed."""
+    return exists(spark, f"{path}/{_MARKER}")
 
 
-def write_partitioned(frame: DataFrame, path: str, partition: str, keep_others: bool = False) -> None:
-    """Replace a partitioned table or, with `keep_others`, just the partitions that `frame` has rows for.
+def commit_facts(spark: SparkSession, version: str) -> dict[str, Any]:
+    """What was recorded when a version was committed."""
+    return read_document(spark, f"{version}/{_MARKER}") or {}
 
-    Rebalancing gives each folder few files while still splitting a very large partition.
-    """
-    writer = frame.hint("rebalance", partition).write.partitionBy(partition).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
+def _version_folders(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in child_names(spark, path) if name.startswith("v") and name[1:].isdigit()]
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the write that made this folder was committed."""
-    return exists(spark, f"{path}/_SUCCESS")
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The committed version folders of a table, oldest first."""
+    return [folder for folder in _version_folders(spark, path) if is_complete(spark, folder)]
 
-def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in child_names(spark, path) if name.startswith("v") and name[1:].isdigit()]
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version's folder. A finished plain Parquet folder counts as the oldest version."""
+    return next((folder for folder in (*_version_folders(spark, path)[::-1], path) if is_complete(spark, folder)), None)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that has to be there. A folder that was never committed is no table."""
+    if not (version := current_version(spark, path)):
+        raise FileNotFoundError(f"No committed table at {path}")
+    return spark.read.schema(schema).parquet(version)
 
-def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """The committed version folders of a table, oldest first."""
-    folders = [f"{path}/{name}" for name in _version_names(spark, path)]
-    return [folder for folder in folders if is_complete(spark, folder)]
+
+def read_optional_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table; before its first commit it counts as empty."""
+    version = current_version(spark, path)
+    return spark.read.schema(schema).parquet(version) if version else small_frame(spark, [], schema)
 
 
-def write_version(frame: DataFrame, path: str) -> DataFrame:
-    """Store the next version of a table and return it. Readers see all of it or none."""
-    spark = frame.sparkSession
-    latest = max((int(name[1:]) for name in _version_names(spark, path)), default=0)
+def draft_table(frame: DataFrame, path: str, partition: str | None = None) -> Draft:
+    """Write the next version of a table without committing it, so that it can be checked first."""
+    spark, written = frame.sparkSession, Observation()
+    latest = max((int(folder.rpartition("/v")[2]) for folder in _version_folders(spark, path)), default=0)
     folder = f"{path}/v{latest + 1:08d}"
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    # Rebalancing gives each partition folder few files while still splitting a very large one.
+    laid_out = frame.hint("rebalance", partition) if partition else frame
+    writer = laid_out.observe(written, F.count("*").alias("rows")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, partitionBy=partition)
+    return Draft(folder, spark.read.schema(frame.schema).parquet(folder), written.get["rows"])
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Replace a table, all or nothing, and return what is now stored."""
+    return draft_table(frame, path).commit()
+
+
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Replace a CSV export, with a header and with text exactly as it is."""
+    writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(path, "overwrite", header=True, escape='"')
 
 
-def read_latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest committed version of a table; empty before the first."""
-    for name in reversed(_version_names(spark, path)):
-        if is_complete(spark, f"{path}/{name}"):
-            return spark.read.schema(schema).parquet(f"{path}/{name}")
-    return small_frame(spark, [], schema)
+def read_growing_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a folder whose writer commits files or partitions one by one; a missing one counts as empty."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_frame(spark, [], schema)
 
 
-def replace_partitions(
-    spark: SparkSession, build: Callable[[], DataFrame], path: str, partition: str, staging: str, step: int
-) -> None:
-    """Replace partitions of a table with rows that `build` may derive from the table itself.
+def replace_partitions(frame: DataFrame, path: str, partition: str, is_replaced: Callable[[str], bool]) -> None:
+    """Replace the partitions whose value, as text, `is_replaced` accepts; those without rows in `frame` are emptied.
 
-    The rows are committed below `staging` before the table is touched. If the swap is interrupted,
-    repeating the same `step` finishes it from that copy, so nothing is lost.
+    Spark stages all new partitions before it touches any, and a run that stops midway can be repeated.
     """
-    earlier = [f"{staging}/{name}" for name in child_names(spark, staging) if name.startswith(f"{step}-")]
-    for staged in earlier:
-        if is_complete(spark, staged):
-            write_partitioned(spark.read.parquet(staged), path, partition, keep_others=True)
-            return
-    rows = build()
-    with removed_on_success(spark, staging, str(step)) as staged:
-        write_partitioned(write_table(rows, staged), path, partition, keep_others=True)
+    written = Observation()
+    values = F.collect_set(F.col(partition).cast("string")).alias("values")
+    writer = frame.hint("rebalance", partition).observe(written, values).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition)
+    for name in child_names(frame.sparkSession, path):
+        column, _, value = name.partition("=")
+        if column == partition and is_replaced(value) and value not in written.get["values"]:
+            frame.drop(partition).limit(0).write.parquet(f"{path}/{name}", "overwrite")

@@ -1,31 +1,30 @@
 """Streaming jobs. Each takes a stream and the folder that holds its output and its progress.
 
-No row is ever too late for these jobs, so none uses a watermark. What a job has to remember is kept
-either in its stored table or in Spark's state store.
+No row is ever too late for these jobs, so none uses a watermark. A batch only appends its own changes and looks
+up its own keys in Spark's state store; it never reads or rewrites what earlier batches stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunelake.functions.times import day_of
 from tunelake.operators import ingestion, listening, monitoring, silver
 from tunelake.operators.joins import look_up
-from tunelake.operators.ranking import keep_first
+from tunelake.operators.ranking import Order
 from tunelake.operators.requests import accepted_requests
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend
 from tunelake.recommender.model import Recommender
-from tunelake.session import temporary_settings
+from tunelake.session import materialize, releasing_stages, temporary_settings
 from tunelake.sources import tables
-from tunelake.sources.folders import removed_on_success
+from tunelake.sources.change_log import ChangeLog
 
 ANSWER_SCHEMA = "request_id bigint, rank int, user_id string, track_id string, score double, reason string"
-# For jobs that remember every request or play: state on local disk, with only its changes uploaded per batch.
+# For jobs that remember every id, request or play: state on local disk, with only its changes uploaded per batch.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,12 +36,13 @@ LARGE_STATE = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and the way to read what it has stored."""
+    """A stream that is ready to start, the way to read what it has stored, and the way to compact that."""
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    compact: Callable[[], None]
     settings: dict[str, str] = field(default_factory=dict)
 
     def with_settings(self, settings: dict[str, str]) -> StreamJob:
@@ -66,139 +66,78 @@ def _ddl(stream: DataFrame) -> str:
     return stream.schema.toNullable().toDDL()
 
 
-def _appending(rows: DataFrame, folder: str) -> StreamJob:
-    """Append rows through the file sink, whose log makes each batch count exactly once."""
-    spark, table = rows.sparkSession, f"{folder}/table"
-    writer = rows.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, writer, folder, lambda: tables.read_optional_table(spark, table, _ddl(rows)))
-
-
-def _counting(counts: DataFrame, folder: str) -> StreamJob:
-    """Store running counts, which grow with the calendar and not the traffic, as a new version per batch."""
-    spark, table = counts.sparkSession, f"{folder}/table"
-
-    def store(batch: DataFrame, _: int) -> None:
-        tables.write_version(batch, table)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamJob(spark, writer, folder, lambda: tables.read_latest_version(spark, table, _ddl(counts)))
-
-
-def _merging(
-    rows: DataFrame, folder: str, partition: str, merge: Callable[[DataFrame, DataFrame], DataFrame], *hidden: str
-) -> StreamJob:
-    """Fold each batch into a partitioned table. `hidden` columns are stored only to settle conflicts.
-
-    `merge` takes the batch and the stored table, and gives the full rows of the partitions that change.
-    """
-    table, schema = f"{folder}/table", _ddl(rows)
-
-    def store(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        stored = tables.read_optional_table(spark, table, schema)
-        tables.replace_partitions(spark, lambda: merge(batch, stored), table, partition, f"{folder}/staging", number)
-
-    def read() -> DataFrame:
-        return tables.read_optional_table(rows.sparkSession, table, schema).drop(partition, *hidden)
-
-    return StreamJob(rows.sparkSession, rows.writeStream.foreachBatch(store), folder, read)
-
-
-def _is_among(dates: DataFrame) -> Column:
-    """A filter on a frame's one date column that prunes partitions. The calendar bounds its values."""
-    return F.col(dates.columns[0]).isin([day for (day,) in dates.distinct().collect()])
+def _logged(rows: DataFrame, folder: str, keys: Sequence[str] = (), order: Order = ()) -> StreamJob:
+    """Append the new or changed rows of each batch to a change log."""
+    table = ChangeLog(rows.sparkSession, f"{folder}/table", _ddl(rows), keys, order)
+    writer = rows.writeStream.outputMode("update").foreachBatch(table.append)
+    return StreamJob(rows.sparkSession, writer, folder, table.read, table.compact)
 
 
 def silver_tracks(raw: DataFrame, folder: str) -> StreamJob:
-    """Keep the silver track table current.
-
-    A track stays under the week in which its first stored record landed. Repeats nearly always lose to
-    the stored record, so a batch reads just the keys of earlier weeks and rewrites only those that change.
-    """
-    usable = raw.where(silver.is_usable("tracks")).withColumn("week", F.trunc(day_of("landed_at"), "week"))
-
-    def merge(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        place = F.struct(*silver.FILE_ORDER)
-        held = stored.select("track_id", place.alias("held_place"), F.col("week").alias("held_week"))
-        winners = (
-            keep_first(batch, ["track_id"], silver.FILE_ORDER)
-            .join(held, "track_id", "left")
-            .where(F.isnull("held_week") | (place < F.col("held_place")))
-            .withColumn("week", F.coalesce("held_week", "week"))
-            .select(*batch.columns)
-        )
-        changing = stored.where(_is_among(winners.select("week")))
-        return changing.join(winners.select("track_id"), "track_id", "left_anti").unionByName(winners)
-
-    tracks = silver.flatten_tracks(usable, *silver.FILE_ORDER, "week")
-    return _merging(tracks, folder, "week", merge, *silver.FILE_ORDER)
+    """Keep the silver track table current. A late record still wins if it comes first by path and position."""
+    tracks = silver.flatten_tracks(raw.where(silver.is_usable("tracks")), *silver.FILE_ORDER)
+    job = _logged(tracks, folder, ["track_id"], silver.FILE_ORDER)
+    return replace(job, read=lambda: job.read().drop(*silver.FILE_ORDER))
 
 
 def listening_facts(history: DataFrame, dim_tracks: DataFrame, folder: str) -> StreamJob:
-    """Keep the play fact current, reading and rewriting only the play dates that a batch touches."""
+    """Keep the play fact current under late, repeated and corrected deliveries."""
     described = dim_tracks.select("track_id", "primary_artist_id", "primary_genre")
-    plays = (
-        look_up(history.where(listening.is_valid_play()), described, "track_id")
-        .select(*listening.PLAY_COLUMNS, "primary_artist_id", "primary_genre", "landed_at")
-        .withColumn("play_date", day_of("played_at"))
+    plays = look_up(history.where(listening.is_valid_play()), described, "track_id").select(
+        *listening.PLAY_COLUMNS, "primary_artist_id", "primary_genre", "landed_at"
     )
-
-    def merge(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return listening.latest_deliveries(batch.unionByName(stored.where(_is_among(batch.select("play_date")))))
-
-    return _merging(plays, folder, "play_date", merge, "landed_at")
+    job = _logged(plays, folder, listening.PLAY_KEY, listening.delivery_order())
+    return replace(job, read=lambda: job.read().drop("landed_at"))
 
 
 def new_ids(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob:
-    """Announce each track and artist id that is not `known` once, when it first appears.
+    """Announce each track and artist id once, when it first appears, unless it was `known` at the first start.
 
-    Earlier batches' announcements serve as the memory. A batch's mentions are reduced to distinct ids
-    before they are shuffled, so an artist credited everywhere costs no more than any other.
+    The known ids enter the state with the first batch. The state is an aggregate, so a batch's mentions are
+    merged before they are shuffled, and an artist credited everywhere costs no more than any other.
     """
-    mentions, table = ingestion.mentioned_ids(pages), f"{folder}/table"
-    keys, schema = mentions.columns, f"{_ddl(mentions)}, batch bigint"
-
-    def announce(batch: DataFrame, number: int) -> None:
-        announced = tables.read_optional_table(batch.sparkSession, table, schema).where(F.col("batch") < number)
-        seen = known.select(*keys).unionByName(announced.select(*keys))
-        tables.write_table(batch.distinct().join(seen, keys, "left_anti"), f"{table}/batch={number}")
-
-    def read() -> DataFrame:
-        return tables.read_optional_table(pages.sparkSession, table, schema).drop("batch")
-
-    return StreamJob(pages.sparkSession, mentions.writeStream.foreachBatch(announce), folder, read)
+    spark, mentions, start = pages.sparkSession, ingestion.mentioned_ids(pages), f"{folder}/known"
+    if not tables.current_version(spark, start):
+        tables.write_table(known.select(*mentions.columns), start)
+    listed = spark.readStream.schema(_ddl(mentions)).parquet(tables.current_version(spark, start))
+    sightings = mentions.unionByName(listed.withColumn("listed", F.lit(True)), allowMissingColumns=True)
+    # In a stream this is the time of the batch, which a replay repeats.
+    sightings = sightings.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")) & (F.count("listed") == 0)
+    announced = sightings.groupBy(*mentions.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    return _logged(announced, folder).with_settings(LARGE_STATE)
 
 
 def batch_quality(raw_features: DataFrame, folder: str) -> StreamJob:
     """Keep the hourly share of unusable audio feature records current."""
-    return _counting(silver.hourly_drop_rate(raw_features), folder)
+    return _logged(silver.hourly_drop_rate(raw_features), folder, ["landed_hour"], [F.desc("batch")])
 
 
 def hourly_listening(history: DataFrame, folder: str) -> StreamJob:
     """Keep the plays per hour and listening context current."""
-    return _counting(listening.hourly_plays(history), folder).with_settings(LARGE_STATE)
+    job = _logged(listening.hourly_plays(history), folder, ["hour_start", "context_type"], [F.desc("batch")])
+    return job.with_settings(LARGE_STATE)
 
 
 def deadline_alerts(runs: DataFrame, folder: str) -> StreamJob:
-    """Log every attempt that ends after its stage's deadline."""
-    return _appending(monitoring.late_attempts(runs), folder)
+    """Log every attempt that ends after its stage's deadline. The file sink counts each batch exactly once."""
+    spark, alerts, table = runs.sparkSession, monitoring.late_attempts(runs), f"{folder}/table"
+    writer = alerts.writeStream.format("parquet").option("path", table)
+    return StreamJob(spark, writer, folder, lambda: tables.read_growing_folder(spark, table, _ddl(alerts)), lambda: None)
 
 
 def recommendations(
     requests: DataFrame, model: Recommender, folder: str, collab_weight: float = COLLAB_WEIGHT
 ) -> StreamJob:
     """Answer each valid request once. A batch has a folder of its own, so replaying it doubles nothing."""
-    spark, table = requests.sparkSession, f"{folder}/table"
+    spark = requests.sparkSession
+    table = ChangeLog(spark, f"{folder}/table", ANSWER_SCHEMA)
 
+    @releasing_stages()
     def answer(batch: DataFrame, number: int) -> None:
         # Storing the batch updates the deduplication state exactly once. The answers are then planned in the
         # caller's session, because that of a stateful stream has adaptive execution turned off.
-        with removed_on_success(spark, f"{folder}/staging", str(number)) as staged:
-            tables.write_table(batch, staged)
-            answers = recommend(tables.read_table(spark, staged, batch.schema), model, collab_weight)
-            tables.write_table(answers, f"{table}/batch={number}")
-
-    def read() -> DataFrame:
-        return tables.read_optional_table(spark, table, ANSWER_SCHEMA).drop("batch")
+        table.append(recommend(materialize(batch, spark), model, collab_weight), number)
 
-    return StreamJob(spark, accepted_requests(requests).writeStream.foreachBatch(answer), folder, read, LARGE_STATE)
+    writer = accepted_requests(requests).writeStream.foreachBatch(answer)
+    return StreamJob(spark, writer, folder, table.read, table.compact, LARGE_STATE)
