@@ -82,9 +82,12 @@ def test_the_report_on_odd_texts_and_odd_items(spark, folder_of):
 @pytest.mark.parametrize("block_bytes", [400, 10_000])
 def test_coverage_limits_hold_however_the_items_are_split(spark, block_bytes):
     draw = random.Random(2)
-    items, texts = list(enumerate(babble(draw, 20) for _ in range(25))), [babble(draw, 150) for _ in range(60)] + ODD_TEXTS
+    items = list(enumerate(babble(draw, 20) for _ in range(25)))
+    texts = [babble(draw, 150) for _ in range(60)] + ODD_TEXTS
     limits = {"window": 5, "coverage": 0.75}
-    found = by_id(find_leaks(documents(spark, texts), table(spark, "benchmark", items), block_bytes=block_bytes, **limits))
+    found = by_id(
+        find_leaks(documents(spark, texts), table(spark, "benchmark", items), block_bytes=block_bytes, **limits)
+    )
     for number, _, hit, item_ids in plain_leaks(dict(enumerate(texts)), items, **limits):
         leaks = found[number]["leaks"]
         assert [at for leak in leaks for at in range(leak["start"], leak["end"])] == hit

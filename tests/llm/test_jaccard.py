@@ -40,7 +40,9 @@ def test_odd_texts_ties_chains_and_very_long_texts(spark, folder_of):
     at_the_threshold = [" ".join(words[:8]), " ".join(words[:9]), " ".join(words[:7])]
     chain = [" ".join(words[start : start + 104]) for start in range(290, 9, -10)]
     short = ["a b", "A\tB\n", "a b c", "é", "É", "a a a a a", "a a a a a a a", "a a a a"]
-    folder = folder_of(documents=enumerate([*ODD_TEXTS * 2, *at_the_threshold, *chain, *short, long, edited(long, 1, 99)], -5))
+    folder = folder_of(
+        documents=enumerate([*ODD_TEXTS * 2, *at_the_threshold, *chain, *short, long, edited(long, 1, 99)], -5)
+    )
     assert by_id(queries.near_duplicate_groups(spark, folder)) == all_pairs(stored_texts(folder))
 
 
@@ -64,6 +66,8 @@ def test_only_groups_whose_union_could_hold_a_partner_are_opened(spark):
 
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(1).sample(range(60), 60)
-    links = small_frame(spark, [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (7, 7)], "a long, b long")
+    links = small_frame(
+        spark, [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (7, 7)], "a long, b long"
+    )
     found = smallest_reachable(links).groupBy("component").agg(F.count("*"))
     assert tuples(found) == [(0, 60), (100, 301)]

@@ -88,7 +88,8 @@ def test_the_sample_keeps_its_bound_and_every_language(spark):
 
 def test_held_out_labels_are_not_learned(spark, folder_of):
     rows = [(number, prose(number, 30), "aa" if zlib.crc32(b"%d" % number) % 5 else "leak") for number in range(40)]
-    assert {row["lang_pred"] for row in by_id(queries.language_report(spark, folder_of(documents=rows))).values()} == {"aa"}
+    report = by_id(queries.language_report(spark, folder_of(documents=rows)))
+    assert {row["lang_pred"] for row in report.values()} == {"aa"}
 
 
 def test_held_out_accuracy_on_the_corpus(spark, data_dir):

@@ -40,7 +40,10 @@ def test_the_report_on_the_corpus(spark, data_dir):
 def test_the_report_on_odd_texts_and_on_shuffled_fragments(spark, folder_of):
     draw = random.Random(1)
     pieces = ["CC", "by", "General Public", "license", "all_rights", "RESERVED", "é", "😀", "lİcense"]
-    texts = ["".join(word + draw.choice([" ", "-", "\n", "", " "]) for word in draw.choices(pieces, k=30)) for _ in range(300)]
+    texts = [
+        "".join(word + draw.choice([" ", "-", "\n", "", " "]) for word in draw.choices(pieces, k=30))
+        for _ in range(300)
+    ]
     very_long = "cc by " * 30_000 + prose(1, 100_000) + " all rights reserved"
     assert_report_matches(spark, folder_of(documents=enumerate([*ODD_TEXTS, "cc by", very_long, *texts])))
 
@@ -59,6 +62,8 @@ def test_an_edited_notice_is_one_span_across_neighbouring_diagonals(spark):
 
 def test_overlapping_places_all_count_also_when_the_templates_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(licenses, "BROADCAST_GRAMS", 0)
-    templates = [Template("echo", "la la la la", exact=True), Template("word", "Über", exact=True), Template("none", "!")]
+    templates = [
+        Template("echo", "la la la la", exact=True), Template("word", "Über", exact=True), Template("none", "!")
+    ]
     found = by_id(find_licenses(documents(spark, ["la la la la la Über über la la la"]), templates))[0]["matches"]
     assert [(match["label"], match["start"]) for match in found] == [("echo", 0), ("echo", 1), ("word", 5)]

@@ -47,7 +47,8 @@ def test_small_empty_and_null_sources_beside_a_hot_one(spark, folder_of):
 
 
 def test_pivoting_keeps_the_mass_and_each_documents_expectation():
-    draw, copies, sizes = np.random.default_rng(0), np.array([0.2, 1.5, 2.9, 1.0, 0.5, 0.5]), np.array([3, 10, 1, 7, 4, 4])
+    draw = np.random.default_rng(0)
+    copies, sizes = np.array([0.2, 1.5, 2.9, 1.0, 0.5, 0.5]), np.array([3, 10, 1, 7, 4, 4])
     outcomes = np.array([mixing.pivot(copies, sizes, draw.integers(0, 2**64, 6, np.uint64)) for _ in range(3000)])
     assert np.allclose(outcomes @ sizes, copies @ sizes) and (np.sum(outcomes % 1 > 0, axis=1) <= 1).all()
     assert (np.abs(outcomes - copies) < 1).all() and np.abs(outcomes.mean(axis=0) - copies).max() < 0.03

@@ -6,20 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, prose, rows_of, table, with_clashing_columns
-from tunelake.llm import decontamination, jaccard, language, licenses, mixing, pii, quality, queries, repeats, secret_scan
-
-REPORTS = [
-    queries.secret_report,
-    queries.personal_data_report,
-    queries.language_report,
-    queries.nearest_neighbours,
-    queries.quality_scores,
-    queries.license_report,
-    queries.source_mix,
-    queries.repeat_report,
-    queries.contamination_report,
-    queries.near_duplicate_groups,
-]
+from tunelake.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    pii,
+    quality,
+    queries,
+    repeats,
+    secret_scan,
+)
+
 # The credential and the address are made up for the test.
 TEXT = f"{prose(1, 60)} token=abcdefgh x@example.com all rights reserved"
 PLAIN = [(1, TEXT, "aa", "web", 1), (2, f"{TEXT} more", None, None, None), (3, None, None, "web", None)]
@@ -46,7 +45,7 @@ ROW_BY_ROW = {
 BY_ID = [licenses.find_licenses, mixing.plan_cycled_mix, repeats.remove_repeats, jaccard.similar_documents]
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", queries.REPORTS)
 def test_empty_tables_give_no_rows(spark, folder_of, report):
     assert rows_of(report(spark, folder_of())) == []
 

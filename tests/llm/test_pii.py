@@ -79,11 +79,15 @@ def test_the_classifier_adds_spans_that_no_strict_pattern_finds(spark):
         "Write to kim [at] example [dot] com.": [("email", "kim [at] example [dot] com")],
         "The patient lives at 12 Maple Street now.": [("address", "12 Maple Street")],
     }
-    harmless = ["See the General Public License.", "Quote order 000-12-3456.", "Chapter 12 Green Fields", "Part 120 450 300"]
+    harmless = [
+        "See the General Public License.", "Quote order 000-12-3456.", "Chapter 12 Green Fields", "Part 120 450 300"
+    ]
     texts = [*personal, *harmless]
     docs = documents(spark, texts * 20)
     found = by_id(redact_personal_data(docs, train_span_classifier(docs)))
-    assert [found_values(text, found[at]["spans"]) for at, text in enumerate(texts)] == [personal.get(t, []) for t in texts]
+    assert [found_values(text, found[at]["spans"]) for at, text in enumerate(texts)] == [
+        personal.get(t, []) for t in texts
+    ]
     assert found[0]["text"] == "Dear [name], thanks."
 
 

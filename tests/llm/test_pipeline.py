@@ -32,7 +32,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder_
         before, kept = by_id(docs), materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         after, docs = by_id(kept), kept
-        changes.append({number: after.get(number, {}).get("text") for number in before if before[number] != after.get(number)})
+        changes.append(
+            {number: after.get(number, {}).get("text") for number in before if before[number] != after.get(number)}
+        )
     assert changes == [
         {40: None, 41: None},
         {42: None, 43: None},
@@ -44,7 +46,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder_
     assert all(row["text"] == after[row["doc_id"]]["text"] for row in mixed)
     # The very long text makes its source so large that the other two stop at three copies.
     copies = Counter(row["doc_id"] for row in mixed)
-    assert all(copies[number] == 3 for number in after if number % 3) and max(copies[number] for number in range(0, 31, 3)) == 1
+    assert all(copies[number] == 3 for number in after if number % 3)
+    assert max(copies[number] for number in range(0, 31, 3)) == 1
 
 
 def test_a_run_on_the_corpus_leaves_no_exact_copies_and_no_keys(spark, data_dir):

@@ -75,4 +75,5 @@ def test_held_out_accuracy_on_the_corpus(spark, data_dir):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in report.values())
     tested = [row for row in stored_rows(data_dir, "labels") if report[row["doc_id"]]["held_out"]]
     for label, least in ((1, 0.95), (0, 0.7)):
-        assert np.mean([report[row["doc_id"]]["predicted"] == label for row in tested if row["quality"] == label]) >= least
+        right = [report[row["doc_id"]]["predicted"] == label for row in tested if row["quality"] == label]
+        assert np.mean(right) >= least

@@ -17,7 +17,9 @@ from tunelake.llm.arrays import packed
 from tunelake.llm.repeats import passage_places, remove_repeats
 from tunelake.llm.run_index import RunIndex
 
-PASSAGES = st.lists(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=30).map(bytes), min_size=1, max_size=6)
+PASSAGES = st.lists(
+    st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=30).map(bytes), min_size=1, max_size=6
+)
 
 
 def removal_masks(texts, size):
@@ -84,7 +86,9 @@ def test_the_report_on_odd_texts_and_at_the_length_limit(spark, folder_of):
 def test_crowded_anchors_are_split_without_changing_the_result(spark, crowd):
     draw, common = random.Random(1), prose(0, 12)
     texts = [prose(1, 40)] * 30 + [edited(prose(2, 60), seed, 3) for seed in range(30)]
-    texts += [prose(seed, 4) + common[draw.randrange(30) : draw.randrange(30, 80)] + prose(-seed, 4) for seed in range(3, 90)]
+    texts += [
+        prose(seed, 4) + common[draw.randrange(30) : draw.randrange(30, 80)] + prose(-seed, 4) for seed in range(3, 90)
+    ]
     found = by_id(remove_repeats(documents(spark, texts), min_bytes=40, block_passages=50, crowd=crowd))
     for number, removed, kept in removal_masks(dict(enumerate(texts)), 40):
         assert found[number]["kept"] == kept

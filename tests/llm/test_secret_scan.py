@@ -45,10 +45,14 @@ def test_the_report_on_the_corpus(spark, data_dir):
 
 def test_the_report_on_odd_texts_and_on_shuffled_fragments(spark, folder_of):
     draw = random.Random(1)
-    pieces = ["token", "PassWord", "api_key", "=", ": ", '"', "AKIA", "ABCD1234", "0a1b2c3d4e5f", "😀", " ", "é\n", "ſecret"]
+    pieces = [
+        "token", "PassWord", "api_key", "=", ": ", '"', "AKIA", "ABCD1234", "0a1b2c3d4e5f", "😀", " ", "é\n", "ſecret"
+    ]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(300)]
     very_long = "😀 token=abcdef " * 20_000
-    assert_report_matches(spark, folder_of(documents=enumerate([*ODD_TEXTS, "token=token: abcdefgh", very_long, *texts])))
+    assert_report_matches(
+        spark, folder_of(documents=enumerate([*ODD_TEXTS, "token=token: abcdefgh", very_long, *texts]))
+    )
 
 
 @pytest.mark.parametrize("letters", CLASSES, ids=lambda letters: letters.kind)
@@ -58,7 +62,9 @@ def test_incremental_entropy_equals_a_recount_of_every_window(spark, letters):
 
     draw = random.Random(2)
     values = ["".join(draw.choices(letters.alphabet[: draw.randint(1, 66)], k=draw.randint(1, 70))) for _ in range(80)]
-    peaks = by_id(documents(spark, values).select("doc_id", peak_entropy(F.col("text"), letters.alphabet).alias("peak")))
+    peaks = by_id(
+        documents(spark, values).select("doc_id", peak_entropy(F.col("text"), letters.alphabet).alias("peak"))
+    )
     for number, value in enumerate(values):
         expected = max((entropy(value[at : at + WINDOW]) for at in range(len(value) - WINDOW + 1)), default=0)
         assert peaks[number]["peak"] == pytest.approx(expected, abs=1e-9)
@@ -74,7 +80,8 @@ def test_random_keys_of_every_class_are_found(spark):
 
 def test_a_window_finds_a_key_inside_monotonous_padding(spark):
     padded = "z" * 300 + RANDOM_KEY + "z" * 300
-    assert found_values(padded, by_id(find_secrets(documents(spark, [padded])))[0]["spans"]) == [("entropy_base64", padded)]
+    spans = by_id(find_secrets(documents(spark, [padded])))[0]["spans"]
+    assert found_values(padded, spans) == [("entropy_base64", padded)]
 
 
 def test_the_allow_list_suppresses_only_entropy_findings(spark):

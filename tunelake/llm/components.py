@@ -22,7 +22,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     The number of passes grows with the logarithm of a component's size, and no neighbourhood is ever gathered.
     """
     ends = links.columns
-    edges = store(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).where("node > other").distinct())
+    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    edges = store(downward.where(F.col("node") > F.col("other")).distinct())
     while True:
         both_ways = edges.union(edges.select("other", "node"))
         smallest = F.least("node", F.min("other")).alias("component")

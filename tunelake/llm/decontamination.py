@@ -106,7 +106,8 @@ def _joined(leaks: Column) -> Column:
             lambda first, last: leaks[first].withField("end", reach[last + 1]).withField("byte_end", byte_reach[last]),
         )
 
-    return let(reaches(leaks), lambda reach: let(running(leaks["byte_end"], F.greatest), lambda ends: join(reach, ends)))
+    byte_reaches = running(leaks["byte_end"], F.greatest)
+    return let(reaches(leaks), lambda reach: let(byte_reaches, lambda byte_reach: join(reach, byte_reach)))
 
 
 def _combined(earlier: Column, later: Column) -> Column:
@@ -115,7 +116,12 @@ def _combined(earlier: Column, later: Column) -> Column:
 
 
 def _with_findings(
-    docs: DataFrame, name: str, benchmark: DataFrame, window: int = 10, coverage: float = 1.0, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    name: str,
+    benchmark: DataFrame,
+    window: int = 10,
+    coverage: float = 1.0,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("The window must be at least 1 and the coverage above 0 and at most 1")

@@ -39,7 +39,9 @@ def _classes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """One stored row per distinct set that could link, with its number of `copies`; and each document's class."""
     is_whole = F.size("tokens") == F.col("n_shingles")
     signature = F.when(is_whole, F.sha2(F.col("tokens").cast("string"), 256)).otherwise(F.col("doc_id").cast("string"))
-    able = sets.where((F.col("n_shingles") > 0) & (100 * F.size("tokens").cast("long") >= percent * F.col("n_shingles")))
+    able = sets.where(
+        (F.col("n_shingles") > 0) & (100 * F.size("tokens").cast("long") >= percent * F.col("n_shingles"))
+    )
     signed = store(able.select("doc_id", signature.alias("signature")))
     classes = store(signed.groupBy("signature").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
     representatives = able.join(classes.select(F.col("class_id").alias("doc_id"), "copies"), "doc_id")
@@ -85,7 +87,12 @@ def qualifying_groups(members: DataFrame, unions: DataFrame, percent: int) -> Da
     spare = F.col("spare")
     looked_up = F.filter("outward", lambda entry, at: (at <= spare) | (at <= 2 * spare) & (entry["breadth"] <= _RARE))
     probes = outward.withColumn("outward", looked_up["token"]).select(
-        "doc_id", "n_shingles", "load", "group", (F.size("outward") - spare).alias("hits"), F.explode("outward").alias("token")
+        "doc_id",
+        "n_shingles",
+        "load",
+        "group",
+        (F.size("outward") - spare).alias("hits"),
+        F.explode("outward").alias("token"),
     )
     sizes_fit = (F.col("most") >= F.col("n_shingles")) & (percent * F.col("least") <= 100 * F.col("n_shingles"))
     hits = probes.join(cells, "token").where((F.col("other") != F.col("group")) & sizes_fit)
@@ -126,7 +133,8 @@ def _open_group(sets: pa.Table, percent: int) -> pa.Table:
     if len(sets) < 2:
         return pa.table({})
     ids, sizes, copies, is_member, asks = (sets[name].to_numpy() for name in (*_SET[:3], "is_member", "asks"))
-    members, overlaps, place = np.flatnonzero(is_member), _overlaps(sets, is_member), np.argsort(np.lexsort((ids, sizes)))
+    members, overlaps = np.flatnonzero(is_member), _overlaps(sets, is_member)
+    place = np.argsort(np.lexsort((ids, sizes)))
     linked = (100 + percent) * overlaps >= percent * (sizes[:, None] + sizes[members])
     linked &= asks[:, None] & (place[:, None] < place[members])
     links = linked @ copies[members]
@@ -179,7 +187,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     outcomes = classes.join(components.join(links, "class_id").hint("rebalance"), "class_id", "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     return sets.join(outcomes, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"), n_links.alias("n_links")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component", "class_id", "doc_id").alias("component_id"),
+        n_links.alias("n_links"),
     )
 
 

@@ -90,7 +90,8 @@ class LanguageModel:
             distinct, holders = runs(pairs >> _ROW_BITS)
             rows = pairs & (1 << _ROW_BITS) - 1
             for column, tree in enumerate(self.trees.values()):
-                bits[:, column] += np.bincount(rows, np.repeat(tree.code_lengths(distinct), holders) * times, len(texts))
+                costs = np.repeat(tree.code_lengths(distinct), holders)
+                bits[:, column] += np.bincount(rows, costs * times, len(texts))
         return bits
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -143,7 +144,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "bits_per_byte")})
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits: float = 8) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits: float = 8
+) -> DataFrame:
     """The rows whose text is in a learned language: one that is likely enough and whose model compresses it."""
     prediction = apply_to_texts(docs.sparkSession, model, LanguageModel.predict, _PREDICTION)
     return docs.where((prediction["score"] >= min_score) & (prediction["bits_per_byte"] <= max_bits))

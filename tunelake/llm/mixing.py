@@ -50,7 +50,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     Sources split `share` of all words by weight. A target stops at `max_copies` times the source, and the excess
     goes to the others by weight until none is above. A source without a positive weight gets nothing.
     """
-    totals = _by_source(sizes).groupBy("key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    counted = F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    totals = _by_source(sizes).groupBy("key", "source").agg(*counted)
     usable = _by_source(weights).where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     weighted = totals.join(usable.groupBy("key").agg(F.max("weight").alias("weight")), "key", "left")
     sources, measured = store_measured(weighted.fillna(0, "weight"), words=F.sum("source_size"))
@@ -61,7 +62,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
         figures = F.count_if(above), F.sum(F.when(above, ceiling)), F.sum(F.when(~above, weight))
         stopped, stopped_words, open_weight = sources.agg(*figures).first()
         if stopped <= stopped_before or not open_weight:
-            return sources.select("source", "source_size", "documents", F.least(level * weight, ceiling).alias("target"))
+            target = F.least(level * weight, ceiling).alias("target")
+            return sources.select("source", "source_size", "documents", target)
         level, stopped_before = (share * measured["words"] - (stopped_words or 0)) / open_weight, stopped
 
 
@@ -107,10 +109,12 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
     while parts_for(measured["most"], reach) > 1:
         reach *= fan_in
         node = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("documents") / reach))
-        placed = level.where(~is_whole).withColumns({"node": node, "draw": F.xxhash64("doc_id", F.lit(seed), F.lit(reach))})
+        draw = F.xxhash64("doc_id", F.lit(seed), F.lit(reach))
+        placed = level.where(~is_whole).withColumns({"node": node, "draw": draw})
         level = store(placed.groupBy("source", "node").applyInArrow(_pivot_node, placed.schema.toNullable()))
         levels.append(level)
-    settled = union_all(part.select(*_PLAN, "copies") for part in [*(low.where(is_whole) for low in levels[:-1]), level])
+    below_root = [lower.where(is_whole) for lower in levels[:-1]]
+    settled = union_all(part.select(*_PLAN, "copies") for part in [*below_root, level])
     copies = F.round("copies").cast("int")
     plan = store(settled.select(*_PLAN, copies.alias("copies"), (copies * F.col("size")).alias("taken")))
     release(*levels)

@@ -59,7 +59,8 @@ def estimate_reliabilities(
         personal = _sigmoid(_logit(shares)[kinds] + votes @ _logit(reliabilities))
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
         true = np.bincount(kinds, counts * personal, len(KINDS))
-        reliabilities = np.clip((right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES), *_RELIABILITY_RANGE)
+        accuracies = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES)
+        reliabilities = np.clip(accuracies, *_RELIABILITY_RANGE)
         shares = np.clip((true + _PRIOR_VOTES * _PRIOR_SHARE) / (proposed + _PRIOR_VOTES), *_SHARE_RANGE)
     return reliabilities, shares, personal
 

@@ -47,7 +47,8 @@ def subwords(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray,
     """
     rows, words = np.arange(len(texts)), Words(texts, NOT_SPACE)
     yield rows, np.zeros(len(texts), np.int64)
-    yield np.repeat(rows, words.counts), (scramble(words.hashes()) >> np.uint64(64 - settings.bucket_bits)).view(np.int64)
+    word_buckets = scramble(words.hashes()) >> np.uint64(64 - settings.bucket_bits)
+    yield np.repeat(rows, words.counts), word_buckets.view(np.int64)
     plain = [(text or b"").translate(_BLANKS).decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
     letters = np.frombuffer(f" {' '.join(plain)}{' ' * settings.longest_gram}".encode("utf-32-le"), np.uint32)
     offsets = offsets_of([len(text) + 1 for text in plain])
@@ -75,7 +76,7 @@ class QualityModel(NamedTuple):
     output: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """The probability of label 1. The output is linear, so it is applied to the vectors before they are averaged."""
+        """The probability of label 1. The output is linear, so it can be applied before the mean is taken."""
         margins = (self.vectors @ (self.output[:, 1] - self.output[:, 0])).astype(np.float64)
         sums, counts = np.zeros((2, len(texts)))
         for rows, buckets in subwords(texts, self.settings):
@@ -91,7 +92,8 @@ class QualityModel(NamedTuple):
         """The model after one pass over (doc_id, text, label) rows, with a rate that falls to 0 over all passes."""
         settings, vectors, output = self.settings, self.vectors.copy(), self.output.copy()
         ordered = examples.sort_by("doc_id")
-        texts, wanted = ordered["text"].combine_chunks(), np.eye(_CLASSES, dtype=np.float32)[ordered["label"].to_numpy()]
+        texts = ordered["text"].combine_chunks()
+        wanted = np.eye(_CLASSES, dtype=np.float32)[ordered["label"].to_numpy()]
         bags = [self._bag(texts[row : row + 1]) for row in range(len(texts))]
         steps = max(settings.steps_per_pass, len(bags))
         order = np.random.default_rng([settings.seed, passes_done]).permutation(steps) % len(bags)
@@ -136,7 +138,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
     chosen = bounded_sample(sized, F.lit("all"), F.col("bytes"), settings.sample_bytes)
     examples = texts.join(F.broadcast(chosen), "doc_id").withColumn("label", F.col("label").cast("int"))
     sample, measured = store_measured(examples, bytes=F.sum("bytes"))
-    shards = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(parts_for(measured["bytes"], settings.shard_bytes))))
+    shard_count = parts_for(measured["bytes"], settings.shard_bytes)
+    shards = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shard_count)))
     output = np.random.default_rng(settings.seed).normal(size=(settings.dimensions, _CLASSES)).astype(np.float32)
     model = QualityModel(settings, np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32), output)
     for passes_done in range(settings.passes):

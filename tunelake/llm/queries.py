@@ -126,3 +126,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and its number of direct links."""
     return jaccard.similar_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+REPORTS = (
+    secret_report,
+    personal_data_report,
+    language_report,
+    nearest_neighbours,
+    quality_scores,
+    license_report,
+    source_mix,
+    repeat_report,
+    contamination_report,
+    near_duplicate_groups,
+)

@@ -84,7 +84,9 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
         counts, enters, leaves = before["counts"], step["enters"], step["leaves"]
         entering, leaving = counts[enters], F.coalesce(F.get(counts, leaves), F.lit(0))
         change = term(entering + 1) - term(entering) + term(leaving - 1) - term(leaving)
-        moved = F.transform(counts, lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int"))
+        moved = F.transform(
+            counts, lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int")
+        )
         return let(
             before["total"] + F.when(enters == leaves, 0.0).otherwise(change),
             lambda total: state(

@@ -52,7 +52,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def as_spans(found: Column, rank: int, kind: str) -> Column:
-    return F.transform(found, lambda match: F.struct(match["start"], F.lit(rank), match["end"], F.lit(kind))).cast(SPANS)
+    spans = F.transform(found, lambda match: F.struct(match["start"], F.lit(rank), match["end"], F.lit(kind)))
+    return spans.cast(SPANS)
 
 
 def reaches(spans: Column) -> Column:
@@ -79,4 +80,5 @@ def redact(text: Column, spans: Column) -> Column:
 
 def describe(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
