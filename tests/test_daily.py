@@ -49,7 +49,9 @@ def test_only_valid_and_fresh_dates_publish_and_a_repeat_doubles_nothing(spark,
 def test_the_whole_row_of_the_latest_date_reaches_gold_once(spark, tmp_path):
     later = NOON + timedelta(1)
     records = {
-        "tracks": [track("t1"), track("t1", "a2", popularity=None, landed_at=later), track("t1", landed_at=later), track("t2")],
+        "tracks": [
+            track("t1"), track("t1", "a2", popularity=None, landed_at=later), track("t1", landed_at=later), track("t2")
+        ],
         "audio_features": [measures("t1"), measures("t1", tempo=150.0, landed_at=later)],
         "artists": [artist("a2"), artist("a2", genres=["jazz"], popularity=50, landed_at=later)],
     }

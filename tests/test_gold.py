@@ -65,7 +65,9 @@ def test_publishing_again_replaces_named_tables(spark, silver, tmp_path):
 def test_a_task_that_fails_inside_a_write_leaves_every_earlier_table_whole(spark, silver, tmp_path):
     models = gold_models(silver)
     gold.write_tables(spark, models, str(tmp_path))
-    replacements = {"dim_tracks": models["dim_tracks"].limit(1), "dim_artists": failing_in_a_task(models["dim_artists"])}
+    replacements = {
+        "dim_tracks": models["dim_tracks"].limit(1), "dim_artists": failing_in_a_task(models["dim_artists"])
+    }
     with pytest.raises(Exception, match="disk full"):
         gold.write_tables(spark, replacements, str(tmp_path))
     assert [gold.read_stored(spark, str(tmp_path), name).count() for name in models] == [4, 3, 1]
@@ -85,7 +87,9 @@ def test_a_track_row_stored_twice_multiplies_no_fact(silver):
 
 def test_the_play_fact_reports_what_it_left_out(spark, silver, tmp_path, caplog):
     play = {"user_id": "u", "track_id": "t1", "played_at": NOON, "ms_played": 5}
-    history = input_rows(spark, "listening_history", [play] * 4 + [play | {"track_id": "?"}] * 2 + [play | {"ms_played": -1}])
+    history = input_rows(
+        spark, "listening_history", [play] * 4 + [play | {"track_id": "?"}] * 2 + [play | {"ms_played": -1}]
+    )
     with caplog.at_level("INFO", "tunelake"):
         assert gold.build_listening_fact(history, silver["tracks"], str(tmp_path)).count() == 1
     assert "1 invalid, 2 unmatched, 3 duplicates" in caplog.text

@@ -126,6 +126,7 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, pages, responses, tmp
     earlier.write_text(json.dumps([track("t1", popularity=101)]))
     failed = refresh_catalog(pages, responses, lake, "run")
     assert [row.status for row in failed] == ["written"] * 3 + ["failed"] + ["not_run"] * 6
+    earlier.write_text(json.dumps([track("t9", popularity=101)]))
     assert main(["silver", "--lake", str(tmp_path)]) == 1
 
     earlier.write_text(json.dumps([track("t1", name="already there")]))

@@ -93,7 +93,9 @@ def test_a_thousand_profiles_train_and_serve(spark, tmp_path):
     expected = truncated((raw - raw.min(axis=1, keepdims=True)) / np.ptp(raw, axis=1, keepdims=True), 20)
     assert np.abs(dense(model.predictions()) - expected).max() < 1e-8
     asked = [(user, f"u{user:03d}", 1, []) for user in range(1000)]
-    answers = recommend(small_frame(spark, asked, "request_id bigint, user_id string, n int, seeds array<string>"), model)
+    answers = recommend(
+        small_frame(spark, asked, "request_id bigint, user_id string, n int, seeds array<string>"), model
+    )
     assert [int(name[1:]) for _, name in tuples(answers, "user_id", "track_id")] == expected.argmax(axis=1).tolist()
 
 

@@ -60,10 +60,16 @@ def test_filters_and_columns_reach_the_scan(plan):
 
 
 def test_both_track_joins_of_the_explanations_split_a_hot_track(session, capsys):
-    asked = session.range(0, 20_000, 1, 8).selectExpr("id AS request_id", "if(id % 20 = 0, string(id % 997), '0') AS track_id")
+    asked = session.range(0, 20_000, 1, 8).selectExpr(
+        "id AS request_id", "if(id % 20 = 0, string(id % 997), '0') AS track_id"
+    )
     tracks = session.range(1000).selectExpr("string(id) AS track_id", f"array_repeat(1D, {WIDTH}) AS vector")
-    answers, requests = asked.selectExpr("*", "1 AS rank", "'hybrid' AS reason"), asked.selectExpr("*", "array(track_id) AS seeds")
-    explained = explain(answers, requests, ContentModel(None, tracks), tracks.selectExpr("track_id", "track_id AS primary_artist_id"))
+    answers, requests = asked.selectExpr("*", "1 AS rank", "'hybrid' AS reason"), asked.selectExpr(
+        "*", "array(track_id) AS seeds"
+    )
+    explained = explain(
+        answers, requests, ContentModel(None, tracks), tracks.selectExpr("track_id", "track_id AS primary_artist_id")
+    )
     assert len(explained.collect()) == 20_000
     explained.explain()
     assert len(re.findall(r"Join\(skew=true\) \[track_id", capsys.readouterr().out)) == 2

@@ -61,7 +61,9 @@ def test_an_id_is_announced_once(spark, tmp_path):
     def job(stream, folder):
         return jobs.new_ids(stream, known, folder)
 
-    deliveries = [{"tracks": [track("old"), None, track("t", artists=None)]}], [{"tracks": [track("t", "old"), track("old")]}]
+    deliveries = [{"tracks": [track("old"), None, track("t", artists=None)]}], [
+        {"tracks": [track("t", "old"), track("old")]}
+    ]
     stored = run_with_crashes(spark, tmp_path, "source_pages", job, *deliveries)
     assert tuples(stored) == [("artists", "a1"), ("artists", "old"), ("tracks", "t")]
 
@@ -97,7 +99,8 @@ def test_a_one_row_batch_neither_reads_nor_rewrites_what_is_stored(spark, tmp_pa
     def deliver(*ids):
         rows = [track(name, file_path="a", pos=0, landed_at=NOON) for name in ids]
         input_rows(spark, "bronze_tracks", rows).coalesce(1).write.parquet(inbox, mode="append")
-        jobs.silver_tracks(watch_folder(spark, inbox, "bronze_tracks"), str(folder)).start(availableNow=True).awaitTermination()
+        job = jobs.silver_tracks(watch_folder(spark, inbox, "bronze_tracks"), str(folder))
+        job.start(availableNow=True).awaitTermination()
         return set(folder.rglob("*.parquet"))
 
     earlier = deliver(*map(str, range(100)))
@@ -113,7 +116,9 @@ def test_compaction_and_an_unfinished_batch_change_no_row(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path), "key string, value int", ["key"], ["value"])
     log.compact()
     assert tuples(log.read()) == []
-    for batch, rows in enumerate([[("a", 5), ("b", 5)], [("a", 3), ("a", 4)], [("a", 9), ("b", 1), ("c", 1)], [("a", 0)]]):
+    for batch, rows in enumerate(
+        [[("a", 5), ("b", 5)], [("a", 3), ("a", 4)], [("a", 9), ("b", 1), ("c", 1)], [("a", 0)]]
+    ):
         log.append(small_frame(spark, rows, log.schema), batch)
         if batch == 1:
             log.compact()

@@ -101,6 +101,9 @@ def test_a_missed_deadline_counts_only_what_lies_downstream(spark):
         on_time = {"logical_date": NOON.date(), "ended_at": datetime(2025, 4, 1, 0, 1)}
         return on_time | {"task_name": name, "input_datasets": reads, "output_dataset": name} | outcome
 
-    chain = [attempt("a", ["source"]), attempt("b", ["a"], ended_at=NOON), attempt("c", ["b"]), attempt("d", ["c", "a"])]
+    chain = [
+        attempt("a", ["source"]), attempt("b", ["a"], ended_at=NOON), attempt("c", ["b"]), attempt("d", ["c", "a"])
+    ]
     runs = runs_of(spark, *chain, attempt("e", ["b"]), attempt("leaf", ["a"], run_state="failed"))
-    assert tuples(lineage.deadline_impact(runs), "dataset", "downstream_datasets", "depth") == [("b", 3, 2), ("leaf", 0, 0)]
+    impact = lineage.deadline_impact(runs)
+    assert tuples(impact, "dataset", "downstream_datasets", "depth") == [("b", 3, 2), ("leaf", 0, 0)]

@@ -57,7 +57,9 @@ def test_surplus_copies_are_shed(spark, points, tmp_path):
 
 def test_a_query_may_exclude_most_of_the_catalogue(spark, points, tmp_path):
     index = TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH, cosine=False), block_rows=60)
-    excluded = {query: np.argsort(-points @ points[query])[:count].tolist() for query, count in enumerate([550, 3, 595, 600])}
+    excluded = {
+        query: np.argsort(-points @ points[query])[:count].tolist() for query, count in enumerate([550, 3, 595, 600])
+    }
     assert_exact(spark, index, points, [10] * 8, excluded)
 
 
@@ -66,8 +68,12 @@ def test_most_regions_are_never_visited(spark, cosine, tmp_path, caplog):
     random = np.random.default_rng(2)
     points = random.normal(size=(30_000, WIDTH)) * random.lognormal(0, 1, (30_000, 1))
     with caplog.at_level("INFO", "tunelake.recommender.search"):
-        assert_exact(spark, TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH, cosine)), points, [10] * 101)
-    queries, visits, regions = next(record.args for record in caplog.records if record.message.startswith("101 queries"))
+        assert_exact(
+            spark, TrackIndex.build(as_tracks(spark, points), str(tmp_path), Scorer(WIDTH, cosine)), points, [10] * 101
+        )
+    queries, visits, regions = next(
+        record.args for record in caplog.records if record.message.startswith("101 queries")
+    )
     assert visits < 0.25 * queries * regions
 
 

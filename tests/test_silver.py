@@ -81,7 +81,9 @@ def fail_writes_below(folder, writer, monkeypatch):
     """Make a task fail inside the write of any silver table in a folder."""
     write = getattr(silver_jobs, writer)
     monkeypatch.setattr(
-        silver_jobs, writer, lambda rows, path: write(failing_in_a_task(rows) if path.startswith(folder) else rows, path)
+        silver_jobs,
+        writer,
+        lambda rows, path: write(failing_in_a_task(rows) if path.startswith(folder) else rows, path),
     )
 
 

@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.support import tuples
 from tunelake.plans.training import factorize_top_tracks
 from tunelake.session import small_frame
+from tunelake.sources.tables import read_table
 
 QUERIES_USED = ("top_tracks_factorization",)
 
@@ -29,9 +31,10 @@ def test_the_factors_of_a_low_rank_matrix_give_it_back(spark, tmp_path):
     components = factorize_top_tracks(ones_of(spark, matrix), str(tmp_path), components=4)
     assert [row.singular_value for row in components] == pytest.approx([405**0.5, 135**0.5, 0, 0], abs=1e-6)
     users, tracks = (
-        np.array([row.vector for row in spark.read.parquet(f"{tmp_path}/{side}_factors").sort(f"{side}_id").collect()])
+        read_table(spark, f"{tmp_path}/{side}_factors", f"{side}_id string, vector array<double>")
         for side in ("user", "track")
     )
+    users, tracks = (np.array([vector for _, vector in tuples(factors)]) for factors in (users, tracks))
     assert users @ tracks.T == pytest.approx(matrix, abs=1e-6)
 
 

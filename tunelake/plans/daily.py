@@ -87,7 +87,8 @@ def _publish(spark: SparkSession, records: dict[str, DataFrame], lake: Lake, day
             for draft, _ in checked.values():
                 draft.discard()
             return fault.status, dataset
-    models, folder = gold_models({name: draft.commit() for name, (draft, _) in checked.items()}), f"{lake.gold}/daily/{day}"
+    models = gold_models({name: draft.commit() for name, (draft, _) in checked.items()})
+    folder = f"{lake.gold}/daily/{day}"
     drafts = in_parallel(spark, lambda name: draft_table(models[name], f"{folder}/{name}"), GOLD_TABLES)
     for draft in drafts.values():
         draft.commit()

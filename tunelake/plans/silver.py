@@ -17,7 +17,13 @@ from tunelake.registry import CONTRACTS
 from tunelake.session import in_parallel, materialize, releasing_stages
 from tunelake.sources.bronze import batch_records, read_batches
 from tunelake.sources.inputs import DATASETS
-from tunelake.sources.tables import draft_table, read_growing_folder, read_optional_table, replace_partitions, write_table
+from tunelake.sources.tables import (
+    draft_table,
+    read_growing_folder,
+    read_optional_table,
+    replace_partitions,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 

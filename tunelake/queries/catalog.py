@@ -153,7 +153,8 @@ def daily_partitions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = in_parallel(spark, lambda name: silver_jobs.load_daily(bronze[name], name, f"{folder}/{name}"), bronze)
     stored = gold_jobs.daily_silver_to_gold(spark, daily, new_folder(spark, "gold"))
     described = ["name", "track_popularity", "primary_artist_id", "album_id", "primary_genre", "composite_popularity"]
-    facts = stored["fact_audio_features"].groupBy("track_id").agg(F.count("*").alias("fact_rows"), F.max("tempo").alias("tempo"))
+    fact_figures = F.count("*").alias("fact_rows"), F.max("tempo").alias("tempo")
+    facts = stored["fact_audio_features"].groupBy("track_id").agg(*fact_figures)
     tracks = stored["dim_tracks"].select("track_id", *described).join(gold.track_versions(daily["tracks"]), "track_id")
     return tracks.join(facts, "track_id", "left").fillna({"fact_rows": 0})
 

@@ -11,7 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from tunelake.recommender.geometry import TIE_MARGIN, Clusters, Scorer, row_slices, to_lists, to_matrix, to_vectors, unit_rows
+from tunelake.recommender.geometry import (
+    TIE_MARGIN,
+    Clusters,
+    Scorer,
+    row_slices,
+    to_lists,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+)
 
 # Tasks receive these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,7 +89,8 @@ class Block:
         order = np.asarray(pc.sort_indices(ids))
         self._scorer, self._ids, cell = scorer, ids.take(order).combine_chunks(), np.asarray(cell)[order]
         self._points = to_matrix(cells["points"], scorer.width)[order]
-        self._cells = Clusters(to_matrix(cells["centre"], scorer.width), np.zeros(len(cells))).holding(self._points, cell)
+        centres = to_matrix(cells["centre"], scorer.width)
+        self._cells = Clusters(centres, np.zeros(len(cells))).holding(self._points, cell)
         self._members = np.split(np.argsort(cell, kind="stable"), np.cumsum(self._cells.size)[:-1])
 
     def _first_floors(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -103,7 +113,8 @@ class Block:
         promising = self._cells.worth_visiting(queries, floors)
         for cell in np.flatnonzero(promising.any(axis=0)):
             visitors, members = np.flatnonzero(promising[:, cell]), self._members[cell]
-            for query, item, score in best_matches(queries[visitors], wanted[visitors], self._points[members], floors[visitors]):
+            found = best_matches(queries[visitors], wanted[visitors], self._points[members], floors[visitors])
+            for query, item, score in found:
                 yield visitors[query], members[item], score
 
     def search(self, asking: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -116,7 +127,8 @@ class Block:
         skipped = asking["skipped"].combine_chunks() if "skipped" in asking.column_names else nothing
         skipping, skipped_item = np.asarray(pc.list_parent_indices(skipped)), pc.index_in(skipped.flatten(), self._ids)
         with_spares = wanted + np.bincount(skipping, minlength=len(asking))
-        query, item, score = map(np.concatenate, zip(*self._contenders(self._scorer.points(asking), with_spares, floors)))
+        contenders = self._contenders(self._scorer.points(asking), with_spares, floors)
+        query, item, score = map(np.concatenate, zip(*contenders))
         allowed = ~np.isin(query * len(self._ids) + item, skipping * len(self._ids) + np.asarray(skipped_item))
         query, item, score = keep_best([(query[allowed], item[allowed], score[allowed])], wanted)
         counts, last = np.bincount(query, minlength=len(asking)), np.full(len(asking), -np.inf)

@@ -118,7 +118,8 @@ class Clusters(NamedTuple):
             beyond_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * between + 1e-6)
             distance[:, own] = np.maximum(distance[:, own], beyond_plane)
         cosine = 1 - distance**2 / 2 + 1e-6
-        return np.linalg.norm(queries, axis=1, keepdims=True) * cosine * np.where(cosine > 0, self.longest, self.shortest)
+        best_length = np.where(cosine > 0, self.longest, self.shortest)
+        return np.linalg.norm(queries, axis=1, keepdims=True) * cosine * best_length
 
     def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, at_most: int | None = None) -> np.ndarray:
         """For each query, the clusters that could reach its floor; with `at_most`, only the most promising of them."""

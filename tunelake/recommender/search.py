@@ -40,6 +40,7 @@ CENTRE_UPDATES = 2
 
 _CELLS = f"region int, part int, {CELL_COLUMNS}"
 _MATCH = "track_id string, similarity double"
+_MATCHES = f"matches array<struct<{_MATCH}>>"
 
 
 def _extended(queries: DataFrame, added: str, *dropped: str) -> StructType:
@@ -60,7 +61,7 @@ def _without_surplus_copies(tracks: DataFrame, largest_k: int | None) -> DataFra
 
 
 def _length_bands(tracks: DataFrame, width: int, region_rows: float) -> tuple[Column, list[int]]:
-    """Each track's band and the bands' sizes. Band 0 is the longest tracks; each next one at least doubles the count."""
+    """Each track's band and the bands' sizes. Band 0 is the longest tracks; each next one doubles the count."""
     step = F.floor(4 * F.log2(F.greatest(length("vector", width), F.lit(1e-300))))
     sizes, edges = [0], []
     for value, count in sorted(tracks.groupBy(step).count().collect(), reverse=True):
@@ -85,8 +86,9 @@ def _measure_regions(tracks: DataFrame, regions: Clusters, scorer: Scorer) -> tu
             yield pa.record_batch({"region": used, "directions": to_vectors(sums[used])} | figures)
 
     schema = "region int, directions array<double>, size bigint, radius double, shortest double, longest double"
-    figures = F.sum("size"), F.max("radius"), F.min("shortest"), F.max("longest"), vector_sum("directions", scorer.width)
-    merged = tracks.mapInArrow(measure, schema).groupBy("region").agg(*figures).toArrow()
+    figures = F.sum("size"), F.max("radius"), F.min("shortest"), F.max("longest")
+    by_region = tracks.mapInArrow(measure, schema).groupBy("region")
+    merged = by_region.agg(*figures, vector_sum("directions", scorer.width)).toArrow()
     columns, sums, used = np.zeros((4, len(regions.centre))), np.zeros_like(regions.centre), merged["region"].to_numpy()
     columns[:, used], sums[used] = merged.columns[1:5], to_matrix(merged.columns[5], scorer.width)
     return Clusters(regions.centre, regions.band, *columns), sums
@@ -97,10 +99,12 @@ def _fit_regions(tracks: DataFrame, per_band: list[int], scorer: Scorer) -> Clus
     slot = F.pmod(F.xxhash64("track_id"), F.lit(per_band)[F.col("band")]).alias("slot")
     seeds = tracks.groupBy("band", slot).agg(F.min_by("vector", "track_id").alias("vector")).toArrow()
     seeds = seeds.sort_by([("band", "ascending"), ("slot", "ascending")])
-    regions, sums = _measure_regions(tracks, Clusters(unit_rows(scorer.points(seeds)), seeds["band"].to_numpy()), scorer)
+    seeded = Clusters(unit_rows(scorer.points(seeds)), seeds["band"].to_numpy())
+    regions, sums = _measure_regions(tracks, seeded, scorer)
     for _ in range(CENTRE_UPDATES):
         used = regions.size > 0
-        regions, sums = _measure_regions(tracks, Clusters(sums[used] / regions.size[used, None], regions.band[used]), scorer)
+        moved = Clusters(sums[used] / regions.size[used, None], regions.band[used])
+        regions, sums = _measure_regions(tracks, moved, scorer)
     return regions
 
 
@@ -153,7 +157,9 @@ class TrackIndex:
         regions, scorer = Clusters(*map(np.array, shape["regions"])), Scorer(**shape["scorer"])
         return cls(spark.read.schema(_CELLS).parquet(f"{path}/cells"), regions, scorer, shape["block_rows"])
 
-    def search(self, queries: DataFrame, excluded: DataFrame | None = None, max_regions: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, excluded: DataFrame | None = None, max_regions: int | None = None
+    ) -> DataFrame:
         """Search exactly or, with `max_regions`, only in that many of each query's most promising regions.
 
         A query first searches one block of its most promising region, which gives a score that its k-th match
@@ -189,10 +195,10 @@ class TrackIndex:
             return asking.select(carried).append_column("matches", Block(cells, scorer).search(asking)[0])
 
         skipped = None if excluded is None else self._by_block(excluded)
-        homed, matches = materialize(queries.mapInArrow(go_home, _extended(queries, "region int"))), f"matches array<struct<{_MATCH}>>"
+        homed = materialize(queries.mapInArrow(go_home, _extended(queries, "region int")))
         first = self._meet(homed, F.col("part") == 0, skipped)
         probed, measured = materialize_measured(
-            first.applyInArrow(probe, _extended(queries, f"home int, floor double, onward array<int>, {matches}")),
+            first.applyInArrow(probe, _extended(queries, f"home int, floor double, onward array<int>, {_MATCHES}")),
             queries=F.count("*"),
             visits=total(F.size("onward")),
         )
@@ -200,7 +206,7 @@ class TrackIndex:
         log.info("%d queries made %d visits to %d regions", measured["queries"], measured["visits"], len(regions.size))
         onward = probed.select(*columns, "home", "floor", F.explode("onward").alias("region"))
         further = self._meet(onward, (F.col("region") != F.col("home")) | (F.col("part") > 0), skipped)
-        found = further.applyInArrow(visit, _extended(queries, matches, "vector"))
+        found = further.applyInArrow(visit, _extended(queries, _MATCHES, "vector"))
         return found.unionByName(probed.select(*found.columns)).select(*carried, F.inline("matches"))
 
     def _by_block(self, excluded: DataFrame) -> DataFrame:
@@ -216,13 +222,14 @@ class TrackIndex:
             (region, math.ceil(self.regions.size[region] / self.block_rows), math.ceil(visitors / self.block_rows))
             for region, visitors in visits.groupBy("region").count().collect()
         ]
-
-        def with_splits(frame: DataFrame) -> DataFrame:
-            return frame.join(F.broadcast(small_frame(frame.sparkSession, splits, "region int, parts int, lanes int")), "region")
-
+        per_region = F.broadcast(small_frame(visits.sparkSession, splits, "region int, parts int, lanes int"))
         lane = F.pmod(F.xxhash64(*visits.columns), F.col("lanes")).cast("int")
-        asking = with_splits(visits).select(*visits.columns, lane.alias("lane"), _each_of("parts").alias("part")).where(is_visited)
+        asking = (
+            visits.join(per_region, "region")
+            .select(*visits.columns, lane.alias("lane"), _each_of("parts").alias("part"))
+            .where(is_visited)
+        )
         if skipped is not None:
             asking = asking.join(skipped, skipped.columns[:-1], "left")
-        offered = with_splits(self.cells).select(*self.cells.columns, _each_of("lanes").alias("lane"))
+        offered = self.cells.join(per_region, "region").select(*self.cells.columns, _each_of("lanes").alias("lane"))
         return asking.groupBy("region", "part", "lane").cogroup(offered.groupBy("region", "part", "lane"))

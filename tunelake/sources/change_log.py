@@ -30,7 +30,8 @@ class ChangeLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch. Repeating a batch replaces its rows and doubles nothing."""
-        self._settled(rows.withColumn("batch", F.lit(batch).cast("bigint"))).write.parquet(self._folder(batch), "overwrite")
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        self._settled(numbered).write.parquet(self._folder(batch), "overwrite")
 
     def read(self) -> DataFrame:
         return self._current()[0].drop("batch")

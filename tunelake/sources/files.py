@@ -41,7 +41,8 @@ def read_files(spark: SparkSession, folder: str, subfolders: Sequence[str], suff
                     found = files.get_file_info(FileSelector(entry.path, recursive=recursive)) if is_folder else [entry]
                     wanted = [item for item in found if (item.path.endswith(suffix) if item.is_file else not recursive)]
                     paths = pa.array([item.path[len(root) + 1 :] for item in wanted], pa.string())
-                    yield pa.record_batch({"file_path": paths, "size": pa.array([item.size for item in wanted], pa.int64())})
+                    sizes = pa.array([item.size for item in wanted], pa.int64())
+                    yield pa.record_batch({"file_path": paths, "size": sizes})
 
         return list_paths
 

@@ -64,7 +64,9 @@ INPUT_SCHEMAS = {
     "cloud_costs": (
         "workspace_id bigint, usage_date date, service_name string, cost_usd double, exported_at timestamp_ntz"
     ),
-    "recommendation_ratings": "rating_id bigint, user_id string, track_id string, rating double, rated_at timestamp_ntz",
+    "recommendation_ratings": (
+        "rating_id bigint, user_id string, track_id string, rating double, rated_at timestamp_ntz"
+    ),
 }
 
 

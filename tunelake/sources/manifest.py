@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 
 _SCHEMA = "dataset string, id string, added_at timestamp_ntz, updated_at timestamp_ntz"
 # How Parquet and Hadoop say that a file's content is broken, as opposed to its store being out of reach.
-_BROKEN_CONTENT = re.compile("not a Parquet file|corrupted file|ParquetDecodingException|TProtocolException|ChecksumException")
+_BROKEN_CONTENT = re.compile(
+    "not a Parquet file|corrupted file|ParquetDecodingException|TProtocolException|ChecksumException"
+)
 
 
 class Manifest:
@@ -45,7 +47,8 @@ class Manifest:
         """Record (dataset, id, added_at) rows that are not listed yet, all or nothing."""
         now, updates = instant(datetime.now(UTC).replace(tzinfo=None)), self._updates()
         afresh = list(updates) != self._verified and not self._is_intact(updates)
-        draft_table(new_ids.select("dataset", "id", "added_at", now.alias("updated_at")), self.path).commit(afresh=afresh)
+        additions = new_ids.select("dataset", "id", "added_at", now.alias("updated_at"))
+        draft_table(additions, self.path).commit(afresh=afresh)
 
     def _updates(self) -> dict[str, int]:
         """The folders of the updates since the last fresh start, with the rows that each was committed with."""

@@ -123,7 +123,9 @@ def deadline_alerts(runs: DataFrame, folder: str) -> StreamJob:
     """Log every attempt that ends after its stage's deadline. The file sink counts each batch exactly once."""
     spark, alerts, table = runs.sparkSession, monitoring.late_attempts(runs), f"{folder}/table"
     writer = alerts.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, writer, folder, lambda: tables.read_growing_folder(spark, table, _ddl(alerts)), lambda: None)
+    return StreamJob(
+        spark, writer, folder, lambda: tables.read_growing_folder(spark, table, _ddl(alerts)), lambda: None
+    )
 
 
 def recommendations(
