@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import NOT_SPACE, SPREAD, Words, chunks, expand, find, lists, run_starts, runs, scramble
+from tunelake.llm.arrays import NOT_SPACE, SPREAD, Words, chunks, find, lists, run_starts, runs, scramble
 from tunelake.llm.frames import Shared, map_text_chunks, parts_for, spread
 
 # Text whose shingles are compared in one group, and text whose shingles share parcels.
@@ -24,16 +24,7 @@ _BUCKET_BYTES, _PARCEL_BYTES = 8 << 20, 4 << 20
 _COMMON_SHINGLES = 200_000
 _SCOUTED_SHARE, _SCOUTED_TIMES = 64, 4
 
-_SETS = "doc_id long, n_shingles long, tokens array<long>"
-_ROUTED = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "parcel": pa.binary(),
-        "doc_id": pa.int64(),
-        "n_shingles": pa.int64(),
-        "tokens": pa.list_(pa.int64()),
-    }
-)
+_PARCELS = "bucket long, content string, parcel binary"
 
 
 def shingle_tokens(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +34,8 @@ def shingle_tokens(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts[part], NOT_SPACE)
         # Blank words between the texts fill up the shingle of a short text.
         spaced = np.zeros(len(words.starts) + size * (len(words.counts) + 1), np.uint64)
-        spaced[np.arange(len(words.starts)) + size * np.repeat(np.arange(len(words.counts)), words.counts)] = words.hashes()
+        rows = np.repeat(np.arange(len(words.counts)), words.counts)
+        spaced[np.arange(len(rows)) + size * rows] = words.hashes()
         rolled = np.zeros(len(spaced) - size, np.uint64)
         for ahead in range(size):
             rolled = rolled * SPREAD + spaced[ahead : ahead + len(rolled)]
@@ -66,56 +58,64 @@ def _common_tokens(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(common.toArrow()["token"].to_numpy())
 
 
-def _pack(owners: np.ndarray, tokens: np.ndarray) -> bytes:
-    """The number of documents, their ids, how many tokens each has, and the tokens."""
-    ids, counts = runs(owners)
-    return np.concatenate([[len(ids)], ids, counts, tokens]).tobytes()
+def _pack(content: str, buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One parcel per bucket: the number of documents, their ids, how many values each has, and the values."""
+    placed = np.sort(buckets << 32 | np.arange(len(buckets)))
+    order, starts, parcels = placed & 0xFFFFFFFF, run_starts(placed >> 32), []
+    for start, stop in pairwise([*starts, len(order)]):
+        ids, counts = runs(owners[order[start:stop]])
+        parcels.append(np.concatenate([[len(ids)], ids, counts, values[order[start:stop]]]).tobytes())
+    columns = placed[starts] >> 32, pa.repeat(content, len(starts)), pa.array(parcels, pa.binary())
+    return pa.record_batch(list(columns), ["bucket", "content", "parcel"])
 
 
-def _unpack(parcel: pa.Scalar) -> np.ndarray:
-    numbers = np.frombuffer(parcel.as_buffer(), np.int64)
-    counts_at, tokens_at = 1 + numbers[0], 1 + 2 * numbers[0]
-    return np.stack([np.repeat(numbers[1:counts_at], numbers[counts_at:tokens_at]), numbers[tokens_at:]])
+def _unpack(parcels: pa.Table, content: str) -> np.ndarray:
+    """The owners and the values in the parcels of one content."""
+    parts = [np.zeros((2, 0), np.int64)]
+    for parcel in parcels["parcel"].filter(pc.equal(parcels["content"], content)):
+        numbers = np.frombuffer(parcel.as_buffer(), np.int64)
+        ids, counts, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
+        parts.append(np.stack([np.repeat(ids, counts), values]))
+    return np.hstack(parts)
 
 
-def _routed(**columns: pa.Array | np.ndarray | list) -> pa.RecordBatch:
-    filled = [columns.get(field.name, pa.nulls(len(columns["bucket"]), field.type)) for field in _ROUTED]
-    return pa.record_batch(filled, schema=_ROUTED)
-
-
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    """Per document, its tokens that occur twice in this bucket. Rows without a parcel just pass through."""
-    passing = bucket.filter(pc.is_null(bucket["parcel"])).drop_columns(["bucket", "parcel"])
-    owners, tokens = np.hstack([np.zeros((2, 0), np.int64), *map(_unpack, bucket["parcel"].drop_null())])
-    order = np.argsort(tokens)
-    _, times = runs(tokens[order])
-    shared = np.sort(order[np.repeat(times > 1, times)])
-    ids, counts = runs(owners[shared])
-    found = pa.table([ids, pa.nulls(len(ids), pa.int64()), lists(tokens[shared], counts)], schema=passing.schema)
-    return pa.concat_tables([passing, found])
+def _assemble(parcels: pa.Table) -> pa.Table:
+    """The rows of the documents that are at home in a bucket."""
+    (ids, sizes), (owners, tokens) = _unpack(parcels, "sizes"), _unpack(parcels, "shared")
+    by_id = np.argsort(ids)
+    rows = np.searchsorted(ids[by_id], owners)
+    by_token = np.argsort(tokens)
+    order = by_token[np.sort(rows[by_token] << 32 | np.arange(len(rows))) & 0xFFFFFFFF]
+    shared = lists(tokens[order], np.bincount(rows, minlength=len(ids)))
+    return pa.table({"doc_id": ids[by_id], "n_shingles": sizes[by_id], "tokens": shared})
 
 
 def shared_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """For (doc_id, text) rows with unique ids: `n_shingles`, and as sorted `tokens` those that others have too."""
+    """For (doc_id, text) rows with unique ids: `n_shingles`, and as sorted `tokens` those that others have too.
+
+    Tokens first meet in the bucket of their hash. Those found twice there go on to their document's home bucket.
+    """
     buckets = parts_for(texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0], _BUCKET_BYTES)
     common = Shared(texts.sparkSession, _common_tokens(texts, size))
 
-    def route(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def send_home(content: str, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return _pack(content, scramble(owners.view(np.uint64)).view(np.int64) % buckets, owners, values)
+
+    def send_out(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, (rows, tokens) = chunk["doc_id"].to_numpy(), shingle_tokens(chunk["text"], size)
         _, known = find(common.load(), tokens)
-        yield _routed(
-            bucket=scramble(ids.view(np.uint64)).view(np.int64) % buckets,
-            doc_id=ids,
-            n_shingles=np.bincount(rows, minlength=len(ids)),
-            tokens=lists(tokens[known], np.bincount(rows[known], minlength=len(ids))),
-        )
-        sent = np.flatnonzero(~known)
-        targets, order = np.divmod(np.sort(tokens[sent] % buckets << 32 | sent), 1 << 32)
-        owners, tokens, starts = ids[rows[order]], tokens[order], run_starts(targets)
-        parcels = [_pack(owners[start:stop], tokens[start:stop]) for start, stop in pairwise([*starts, len(order)])]
-        yield _routed(bucket=targets[starts], parcel=parcels)
-
-    routed = map_text_chunks(texts, route, f"bucket long, parcel binary, {_SETS}", chunk_bytes=_PARCEL_BYTES)
-    pieces = spread(routed, "bucket").applyInArrow(_keep_shared, _SETS)
-    tokens = F.sort_array(F.flatten(F.collect_list("tokens")))
-    return pieces.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), tokens.alias("tokens"))
+        yield send_home("sizes", ids, np.bincount(rows, minlength=len(ids)))
+        yield send_home("shared", ids[rows[known]], tokens[known])
+        yield _pack("unknown", tokens[~known] % buckets, ids[rows[~known]], tokens[~known])
+
+    def keep_shared(parcels: pa.Table) -> pa.Table:
+        owners, tokens = _unpack(parcels, "unknown")
+        order = np.argsort(tokens)
+        _, times = runs(tokens[order])
+        shared = np.sort(order[np.repeat(times > 1, times)])
+        at_home = parcels.filter(pc.not_equal(parcels["content"], "unknown"))
+        return pa.concat_tables([at_home, pa.table(send_home("shared", owners[shared], tokens[shared]))])
+
+    sent = map_text_chunks(texts, send_out, _PARCELS, chunk_bytes=_PARCEL_BYTES)
+    returned = spread(sent, "bucket").applyInArrow(keep_shared, _PARCELS)
+    return returned.groupBy("bucket").applyInArrow(_assemble, "doc_id long, n_shingles long, tokens array<long>")
