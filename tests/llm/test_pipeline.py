@@ -63,5 +63,5 @@ def test_an_empty_corpus_stays_empty(spark, folder_of):
 def test_every_stage_takes_nulls_and_repeated_rows(spark, folder_of, name, stage):
     rows = [ROWS[1], ROWS[1], (None, prose(2, 80), "aa", None, None), (5, None, None, None, None), (6, "", "", "", 0)]
     kept = rows_of(stage(spark, table(spark, "documents", rows), folder_of(benchmark=[(1, ITEM)])))
-    expected = {"language_id": [1, 1, None], "near_duplicates": [1, None, 5, 6], "source_mix": [1]}
+    expected = {"language_id": [1, 1, None], "near_duplicates": [1, 5, 6], "source_mix": [1]}
     assert Counter(row["doc_id"] for row in kept) == Counter(expected.get(name, [1, 1, None, 5, 6]))

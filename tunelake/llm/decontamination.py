@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import ALPHANUMERIC, Words, expand, lists, merge_spans, runs, structs
 from tunelake.llm.automaton import UNKNOWN, SuffixAutomaton
-from tunelake.llm.frames import apply_to_texts, parts_for, store, with_text
+from tunelake.llm.frames import apply_to_texts, parts_for, store, unused_name, with_text
 from tunelake.llm.spans import let, reaches, running
 from tunelake.session import release
 
@@ -165,8 +165,8 @@ def _cut(texts: pa.Array, leaks: pa.Array) -> pa.Array:
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """The same rows and columns with the spans of `find_leaks` cut out of `text`. A null text stays null."""
-    name = "_" + max(docs.columns, key=len)
-    leaks = F.col(f"`{name}`")["leaks"]
+    name = unused_name(docs)
+    leaks = F.col(name)["leaks"]
     cut = F.arrow_udf(_cut, "binary")(F.when(F.size(leaks) > 0, F.col("text").cast("binary")), leaks)
     scanned = _with_findings(docs, name, benchmark, **limits)
     return with_text(scanned, F.coalesce(cut.cast("string"), "text")).drop(name)

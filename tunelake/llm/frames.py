@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import chunks
-from tunelake.operators.ranking import keep_first
+from tunelake.operators.ranking import top_per_group
 from tunelake.session import materialize_measured, small_frame, temporary_settings
 
 T = TypeVar("T")
@@ -89,15 +89,26 @@ def spread(frame: DataFrame, *keys: str) -> GroupedData:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
 
 
-def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The key and the named columns, with one row per key.
+def unused_name(frame: DataFrame) -> str:
+    """A name for a working column that none of the frame's own can have."""
+    return "_" * (1 + max(map(len, frame.columns)))
+
+
+def with_unique_ids(rows: DataFrame, key: str, *deciding: str) -> DataFrame:
+    """One whole row per key.
 
-    Rows without a key are left out. Of rows that share one, that with the greatest values stays. The keys are
-    checked on their own first, so a table with unique keys is not shuffled.
+    Rows without a key are left out. Of rows that share one, that with the greatest `deciding` values stays. The
+    keys are checked on their own first, so a table with unique keys is not shuffled.
     """
-    keyed = rows.where(F.isnotnull(key)).select(F.col(key).cast("long"), *columns)
-    repeats = keyed.groupBy(key).count().where(F.col("count") > 1).count()
-    return keep_first(keyed, [key], [F.desc(name) for name in columns]) if repeats else keyed
+    keyed, place = rows.where(F.isnotnull(key)), unused_name(rows)
+    if not keyed.groupBy(key).count().where(F.col("count") > 1).count():
+        return keyed
+    return top_per_group(keyed, [key], [F.desc(name) for name in deciding], 1, place).drop(place)
+
+
+def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Just the key and the named columns, `with_unique_ids`."""
+    return with_unique_ids(rows.select(F.col(key).cast("long"), *columns), key, *columns)
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import find, run_starts, unlist
 from tunelake.llm.components import smallest_reachable
-from tunelake.llm.frames import one_per_id, spread, store
+from tunelake.llm.frames import one_per_id, spread, store, with_unique_ids
 from tunelake.llm.shingles import shared_shingles
 from tunelake.session import release
 
@@ -195,6 +195,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """The same rows and columns, less the documents that `similar_documents` links to one with a smaller id."""
-    surplus = similar_documents(docs, **settings).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(surplus.select("doc_id"), "doc_id", "anti").select(*(f"`{name}`" for name in docs.columns))
+    """One whole row of each group of `similar_documents`: that with the smallest id. Rows without an id go."""
+    unique = with_unique_ids(docs, "doc_id", "text")
+    surplus = similar_documents(unique, **settings).where(F.col("doc_id") != F.col("component_id"))
+    return unique.join(surplus.select("doc_id"), "doc_id", "anti").select(*(f"`{name}`" for name in docs.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import NOT_SPACE, SPREAD, Words, scramble
-from tunelake.llm.frames import map_text_chunks, one_per_id, parts_for, store, store_measured
+from tunelake.llm.frames import map_text_chunks, one_per_id, parts_for, store, store_measured, with_unique_ids
 from tunelake.operators.ranking import number_rows, union_all
 from tunelake.session import release
 
@@ -130,6 +130,7 @@ def plan_cycled_mix(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row as often as the plan says for its doc_id, numbered from 1 in `copy`, which replaces such a column."""
+    """Each document's row as often as the plan says, numbered from 1 in `copy`, which replaces such a column."""
     wanted = plan.where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("copy"))
-    return docs.drop("copy").join(wanted, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
+    taken = with_unique_ids(docs, "doc_id", "text", "source").drop("copy").join(wanted, "doc_id")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
