@@ -39,12 +39,18 @@ def bags(texts):
     return [sorted(buckets[rows == row].tolist()) for row in range(len(texts))]
 
 
-def test_a_text_has_its_words_their_character_grams_and_an_end_mark():
+def test_a_text_has_its_word_and_character_grams_and_an_end_mark():
     texts = [*ODD_TEXTS, "a bc\ndéf  ghijkl", prose(1, 120_000)]
     for text, bag in zip(texts, bags(texts)):
         words = [word.decode() for word in (text or "").encode().split()]
-        assert len(bag) == 1 + sum(1 + sum(max(0, len(word) + 3 - size) for size in (3, 4, 5)) for word in words)
-        assert bag == bags([" ".join(reversed(words))])[0]
+        character_grams = sum(max(0, len(word) + 3 - size) for word in words for size in (3, 4, 5))
+        assert len(bag) == 1 + len(words) + len(words[1:]) + character_grams
+        assert bag == bags([" ".join(words)])[0]
+
+
+def test_doubled_words_share_a_feature():
+    first, second, plain = map(set, bags(["ab AB", "xy xy", "pq rs"]))
+    assert len(first & second - plain) == 1
 
 
 def test_a_score_is_the_softmax_of_the_mean_vector(model):
@@ -74,6 +80,6 @@ def test_held_out_accuracy_on_the_corpus(spark, data_dir):
     report = by_id(queries.quality_scores(spark, data_dir))
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in report.values())
     tested = [row for row in stored_rows(data_dir, "labels") if report[row["doc_id"]]["held_out"]]
-    for label, least in ((1, 0.95), (0, 0.7)):
+    for label, least in ((1, 0.95), (0, 0.85)):
         right = [report[row["doc_id"]]["predicted"] == label for row in tested if row["quality"] == label]
         assert np.mean(right) >= least

@@ -1,6 +1,6 @@
 """A quality classifier on supervised subword embeddings (Joulin et al., 2017).
 
-A text is the mean of learned vectors for its hashed words and their character n-grams, and a softmax turns that
+A text is the mean of learned vectors for its hashed word and character n-grams, and a softmax turns that
 mean into class probabilities. Tasks run stochastic gradient descent on shards of the examples, and their models are
 averaged after each pass (Zinkevich et al., 2010).
 """
@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import CHUNK_BYTES, NOT_SPACE, Words, offsets_of, runs, scramble
+from tunelake.llm.arrays import CHUNK_BYTES, NOT_SPACE, SPREAD, Words, offsets_of, runs, scramble
 from tunelake.llm.frames import Shared, apply_to_texts, bounded_sample, one_per_id, parts_for, spread, store_measured
 from tunelake.session import release
 
 _CLASSES = 2
 _BLANKS = bytes(byte if NOT_SPACE[byte] else ord(" ") for byte in range(256))
 # An odd multiplier with well-spread bits: 2^32 divided by the golden ratio.
-_SPREAD = np.uint32(0x9E3779B1)
+_GRAM_STEP = np.uint32(0x9E3779B1)
 
 
 class Settings(NamedTuple):
@@ -42,23 +42,26 @@ class Settings(NamedTuple):
 def subwords(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and bucket of every feature of some texts, in several helpings.
 
-    The features are the lower-cased words, the n-grams from three characters up of each word between its blanks,
-    and one end mark, which is all that an empty text has.
+    The features are the lower-cased words, the pairs of neighbouring words, the n-grams from three characters up
+    of each word between its blanks, and one end mark, which is all that an empty text has. A pair is hashed by the
+    difference of its words' hashes, so all doubled words share a bucket and stuttering is known in any vocabulary.
     """
     rows, words = np.arange(len(texts)), Words(texts, NOT_SPACE)
     yield rows, np.zeros(len(texts), np.int64)
-    word_buckets = scramble(words.hashes()) >> np.uint64(64 - settings.bucket_bits)
-    yield np.repeat(rows, words.counts), word_buckets.view(np.int64)
+    word_rows, word_hashes = np.repeat(rows, words.counts), words.hashes()
+    paired = word_rows[1:] == word_rows[:-1]
+    for owners, hashes in ((word_rows, word_hashes), (word_rows[1:][paired], np.diff(word_hashes)[paired])):
+        yield owners, (scramble(hashes + SPREAD) >> np.uint64(64 - settings.bucket_bits)).view(np.int64)
     plain = [(text or b"").translate(_BLANKS).decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
     letters = np.frombuffer(f" {' '.join(plain)}{' ' * settings.longest_gram}".encode("utf-32-le"), np.uint32)
     offsets = offsets_of([len(text) + 1 for text in plain])
     for start in range(0, offsets[-1], CHUNK_BYTES):
         stop = min(start + CHUNK_BYTES, offsets[-1])
         owners = np.repeat(rows, np.diff(np.clip(offsets, start, stop)))
-        hashes, inside = (letters[start:stop] * _SPREAD + letters[start + 1 : stop + 1]) * _SPREAD, True
+        hashes, inside = (letters[start:stop] * _GRAM_STEP + letters[start + 1 : stop + 1]) * _GRAM_STEP, True
         for last in range(2, settings.longest_gram):
             inside = inside & (letters[start + last - 1 : stop + last - 1] != ord(" "))
-            hashes = (hashes + letters[start + last : stop + last]) * _SPREAD
+            hashes = (hashes + letters[start + last : stop + last]) * _GRAM_STEP
             kept = np.flatnonzero(inside)
             yield owners[kept], (hashes[kept] >> np.uint32(32 - settings.bucket_bits)).astype(np.int64)
 
