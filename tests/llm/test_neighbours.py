@@ -43,7 +43,7 @@ def test_recall_on_the_stored_vectors(spark, data_dir):
 def test_shards_and_query_blocks_merge_with_uneven_lengths_and_a_third_of_copies(spark, tmp_path):
     draw = np.random.default_rng(0)
     vectors = (draw.normal(size=(6000, 24)) * draw.lognormal(0, 0.4, (6000, 1))).astype(np.float32)
-    vectors[::3] = 2 * vectors[0]
+    vectors[::3] = 2.5
     rows = embeddings(spark, vectors.tolist())
     GraphIndex.build(rows, str(tmp_path), shard_rows=2000)
     index = GraphIndex.load(spark, str(tmp_path))
