@@ -23,6 +23,11 @@ def vector_sum(name: str, width: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(width))})")
 
 
+def vector_max(name: str, width: int) -> Column:
+    """Element-wise maximum over a group."""
+    return F.expr(f"array({', '.join(f'max({name}[{i}])' for i in range(width))})")
+
+
 def vector_mean(name: str, width: int) -> Column:
     """Element-wise mean over a group."""
     return F.expr(f"array({', '.join(f'sum({name}[{i}]) / count(*)' for i in range(width))})")

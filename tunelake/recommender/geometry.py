@@ -68,6 +68,7 @@ class Clusters(NamedTuple):
     """Vectors clustered by direction, each with the nearest centre of its band.
 
     A cluster's `size` members have directions within `radius` of its centre, and lengths from `shortest` to `longest`.
+    Where `low` and `high` are known, each component of a direction lies between them.
     """
 
     centre: np.ndarray
@@ -76,6 +77,8 @@ class Clusters(NamedTuple):
     radius: np.ndarray | None = None
     shortest: np.ndarray | None = None
     longest: np.ndarray | None = None
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
 
     def nearest(self, points: np.ndarray, bands: np.ndarray) -> np.ndarray:
         directions, nearest = unit_rows(points), np.empty(len(points), np.int32)
@@ -103,13 +106,13 @@ class Clusters(NamedTuple):
         large_enough = self.size >= np.minimum(wanted, self.size.max())[:, None]
         return np.where(large_enough, self.promise(queries), -np.inf).argmax(axis=1)
 
-    def ceilings(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cluster, a dot product that no member can exceed.
+    def _cosines_by_centres(self, directions: np.ndarray) -> np.ndarray:
+        """For each query and cluster, a cosine that no member can exceed.
 
         A member's direction lies within the radius, and on its centre's side of the plane halfway to any other
         centre of the band, in particular the one nearest to the query.
         """
-        to_centres = squared_distances(unit_rows(queries), self.centre)
+        to_centres = squared_distances(directions, self.centre)
         distance = np.sqrt(to_centres) - self.radius
         for band in np.unique(self.band):
             own = self.band == band
@@ -117,13 +120,30 @@ class Clusters(NamedTuple):
             between = np.sqrt(squared_distances(centres[squares.argmin(axis=1)], centres))
             beyond_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * between + 1e-6)
             distance[:, own] = np.maximum(distance[:, own], beyond_plane)
-        cosine = 1 - distance**2 / 2 + 1e-6
-        best_length = np.where(cosine > 0, self.longest, self.shortest)
-        return np.linalg.norm(queries, axis=1, keepdims=True) * cosine * best_length
+        return 1 - distance**2 / 2
+
+    def _cosines_by_boxes(self, directions: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """Another such bound. As |x| <= 1, q.x is at most q.x + w (1 - |x|^2) / 2 for any w > 0.
+
+        That can be maximised over the box one component at a time, and decides best if w is the cosine needed.
+        """
+        weight = np.clip(needed, 0.05, 1)
+        bound = weight / 2
+        for component, low, high in zip(directions.T[:, :, None], self.low.T, self.high.T):
+            best = np.clip(component / weight, low, high)
+            bound += best * (component - weight * best / 2)
+        return bound
 
     def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, at_most: int | None = None) -> np.ndarray:
         """For each query, the clusters that could reach its floor; with `at_most`, only the most promising of them."""
-        visited = (self.size > 0) & (self.ceilings(queries) >= floors[:, None] - TIE_MARGIN)
+        directions, lengths = unit_rows(queries), np.linalg.norm(queries, axis=1, keepdims=True)
+        cosine = self._cosines_by_centres(directions)
+        if self.low is not None:
+            needed = floors[:, None] / np.maximum(lengths * self.longest, 1e-100)
+            cosine = np.minimum(cosine, self._cosines_by_boxes(directions, needed))
+        cosine += 1e-6
+        ceilings = lengths * cosine * np.where(cosine > 0, self.longest, self.shortest)
+        visited = (self.size > 0) & (ceilings >= floors[:, None] - TIE_MARGIN)
         if at_most:
             visited &= np.argsort(np.argsort(np.where(visited, -self.promise(queries), np.inf))) < at_most
         return visited

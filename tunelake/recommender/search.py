@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunelake.functions.scalars import sum_of, total
-from tunelake.functions.vectors import length, vector_sum
+from tunelake.functions.vectors import length, vector_max, vector_sum
 from tunelake.operators.joins import look_up
 from tunelake.operators.ranking import top_per_group
 from tunelake.recommender.blocks import CELL_COLUMNS, Block, cut_into_cells
@@ -78,20 +78,24 @@ def _measure_regions(tracks: DataFrame, regions: Clusters, scorer: Scorer) -> tu
     def measure(batches):
         for batch in batches:
             points = scorer.points(batch)
-            region = regions.nearest(points, np.asarray(batch["band"]))
-            own, used = regions.holding(points, region), np.unique(region)
-            sums = np.zeros_like(regions.centre)
-            np.add.at(sums, region, unit_rows(points))
-            figures = {name: getattr(own, name)[used] for name in ("size", "radius", "shortest", "longest")}
-            yield pa.record_batch({"region": used, "directions": to_vectors(sums[used])} | figures)
-
-    schema = "region int, directions array<double>, size bigint, radius double, shortest double, longest double"
-    figures = F.sum("size"), F.max("radius"), F.min("shortest"), F.max("longest")
-    by_region = tracks.mapInArrow(measure, schema).groupBy("region")
-    merged = by_region.agg(*figures, vector_sum("directions", scorer.width)).toArrow()
-    columns, sums, used = np.zeros((4, len(regions.centre))), np.zeros_like(regions.centre), merged["region"].to_numpy()
-    columns[:, used], sums[used] = merged.columns[1:5], to_matrix(merged.columns[5], scorer.width)
-    return Clusters(regions.centre, regions.band, *columns), sums
+            region, directions = regions.nearest(points, np.asarray(batch["band"])), unit_rows(points)
+            offsets, lengths = (np.linalg.norm(rows, axis=1) for rows in (directions - regions.centre[region], points))
+            order = np.argsort(region, kind="stable")
+            used, starts, sizes = np.unique(region[order], return_index=True, return_counts=True)
+            # A minimum is kept as the maximum of the negated values.
+            extremes = np.column_stack([offsets, -lengths, lengths, -directions, directions])[order]
+            sums, peaks = np.add.reduceat(directions[order], starts), np.maximum.reduceat(extremes, starts)
+            yield pa.record_batch({"region": used, "size": sizes, "sums": to_vectors(sums), "peaks": to_vectors(peaks)})
+
+    count, width = regions.centre.shape
+    partial = tracks.mapInArrow(measure, "region int, size bigint, sums array<double>, peaks array<double>")
+    merged = partial.groupBy("region").agg(F.sum("size"), vector_sum("sums", width), vector_max("peaks", 3 + 2 * width))
+    used, *figures = merged.toArrow().columns
+    sizes, sums, peaks = np.zeros(count), np.zeros((count, width)), np.zeros((count, 3 + 2 * width))
+    sizes[used] = figures[0]
+    sums[used], peaks[used] = to_matrix(figures[1], width), to_matrix(figures[2], peaks.shape[1])
+    (radius, shortest, longest), (low, high) = peaks[:, :3].T, np.hsplit(peaks[:, 3:], 2)
+    return Clusters(regions.centre, regions.band, sizes, radius, -shortest, longest, -low, high), sums
 
 
 def _fit_regions(tracks: DataFrame, per_band: list[int], scorer: Scorer) -> Clusters:
