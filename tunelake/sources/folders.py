@@ -40,13 +40,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small JSON document."""
+    """Store a small JSON document. A new one appears only once it is whole, so it can mark a commit."""
     files, location = locate(spark, path)
-    stream = files.create(location, True)
+    is_new = not files.exists(location)
+    written = location.suffix(".part") if is_new else location
+    stream = files.create(written, True)
     try:
         stream.write(json.dumps(document, indent=2).encode() + b"\n")
     finally:
         stream.close()
+    if is_new and not files.rename(written, location):
+        raise OSError(f"Could not store {path}")
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
