@@ -132,5 +132,6 @@ def plan_cycled_mix(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document's row as often as the plan says, numbered from 1 in `copy`, which replaces such a column."""
     wanted = plan.where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("copy"))
-    taken = with_unique_ids(docs, "doc_id", "text", "source").drop("copy").join(wanted, "doc_id")
+    # The plan grows with the corpus, so it is never broadcast; a hash join spares the texts a sort.
+    taken = with_unique_ids(docs, "doc_id", "text", "source").drop("copy").join(wanted.hint("shuffle_hash"), "doc_id")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
