@@ -99,6 +99,8 @@ def test_coverage_limits_hold_however_the_items_are_split(spark, block_bytes):
 
 def test_only_the_leaked_spans_are_cut(spark):
     benchmark = table(spark, "benchmark", [(1, "What is two plus two?")])
-    texts = ["Él dijo: WHAT is two, plus two? Four.", "what is two plus two", "What is two plus three?", *ODD_TEXTS]
+    texts = [
+        "Él dijo: WHAT is two, plus two? Four.", "what is two plus two ü what is two plus two", "two plus", *ODD_TEXTS
+    ]
     cleaned = by_id(remove_leaks(documents(spark, texts), benchmark))
-    assert [cleaned[number]["text"] for number in range(len(texts))] == ["Él dijo: ? Four.", "", *texts[2:]]
+    assert [cleaned[number]["text"] for number in range(len(texts))] == ["Él dijo: ? Four.", " ü ", *texts[2:]]

@@ -154,19 +154,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     return scanned.withColumns({"n_words": found["n_words"], "item_ids": item_ids, "leaks": found["leaks"]})
 
 
-def _cut(texts: pa.Array, leaks: pa.Array) -> pa.Array:
-    def without(text: bytes, spans: list[dict]) -> bytes:
-        starts, ends = [0, *(span["byte_end"] for span in spans)], [*(span["byte_start"] for span in spans), None]
-        return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _cut(text: Column, leaks: Column) -> Column:
+    """The text between its leaks. They begin and end at word borders, so no character is split."""
 
-    pairs = zip(texts.to_pylist(), leaks.to_pylist())
-    return pa.array([text and without(text, spans) for text, spans in pairs], texts.type)
+    def gap(data: Column, at: Column) -> Column:
+        start = F.coalesce(F.get(leaks, at - 1)["byte_end"], F.lit(0))
+        end = F.coalesce(F.get(leaks, at)["byte_start"], F.length(data))
+        return F.substring(data, start + 1, end - start).cast("string")
+
+    places = F.sequence(F.lit(0), F.size(leaks))
+    gaps = let(text.cast("binary"), lambda data: F.transform(places, lambda at: gap(data, at)))
+    return F.when(F.size(leaks) > 0, F.array_join(gaps, "")).otherwise(text)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """The same rows and columns with the spans of `find_leaks` cut out of `text`. A null text stays null."""
     name = unused_name(docs)
-    leaks = F.col(name)["leaks"]
-    cut = F.arrow_udf(_cut, "binary")(F.when(F.size(leaks) > 0, F.col("text").cast("binary")), leaks)
-    scanned = _with_findings(docs, name, benchmark, **limits)
-    return with_text(scanned, F.coalesce(cut.cast("string"), "text")).drop(name)
+    cleaned = let(F.col(name)["leaks"], lambda leaks: _cut(F.col("text"), leaks))
+    return with_text(_with_findings(docs, name, benchmark, **limits), cleaned).drop(name)
