@@ -38,11 +38,12 @@ def _search_shard(queries: pa.Table, nodes: pa.Table, degree: int, count: int, b
     nodes = nodes.sort_by("node")
     vectors, (ids, copies) = _matrix(nodes), unlist(nodes["vec_ids"])
     graph, first_id, parts = SmallWorld(vectors, *unlist(nodes["neighbours"]), degree), offsets_of(copies), []
-    step = min(512, parts_for(_COMPONENTS_AT_ONCE, beam * vectors.shape[1]))
+    step = min(128, parts_for(_COMPONENTS_AT_ONCE, beam * vectors.shape[1]))
     for start in range(0, len(queries), step):
         block = queries[start : start + step]
         points, query_ids = _matrix(block), block["vec_id"].to_numpy()
-        found = graph.search(points, beam)
+        # The graph works in single precision, so some more than the best `count` are scored exactly.
+        found = graph.search(points, beam)[:, : 3 * (count + 1)]
         query, place = np.nonzero(found != NO_NODE)
         node = found[query, place]
         scores = (points[query] * vectors[node]).cumsum(axis=1)[:, -1]
@@ -70,7 +71,7 @@ class GraphIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, path: str, shard_rows: int = 8192, degree: int = 16, beam: int = 64
+        cls, embeddings: DataFrame, path: str, shard_rows: int = 16384, degree: int = 16, beam: int = 64
     ) -> GraphIndex:
         """Index every (vec_id, embedding) row in a new folder. Shards go by id, so no cluster of vectors swells one."""
 
@@ -101,7 +102,7 @@ class GraphIndex:
             raise FileNotFoundError(f"No complete index at {path}")
         return cls(spark.read.schema(_NODES).parquet(f"{path}/nodes"), **shape)
 
-    def search(self, queries: DataFrame, count: int = 20, beam: int = 160, block_rows: int = 16384) -> DataFrame:
+    def search(self, queries: DataFrame, count: int = 20, beam: int = 200, block_rows: int = 16384) -> DataFrame:
         """For each (vec_id, embedding) query, the `count` nearest other rows found: query_id, rank, vec_id, score.
 
         The score is the exact inner product, and ties go to the smaller vec_id. A query gets all other rows if there
