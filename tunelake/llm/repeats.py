@@ -83,8 +83,12 @@ def _cut_out(chunk: pa.RecordBatch, rows, starts, lengths, anchors) -> pa.Record
     return pa.record_batch(origin | {"anchor": anchors, "text": pa.array(texts, pa.binary())})
 
 
-def _anchor_counts(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("anchor").count().where(F.col("count") > 1)
+def _anchors_above(passages: DataFrame, count: int) -> DataFrame:
+    return passages.groupBy("anchor").count().where(F.col("count") > count).select("anchor")
+
+
+def _with_shared_anchor(passages: DataFrame) -> DataFrame:
+    return passages.join(_anchors_above(passages, 1).hint("rebalance"), "anchor", "semi")
 
 
 def _shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -92,15 +96,16 @@ def _shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     def place(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, starts, lengths, anchors = passage_places(chunk["text"], window, gram)
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "start": starts, "length": lengths, "anchor": anchors})
+        ids = chunk["doc_id"].take(rows)
+        yield pa.record_batch({"doc_id": ids, "start": starts, "length": lengths, "anchor": anchors})
 
     def cut(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, _ = expand(pc.list_value_length(chunk["places"]).to_numpy())
         yield _cut_out(chunk, rows, *(field.to_numpy() for field in chunk["places"].flatten().flatten()))
 
     places = store(map_text_chunks(texts, place, _PLACES))
-    shared = places.join(_anchor_counts(places).hint("rebalance"), "anchor", "semi")
-    wanted = store(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "anchor"))).alias("places")))
+    listed = F.sort_array(F.collect_list(F.struct("start", "length", "anchor")))
+    wanted = store(_with_shared_anchor(places).groupBy("doc_id").agg(listed.alias("places")))
     release(places)
     passages = store(map_text_chunks(texts.join(wanted, "doc_id").withColumn("start", F.lit(0)), cut, _PASSAGES))
     release(wanted)
@@ -134,33 +139,34 @@ def _thin_out(crowded: DataFrame, window: int, gram: int) -> tuple[DataFrame, Da
     copied = crowded.join(distinct.where(F.col("copies") > 1), "text", "semi")
     marks = store(copied.select("doc_id", "start", (F.col("start") + F.length("text")).alias("end")))
     finer = store(map_text_chunks(distinct.select("first.*", "text"), cut_again, _PASSAGES, chunk_bytes=1 << 16))
-    release(distinct)
-    return marks, finer
+    shared = store(_with_shared_anchor(finer))
+    release(distinct, finer)
+    return marks, shared
 
 
 def _repeat_marks(texts: DataFrame, window: int, block_passages: int, crowd: int) -> DataFrame:
     """(doc_id, start, end) spans that together cover exactly the repeated windows."""
 
-    def mark(block: pa.Table) -> pa.Table:
-        return _mark_block(block, window)
+    def mark(meeting: DataFrame, at_most: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("anchor"), F.lit(parts_for(at_most, block_passages)))
+        blocks = spread(meeting.withColumn("block", block), "block")
+        return store(blocks.applyInArrow(lambda rows: _mark_block(rows, window), _MARKS))
 
     passages, marks = _shared_passages(texts, window, -(-window // 6)), []
     # After the last cut a passage is one window, and the only crowds left are exact copies.
-    for gram in (window - window // 8, window, window, None):
-        counts, measured = store_measured(_anchor_counts(passages), most=F.max("count"), all=F.sum("count"))
-        is_crowded = (F.col("count") > crowd) & F.lit(gram is not None)
-        block = F.pmod(F.xxhash64("anchor"), F.lit(parts_for(measured["all"], block_passages)))
-        meeting = passages.join(counts.where(~is_crowded), "anchor", "semi").withColumn("block", block)
-        marks.append(store(spread(meeting, "block").applyInArrow(mark, _MARKS)))
-        done = [passages, counts]
-        if unfinished := gram and (measured["most"] or 0) > crowd:
-            crowded = store(passages.join(counts.where(is_crowded), "anchor", "semi"))
-            copied, passages = _thin_out(crowded, window, gram)
-            marks.append(copied)
-            done.append(crowded)
-        release(*done)
-        if not unfinished:
-            return union_all(marks)
+    for gram in (window - window // 8, window, window):
+        crowded_anchors, measured = store_measured(_anchors_above(passages, crowd))
+        if not measured["rows"]:
+            break
+        marks.append(mark(passages.join(crowded_anchors, "anchor", "anti"), passages.count()))
+        crowded = store(passages.join(crowded_anchors, "anchor", "semi"))
+        release(passages, crowded_anchors)
+        copied, passages = _thin_out(crowded, window, gram)
+        marks.append(copied)
+        release(crowded)
+    marks.append(mark(passages, passages.count()))
+    release(passages, crowded_anchors)
+    return union_all(marks)
 
 
 def _apply_marks(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
