@@ -2,9 +2,11 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from tests.support import NOON, input_rows, tuples
 from tunelake.operators.costs import daily_costs, running_totals
-from tunelake.sources.tables import write_csv
+from tunelake.sources.tables import current_version, write_csv, write_json_lines
 
 
 def test_the_latest_export_counts_and_survives_csv(spark, tmp_path):
@@ -18,5 +20,19 @@ def test_the_latest_export_counts_and_survives_csv(spark, tmp_path):
     daily = daily_costs(input_rows(spark, "cloud_costs", rows))
     totals = running_totals(daily).sort("usage_date").collect()
     assert [tuple(row)[3:] for row in totals] == [(2, 2, 2), (0, 0, 2), (0, 0, 2), (-0.5, -0.5, 1.5)]
-    write_csv(daily, str(tmp_path))
-    assert tuples(spark.read.csv(str(tmp_path), daily.schema, header=True, escape='"')) == tuples(daily)
+    export = write_csv(daily, str(tmp_path))
+    assert tuples(spark.read.csv(export, daily.schema, header=True, escape='"')) == tuples(daily)
+
+
+@pytest.mark.parametrize("write, file_format", [(write_csv, "csv"), (write_json_lines, "json")])
+def test_a_failed_export_leaves_the_earlier_one_and_other_files(spark, tmp_path, write, file_format):
+    def current():
+        return tuples(spark.read.load(current_version(spark, str(tmp_path)), file_format, "id long", header=True))
+
+    (tmp_path / "notes.txt").write_text("kept")
+    write(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="task failed"):
+        write(spark.range(8).selectExpr("if(id = 7, raise_error('task failed'), id) AS id"), str(tmp_path))
+    assert current() == [(0,), (1,)]
+    write(spark.range(5, 6), str(tmp_path))
+    assert current() == [(5,)] and (tmp_path / "notes.txt").read_text() == "kept"

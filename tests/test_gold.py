@@ -116,7 +116,7 @@ def test_found_tracks_are_delivered_as_nested_json(spark, silver, tmp_path):
     asked = [{"request_id": i, "endpoint": "tracks", "target_id": name} for i, name in enumerate(["t1", "t2", "T1"])]
     requests, models = input_rows(spark, "api_requests", asked * 2), gold_models(silver)
     serve_track_details(requests, models["dim_tracks"], models["fact_audio_features"], str(tmp_path))
-    lines = sorted(line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines())
+    lines = sorted(line for file in tmp_path.glob("v00000001/*.json") for line in file.read_text().splitlines())
     with_features, without = map(json.loads, lines)
     assert with_features["release_date"] == "2020-01-01T00:00:00"
     assert (with_features["audio_features"]["tempo"], with_features["audio_features"]["valence"]) == (0.25, None)

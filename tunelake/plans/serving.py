@@ -9,7 +9,7 @@ from tunelake.plans.gold import read_stored
 from tunelake.plans.training import load_newest
 from tunelake.recommender.hybrid import COLLAB_WEIGHT, recommend, with_metadata
 from tunelake.session import materialize, releasing_stages
-from tunelake.sources.tables import write_table
+from tunelake.sources.tables import write_json_lines, write_table
 
 
 @releasing_stages()
@@ -23,8 +23,7 @@ def serve_recommendations(
 
 
 def serve_track_details(requests: DataFrame, dim_tracks: DataFrame, fact: DataFrame, path: str) -> DataFrame:
-    """Answer all track lookups, and deliver those that were found as JSON lines."""
+    """Answer all track lookups, and deliver those that were found as the next version of a JSON lines export."""
     details = materialize(track_details(requests, dim_tracks, fact))
-    writer = track_documents(details).write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+    write_json_lines(track_documents(details), path)
     return details

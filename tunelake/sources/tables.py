@@ -1,4 +1,4 @@
-"""Stored Parquet tables.
+"""Stored Parquet tables, and exports as CSV or JSON.
 
 A table is a folder of numbered versions. A version counts only once its marker file is there, so readers see the
 whole of the last good write whatever happens to the next. Earlier versions stay until a retention rule removes them.
@@ -18,6 +18,7 @@ from tunelake.session import small_frame
 from tunelake.sources.folders import child_names, exists, locate, read_document, write_document
 
 _MARKER = "_SUCCESS"
+_SPARK_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,11 @@ def _version_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in child_names(spark, path) if name.startswith("v") and name[1:].isdigit()]
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    latest = max((int(folder.rpartition("/v")[2]) for folder in _version_folders(spark, path)), default=0)
+    return f"{path}/v{latest + 1:08d}"
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """The committed version folders of a table, oldest first."""
     return [folder for folder in _version_folders(spark, path) if is_complete(spark, folder)]
@@ -78,12 +84,11 @@ def read_optional_table(spark: SparkSession, path: str, schema: str) -> DataFram
 def draft_table(frame: DataFrame, path: str, partition: str | None = None) -> Draft:
     """Write the next version of a table without committing it, so that it can be checked first."""
     spark, written = frame.sparkSession, Observation()
-    latest = max((int(folder.rpartition("/v")[2]) for folder in _version_folders(spark, path)), default=0)
-    folder = f"{path}/v{latest + 1:08d}"
+    folder = _next_version(spark, path)
     # Rebalancing gives each partition folder few files while still splitting a very large one.
     laid_out = frame.hint("rebalance", partition) if partition else frame
     writer = laid_out.observe(written, F.count("*").alias("rows")).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, partitionBy=partition)
+    writer.option(_SPARK_MARKS_SUCCESS, "false").parquet(folder, partitionBy=partition)
     return Draft(folder, spark.read.schema(frame.schema).parquet(folder), written.get["rows"])
 
 
@@ -92,10 +97,22 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return draft_table(frame, path).commit()
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace a CSV export, with a header and with text exactly as it is."""
-    writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(path, "overwrite", header=True, escape='"')
+def _export(frame: DataFrame, path: str, file_format: str, **options: Any) -> str:
+    folder = _next_version(frame.sparkSession, path)
+    frame.write.option(_SPARK_MARKS_SUCCESS, "false").save(folder, file_format, **options)
+    write_document(frame.sparkSession, f"{folder}/{_MARKER}", {"format": file_format})
+    return folder
+
+
+def write_csv(frame: DataFrame, path: str) -> str:
+    """Commit the next version of a CSV export, with a header and with text exactly as it is; return its folder."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return _export(frame, path, "csv", header=True, escape='"', **untrimmed)
+
+
+def write_json_lines(frame: DataFrame, path: str) -> str:
+    """Commit the next version of a JSON export, with ISO times and with nulls spelled out; return its folder."""
+    return _export(frame, path, "json", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss", ignoreNullFields=False)
 
 
 def read_growing_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
