@@ -7,7 +7,6 @@ of all shingle hashes, which travel packed in parcels at about nine bytes each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import NOT_SPACE, SPREAD, Words, chunks, find, lists, run_starts, runs, scramble
+from tunelake.llm.arrays import NOT_SPACE, SPREAD, Words, chunks, find, lists, packed, run_starts, runs, scramble
 from tunelake.llm.frames import Shared, map_text_chunks, parts_for, spread
 
 # Text whose shingles are compared in one group, and text whose shingles share parcels.
@@ -24,7 +23,7 @@ _BUCKET_BYTES, _PARCEL_BYTES = 8 << 20, 4 << 20
 _COMMON_SHINGLES = 200_000
 _SCOUTED_SHARE, _SCOUTED_TIMES = 64, 4
 
-_PARCELS = "bucket long, content string, parcel binary"
+_PARCELS = "bucket long, content string, owners binary, counts binary, values binary"
 
 
 def shingle_tokens(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,25 +57,40 @@ def _common_tokens(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(common.toArrow()["token"].to_numpy())
 
 
+def _sliced(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of consecutive stretches of numbers, one binary value for each."""
+    offsets = pa.array(np.append(starts, len(numbers)) * numbers.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(numbers)])
+
+
 def _pack(content: str, buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One parcel per bucket: the number of documents, their ids, how many values each has, and the values."""
+    """One parcel per bucket: the ids of its documents, how many values each has, and the values."""
     placed = np.sort(buckets << 32 | np.arange(len(buckets)))
-    order, starts, parcels = placed & 0xFFFFFFFF, run_starts(placed >> 32), []
-    for start, stop in pairwise([*starts, len(order)]):
-        ids, counts = runs(owners[order[start:stop]])
-        parcels.append(np.concatenate([[len(ids)], ids, counts, values[order[start:stop]]]).tobytes())
-    columns = placed[starts] >> 32, pa.repeat(content, len(starts)), pa.array(parcels, pa.binary())
-    return pa.record_batch(list(columns), ["bucket", "content", "parcel"])
+    order, starts = placed & 0xFFFFFFFF, run_starts(placed >> 32)
+    owners = owners[order]
+    opens = np.zeros(len(order), bool)
+    opens[starts] = opens[run_starts(owners)] = True
+    firsts = np.flatnonzero(opens)
+    first_owners = np.searchsorted(firsts, starts)
+    return pa.record_batch(
+        {
+            "bucket": placed[starts] >> 32,
+            "content": pa.repeat(content, len(starts)),
+            "owners": _sliced(owners[firsts], first_owners),
+            "counts": _sliced(np.diff(firsts, append=len(order)).astype(np.int32), first_owners),
+            "values": _sliced(values[order], starts),
+        }
+    )
+
+
+def _unpack(parcels: pa.Table, content: str) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and the values in the parcels of one content."""
+    wanted = pc.equal(parcels["content"], content)
 
+    def numbers(name: str, kind: type) -> np.ndarray:
+        return packed(parcels[name].filter(wanted).combine_chunks())[0].view(kind)
 
-def _unpack(parcels: pa.Table, content: str) -> np.ndarray:
-    """The owners and the values in the parcels of one content."""
-    parts = [np.zeros((2, 0), np.int64)]
-    for parcel in parcels["parcel"].filter(pc.equal(parcels["content"], content)):
-        numbers = np.frombuffer(parcel.as_buffer(), np.int64)
-        ids, counts, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
-        parts.append(np.stack([np.repeat(ids, counts), values]))
-    return np.hstack(parts)
+    return np.repeat(numbers("owners", np.int64), numbers("counts", np.int32)), numbers("values", np.int64)
 
 
 def _assemble(parcels: pa.Table) -> pa.Table:
