@@ -1,6 +1,7 @@
 """The Jaccard join against comparing every pair of documents."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, stored_texts
 from tests.support import tuples
-from tunelake.llm import jaccard, queries
+from tunelake.llm import jaccard, queries, shingles
 from tunelake.llm.components import smallest_reachable
 from tunelake.session import small_frame
 
@@ -54,7 +55,28 @@ def test_hot_groups_and_boilerplate_lose_no_link_when_groups_are_small(spark, si
     texts += [edited(prose(100 + seed % 25, 70), seed, draw.randint(0, 3)) for seed in range(100)]
     draw.shuffle(texts)
     found = jaccard.similar_documents(documents(spark, texts), size, percent, group_sets)
-    assert by_id(found) == all_pairs(dict(enumerate(texts)), size, percent)
+    expected = all_pairs(dict(enumerate(texts)), size, percent)
+    assert by_id(found) == expected
+    kept = jaccard.drop_near_duplicates(documents(spark, texts), size, percent, group_sets)
+    assert by_id(kept).keys() == {row["component_id"] for row in expected.values()}
+
+
+def test_a_crowd_of_near_copies_becomes_one_family_that_only_outsiders_visit(spark):
+    crowd = [(number, 42, 1, list(range(40))) for number in range(1, 201)]
+    outsiders = [(500, 41, 1, list(range(1, 40))), (501, 41, 1, [0, *range(100, 140)])]
+    sets = small_frame(spark, crowd + outsiders, "doc_id long, n_shingles long, copies long, tokens array<long>")
+    members = jaccard.partition_sets(sets, 20)
+    families = jaccard.gather_families(members.where("parts > 1"), 80, 20)
+    assert Counter(row["family"] for row in by_id(families).values()) == {1: 200, None: 1}
+    regrouped = families.unionByName(members.where("parts = 1"), allowMissingColumns=True)
+    assert tuples(jaccard.visits_between_families(regrouped, 80), "doc_id") == [(500,)] * 10
+
+
+def test_shared_shingles_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, *(edited(prose(1, 60), seed, 2) for seed in range(9))])
+    in_one_bucket = by_id(shingles.shared_shingles(docs, 5))
+    monkeypatch.setattr(shingles, "_BUCKET_BYTES", 8)
+    assert by_id(shingles.shared_shingles(docs, 5)) == in_one_bucket
 
 
 def test_only_groups_whose_union_could_hold_a_partner_are_opened(spark):

@@ -6,6 +6,10 @@
    the threshold are opened.
 4. An opened group is compared with a block of its visitors in one task. That emits link counts and a spanning
    forest, never the pairs.
+
+Counting every link among very many near copies of one text takes work that grows with the square of their number.
+Dropping duplicates needs only the components, so it first joins such a crowd into families in linear work, and
+then compares no two sets of one family.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import find, run_starts, unlist
 from tunelake.llm.components import smallest_reachable
-from tunelake.llm.frames import one_per_id, spread, store, with_unique_ids
+from tunelake.llm.frames import one_per_id, spread, store, store_measured, with_unique_ids
 from tunelake.llm.shingles import shared_shingles
 from tunelake.session import release
 
@@ -54,10 +58,15 @@ def _with_parts(rows: DataFrame, key: str, room: int) -> DataFrame:
     return rows.join(needed, key).withColumn("part", F.pmod(F.xxhash64("doc_id", key), F.col("parts")))
 
 
+def _grouped(labelled: DataFrame, group_sets: int) -> DataFrame:
+    """Deal the sets of each `label` to as many `parts` as they need; each `part` is one `group`."""
+    parted = _with_parts(labelled.withColumn("load", _load()), "label", group_sets)
+    return parted.withColumn("group", F.xxhash64("label", "part"))
+
+
 def partition_sets(sets: DataFrame, group_sets: int) -> DataFrame:
     """Add a `group`. Sets go by their least token, which two of them share as often as they are similar."""
-    labelled = sets.withColumns({"label": F.col("tokens")[0], "load": _load()})
-    return _with_parts(labelled, "label", group_sets).select(*_SET, "load", F.xxhash64("label", "part").alias("group"))
+    return _grouped(sets.withColumn("label", F.col("tokens")[0]), group_sets)
 
 
 def group_unions(members: DataFrame) -> DataFrame:
@@ -156,12 +165,74 @@ def _open_groups(members: DataFrame, visits: DataFrame, percent: int, group_sets
     laned = _with_parts(visits, "group", group_sets)
     visitors = laned.select("doc_id", "group", "part").join(members.select(*_SET), "doc_id")
     lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
-    hosts = members.join(laned.select("group", "parts").distinct(), "group", "left").withColumn("part", lanes)
+    lane_counts = laned.select("group", "parts").distinct()
+    hosts = members.select(*_SET, "group").join(lane_counts, "group", "left").withColumn("part", lanes)
     hosts = hosts.select(*visitors.columns, F.lit(True).alias("is_member"), (F.col("part") == 0).alias("asks"))
     meeting = hosts.unionByName(visitors.withColumns({"is_member": F.lit(False), "asks": F.lit(True)}))
     return spread(meeting, "group", "part").applyInArrow(open_group, "doc_id long, root long, links long")
 
 
+def _all_links(members: DataFrame, percent: int, group_sets: int) -> DataFrame:
+    """Stored (doc_id, root, links) rows that span every component and count every link."""
+    unions = store(group_unions(members))
+    visits = qualifying_groups(members, unions, percent)
+    linked = store(_open_groups(members, visits, percent, group_sets))
+    release(unions, visits)
+    return linked
+
+
+def gather_families(crowded: DataFrame, percent: int, group_sets: int) -> DataFrame:
+    """Regroup and store the sets of labels with several parts. Sets found to be connected share a `family`.
+
+    The parts of a label form a binary tree, and each is compared only with itself and its parent. A family is
+    named by its least id and has groups of its own; a set that linked with nothing here has none.
+    """
+    parent = F.xxhash64("label", F.expr("(part - 1) DIV 2")).alias("group")
+    visits = crowded.where(F.col("part") > 0).select("doc_id", "load", parent)
+    connected = smallest_reachable(_open_groups(crowded, visits, percent, group_sets).select("doc_id", "root"))
+    named = crowded.join(connected.toDF("doc_id", "family"), "doc_id", "left")
+    return store(_grouped(named.select(*_SET, "family", F.xxhash64("label", "family").alias("label")), group_sets))
+
+
+def visits_between_families(members: DataFrame, percent: int) -> DataFrame:
+    """`qualifying_groups` with each family as one row of the matrix, so that no set visits its own family."""
+    has_family = F.isnotnull("family")
+    merged = members.withColumn("group", F.when(has_family, F.col("label")).otherwise(F.col("group")))
+    # A family may be of any size, so its union is stored token by token.
+    family_unions = (
+        merged.where(has_family)
+        .select("group", "n_shingles", F.explode("tokens").alias("token"))
+        .groupBy("group", "token")
+        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+        .select("group", F.array("token").alias("tokens"), "least", "most")
+    )
+    unions = store(group_unions(merged.where(~has_family)).unionByName(family_unions))
+    qualified = qualifying_groups(merged, unions, percent)
+    parts = members.where(has_family).select(F.col("label").alias("group"), F.col("group").alias("opened")).distinct()
+    opened = qualified.join(parts, "group", "left").withColumn("group", F.coalesce("opened", "group"))
+    visits = store(opened.select(*qualified.columns))
+    release(unions, qualified)
+    return visits
+
+
+def _spanning_links(members: DataFrame, percent: int, group_sets: int) -> DataFrame:
+    """Stored (doc_id, root) rows that span every component, without most of the links inside a family."""
+    is_crowded = F.col("parts") > 1
+    families = gather_families(members.where(is_crowded), percent, group_sets)
+    regrouped = families.unionByName(members.where(~is_crowded), allowMissingColumns=True)
+    visits = visits_between_families(regrouped, percent)
+    found = _open_groups(regrouped, visits, percent, group_sets).select("doc_id", "root")
+    linked = store(found.union(families.select("doc_id", "family").dropna()))
+    release(families, visits)
+    return linked
+
+
+def _shingle_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity must be above 0 and at most 100 percent")
+    return store(shared_shingles(texts, shingle_words))
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_sets: int = 1024) -> DataFrame:
     """Per doc_id: `n_shingles`, `component_id` (the smallest id reachable by links) and `n_links`.
 
@@ -173,15 +244,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     A null or wordless text has an empty set and links with nothing. Rows without a doc_id are left out, and rows
     that share one are one document. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity must be above 0 and at most 100 percent")
-    sets = store(shared_shingles(one_per_id(docs, "doc_id", "text"), shingle_words))
+    sets = _shingle_sets(one_per_id(docs, "doc_id", "text"), shingle_words, percent)
     distinct, classes = _classes(sets, percent)
     members = store(partition_sets(distinct, group_sets))
-    unions = store(group_unions(members))
-    visits = qualifying_groups(members, unions, percent)
-    linked = store(_open_groups(members, visits, percent, group_sets))
-    release(distinct, members, unions, visits)
+    linked = _all_links(members, percent, group_sets)
+    release(distinct, members)
     components = smallest_reachable(linked.select("doc_id", "root")).withColumnRenamed("node", "class_id")
     links = linked.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("links").alias("links"))
     outcomes = classes.join(components.join(links, "class_id").hint("rebalance"), "class_id", "left")
@@ -194,8 +261,23 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """One whole row of each group of `similar_documents`: that with the smallest id. Rows without an id go."""
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_sets: int = 1024
+) -> DataFrame:
+    """One whole row of each component of `similar_documents`: that with the smallest id.
+
+    Null and wordless texts all stay. Rows without an id go, and of rows that share one the greatest text stays.
+    Other columns pass through, and an empty table stays empty.
+    """
     unique = with_unique_ids(docs, "doc_id", "text")
-    surplus = similar_documents(unique, **settings).where(F.col("doc_id") != F.col("component_id"))
-    return unique.join(surplus.select("doc_id"), "doc_id", "anti").select(*(f"`{name}`" for name in docs.columns))
+    sets = _shingle_sets(unique.select(F.col("doc_id").cast("long"), "text"), shingle_words, percent)
+    distinct, classes = _classes(sets, percent)
+    members, measured = store_measured(partition_sets(distinct, group_sets), crowded=F.count_if(F.col("parts") > 1))
+    release(sets, distinct)
+    linked = (_spanning_links if measured["crowded"] else _all_links)(members, percent, group_sets)
+    copies = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    near_copies = smallest_reachable(linked.select("doc_id", "root")).where(F.col("node") != F.col("component"))
+    release(members, linked)
+    # The surplus grows with the corpus, so it is never broadcast; a hash join spares the texts a sort.
+    surplus = copies.union(near_copies.select("node")).hint("shuffle_hash")
+    return unique.join(surplus, "doc_id", "anti").select(*(f"`{name}`" for name in docs.columns))
