@@ -230,7 +230,7 @@ def _spanning_links(members: DataFrame, percent: int, group_sets: int) -> DataFr
 def _shingle_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
-    return store(shared_shingles(texts, shingle_words))
+    return shared_shingles(texts, shingle_words)
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_sets: int = 1024) -> DataFrame:

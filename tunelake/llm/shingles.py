@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import NOT_SPACE, SPREAD, Words, chunks, find, lists, packed, run_starts, runs, scramble
-from tunelake.llm.frames import Shared, map_text_chunks, parts_for, spread
+from tunelake.llm.frames import Shared, map_text_chunks, parts_for, spread, store
+from tunelake.session import release
 
 # Text whose shingles are compared in one group, and text whose shingles share parcels.
 _BUCKET_BYTES, _PARCEL_BYTES = 8 << 20, 4 << 20
@@ -105,7 +106,7 @@ def _assemble(parcels: pa.Table) -> pa.Table:
 
 
 def shared_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """For (doc_id, text) rows with unique ids: `n_shingles`, and as sorted `tokens` those that others have too.
+    """Store, for (doc_id, text) rows with unique ids, `n_shingles` and as sorted `tokens` those that others have too.
 
     Tokens first meet in the bucket of their hash. Those found twice there go on to their document's home bucket.
     """
@@ -131,5 +132,8 @@ def shared_shingles(texts: DataFrame, size: int) -> DataFrame:
         return pa.concat_tables([at_home, pa.table(send_home("shared", owners[shared], tokens[shared]))])
 
     sent = map_text_chunks(texts, send_out, _PARCELS, chunk_bytes=_PARCEL_BYTES)
-    returned = spread(sent, "bucket").applyInArrow(keep_shared, _PARCELS)
-    return returned.groupBy("bucket").applyInArrow(_assemble, "doc_id long, n_shingles long, tokens array<long>")
+    # Storing what returns frees the large first shuffle before the second one is written.
+    returned = store(spread(sent, "bucket").applyInArrow(keep_shared, _PARCELS))
+    sets = store(returned.groupBy("bucket").applyInArrow(_assemble, "doc_id long, n_shingles long, tokens array<long>"))
+    release(returned)
+    return sets
