@@ -46,5 +46,5 @@ def test_the_play_fact_keeps_the_latest_valid_delivery(spark, tmp_path, caplog):
         for _ in range(2):
             stored = build_listening_fact(history, small_frame(spark, [("t",)], "track_id string"), str(tmp_path))
     assert tuples(stored, "ms_played") == [(0,)]
-    assert (tmp_path / "play_date=2025-04-01").is_dir()
+    assert (tmp_path / "v00000001/play_date=2025-04-01").is_dir()
     assert "2 invalid, 1 unmatched, 1 duplicates" in caplog.text
