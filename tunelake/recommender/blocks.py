@@ -26,9 +26,13 @@ from tunelake.recommender.geometry import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_COLUMNS = "centre array<double>, track_ids array<string>, points array<double>"
+# Queries whose contenders are held at a time.
+QUERIES_AT_ONCE = 1024
 
 # Parallel arrays of query rows, item rows and scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Parallel arrays of query rows and item rows.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def cut_into_cells(tracks: pa.Table, scorer: Scorer, iterations: int = 6) -> dict[str, pa.Array]:
@@ -67,17 +71,23 @@ def keep_best(parts: list[Matches], wanted: np.ndarray) -> Matches:
     return query[kept], item[kept], score[kept]
 
 
-def best_matches(queries: np.ndarray, wanted: np.ndarray, items: np.ndarray, floors: np.ndarray) -> Iterator[Matches]:
-    """At least each query's `wanted` largest dot products, as far as they reach its floor."""
-    for rows in row_slices(len(queries), len(items)):
-        scores, most = queries[rows] @ items.T, wanted[rows].max()
-        passing = scores >= floors[rows, None] - TIE_MARGIN
-        if too_many := np.count_nonzero(passing) > 2 * most * len(scores):
-            passing &= scores >= np.partition(scores, -most, axis=1)[:, -most, None] - TIE_MARGIN
-        query, item = np.divmod(np.flatnonzero(passing), len(items))
-        found = query, item, scores[query, item]
-        query, item, score = keep_best([found], wanted[rows]) if too_many else found
-        yield query + rows.start, item, score
+def last_scores(best: Matches, wanted: np.ndarray) -> np.ndarray:
+    """The score of each query's last match in a result of `keep_best`; minus infinity if it has too few."""
+    query, _, score = best
+    counts, last = np.bincount(query, minlength=len(wanted)), np.full(len(wanted), -np.inf)
+    last[counts == wanted] = score[np.cumsum(counts)[counts == wanted] - 1]
+    return last
+
+
+def best_matches(scores: np.ndarray, wanted: np.ndarray, floors: np.ndarray, skipped: Pairs) -> Matches:
+    """At least each row's `wanted` largest scores outside `skipped`, as far as they reach its floor."""
+    scores[skipped], most = -np.inf, wanted.max()
+    passing = scores >= floors[:, None] - TIE_MARGIN
+    passing[skipped] = False
+    if np.count_nonzero(passing) > 2 * most * len(scores):
+        passing &= scores >= np.partition(scores, -most, axis=1)[:, -most, None] - TIE_MARGIN
+    query, item = np.divmod(np.flatnonzero(passing), scores.shape[1])
+    return query, item, scores[query, item]
 
 
 class Block:
@@ -92,6 +102,7 @@ class Block:
         centres = to_matrix(cells["centre"], scorer.width)
         self._cells = Clusters(centres, np.zeros(len(cells))).holding(self._points, cell)
         self._members = np.split(np.argsort(cell, kind="stable"), np.cumsum(self._cells.size)[:-1])
+        self._cell_of = cell
 
     def _first_floors(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """A score that each query's last match reaches, from the cells around its most promising one."""
@@ -104,34 +115,55 @@ class Block:
             floors[rows] = kth_best_scores(queries[rows], wanted[rows], self._points[pool])
         return floors
 
-    def _contenders(self, queries: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> Iterator[Matches]:
-        yield np.empty(0, int), np.empty(0, int), np.empty(0)
-        if not len(self._ids):
-            return
-        unbounded = np.isinf(floors)
-        floors[unbounded] = self._first_floors(queries[unbounded], wanted[unbounded])
-        promising = self._cells.worth_visiting(queries, floors)
+    def _contenders(
+        self, queries: np.ndarray, wanted: np.ndarray, floors: np.ndarray, skipped: Pairs
+    ) -> Iterator[Matches]:
+        """Cell by cell, the matches that reach `floors`, which the caller may raise in between."""
+        promising, skipped_cell = self._cells.worth_visiting(queries, floors), self._cell_of[skipped[1]]
         for cell in np.flatnonzero(promising.any(axis=0)):
-            visitors, members = np.flatnonzero(promising[:, cell]), self._members[cell]
-            found = best_matches(queries[visitors], wanted[visitors], self._points[members], floors[visitors])
-            for query, item, score in found:
+            all_visitors, members = np.flatnonzero(promising[:, cell]), self._members[cell]
+            skipping, skipped_item = (column[skipped_cell == cell] for column in skipped)
+            for rows in row_slices(len(all_visitors), len(members)):
+                visitors = all_visitors[rows]
+                here = np.isin(skipping, visitors)
+                places = np.searchsorted(visitors, skipping[here]), np.searchsorted(members, skipped_item[here])
+                scores = queries[visitors] @ self._points[members].T
+                query, item, score = best_matches(scores, wanted[visitors], floors[visitors], places)
                 yield visitors[query], members[item], score
 
+    def _skipped(self, asking: pa.Table) -> Pairs:
+        if "skipped" not in asking.column_names:
+            return np.empty(0, int), np.empty(0, int)
+        lists = asking["skipped"].combine_chunks()
+        query, item = pc.list_parent_indices(lists), pc.index_in(lists.flatten(), self._ids)
+        return np.asarray(query.filter(item.is_valid())), np.asarray(item.drop_null())
+
+    def _best(self, asking: pa.Table) -> Matches:
+        """The matches of a few queries. Whenever contenders pile up, the beaten ones go and the floors rise."""
+        held = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        if not len(self._ids):
+            return held[0]
+        queries, wanted, skipped = self._scorer.points(asking), asking["k"].to_numpy(), self._skipped(asking)
+        floors = asking["floor"].to_numpy().copy() if "floor" in asking.column_names else np.full(len(asking), -np.inf)
+        unbounded, with_spares = np.isinf(floors), wanted + np.bincount(skipped[0], minlength=len(asking))
+        floors[unbounded] = self._first_floors(queries[unbounded], with_spares[unbounded])
+        for contenders in self._contenders(queries, wanted, floors, skipped):
+            held.append(contenders)
+            if sum(len(query) for query, _, _ in held) > 3 * wanted.sum():
+                held = [keep_best(held, wanted)]
+                np.maximum(floors, last_scores(held[0], wanted), out=floors)
+        return keep_best(held, wanted)
+
     def search(self, asking: pa.Table) -> tuple[pa.Array, np.ndarray]:
         """Each query's list of its exact best `k` matches, and the last one's score; minus infinity if fewer.
 
         Matches below a query's `floor` or in its list `skipped` are passed over, if it has those columns.
         """
-        wanted, nothing = asking["k"].to_numpy(), pa.nulls(len(asking), pa.list_(pa.string()))
-        floors = asking["floor"].to_numpy().copy() if "floor" in asking.column_names else np.full(len(asking), -np.inf)
-        skipped = asking["skipped"].combine_chunks() if "skipped" in asking.column_names else nothing
-        skipping, skipped_item = np.asarray(pc.list_parent_indices(skipped)), pc.index_in(skipped.flatten(), self._ids)
-        with_spares = wanted + np.bincount(skipping, minlength=len(asking))
-        contenders = self._contenders(self._scorer.points(asking), with_spares, floors)
-        query, item, score = map(np.concatenate, zip(*contenders))
-        allowed = ~np.isin(query * len(self._ids) + item, skipping * len(self._ids) + np.asarray(skipped_item))
-        query, item, score = keep_best([(query[allowed], item[allowed], score[allowed])], wanted)
-        counts, last = np.bincount(query, minlength=len(asking)), np.full(len(asking), -np.inf)
-        last[counts == wanted] = score[np.cumsum(counts)[counts == wanted] - 1]
-        matches = pa.StructArray.from_arrays([self._ids.take(item), pa.array(score)], ["track_id", "similarity"])
-        return to_lists(matches, counts), last
+        lists, last = [], []
+        for start in range(0, len(asking), QUERIES_AT_ONCE):
+            some = asking.slice(start, QUERIES_AT_ONCE)
+            query, item, score = best = self._best(some)
+            matches = pa.StructArray.from_arrays([self._ids.take(item), pa.array(score)], ["track_id", "similarity"])
+            lists.append(to_lists(matches, np.bincount(query, minlength=len(some))))
+            last.append(last_scores(best, some["k"].to_numpy()))
+        return pa.concat_arrays(lists), np.concatenate(last)
