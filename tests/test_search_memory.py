@@ -33,3 +33,8 @@ def assert_exact_in_little_memory(queries, wanted, skipped):
 def test_one_listener_who_has_heard_much_does_not_lengthen_the_lists_of_the_others():
     heard = [np.arange(0, 4000, 4), *([np.argmax(TRACKS @ taste)] for taste in LISTENERS[1:])]
     assert_exact_in_little_memory(LISTENERS, [10] * 4000, heard)
+
+
+def test_listeners_who_have_played_or_rated_nearly_everything_get_what_is_left():
+    known = [np.arange(listener // 200, 4000) if listener % 200 == 0 else [] for listener in range(4000)]
+    assert_exact_in_little_memory(LISTENERS, [10] * 4000, known)
