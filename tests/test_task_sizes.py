@@ -69,3 +69,12 @@ def test_the_plays_of_a_hot_track_are_spread_and_give_the_same_days(session, his
     assert largest_task(plays) < 300
     assert largest_task(joins.look_up_evenly(history, 8000, tracks, "track_id")) < 900
     assert tuples(listening.daily_user_listening(plays)) == tuples(listening.daily_user_listening(plain))
+
+
+def test_a_hot_track_gets_its_genre_in_lanes(session, history, monkeypatch, capsys):
+    expected = tuples(listening.listening_patterns(history, catalogue(session)))
+    shrink_tasks(monkeypatch)
+    patterns = listening.listening_patterns(history, catalogue(session))
+    patterns.explain()
+    assert re.search(r"hashpartitioning\(track_id#\d+, _lane#\d+L, 27\)", capsys.readouterr().out)
+    assert tuples(patterns) == expected
