@@ -78,3 +78,11 @@ def test_a_hot_track_gets_its_genre_in_lanes(session, history, monkeypatch, caps
     patterns.explain()
     assert re.search(r"hashpartitioning\(track_id#\d+, _lane#\d+L, 27\)", capsys.readouterr().out)
     assert tuples(patterns) == expected
+
+
+def test_taste_vectors_broadcast_neither_vectors_nor_requests(spark, capsys):
+    requests = spark.range(5).selectExpr("id AS request_id", "10 AS n", "array('1', '1', 'unknown') AS seeds")
+    tastes = content.taste_vectors(requests, content_model(spark))
+    assert [row.known_seeds for row in tastes.collect()] == [2] * 5
+    tastes.explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -38,6 +38,14 @@ class ContentModel:
         scaling = Scaling.fit(stored)
         return cls(scaling, stored.select("track_id", scaling.vector()))
 
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `track_id` is known, with its `vector`.
+
+        Spark takes an array for a single value when it estimates sizes, so without the hint it would gather a
+        large catalogue's vectors for a broadcast.
+        """
+        return rows.join(self.vectors.hint("merge"), "track_id")
+
     def build_index(self, path: str) -> TrackIndex:
         return TrackIndex.build(self.vectors, path, Scorer(WIDTH), largest_k=MAX_CANDIDATES + MAX_SEEDS)
 
@@ -52,11 +60,9 @@ def _score() -> Column:
 
 def taste_vectors(requests: DataFrame, model: ContentModel, key: str = "request_id") -> DataFrame:
     """The mean `vector` of each request's known seeds. A seed given twice counts twice."""
-    return (
-        requests.select(key, "n", "seeds", F.explode("seeds").alias("track_id"))
-        .join(model.vectors, "track_id")
-        .groupBy(key, "n", "seeds")
-        .agg(vector_mean("vector", WIDTH).alias("vector"), F.count("*").cast("int").alias("known_seeds"))
+    liked = model.with_vectors(requests.select(key, "n", "seeds", F.explode("seeds").alias("track_id")))
+    return liked.groupBy(key, "n", "seeds").agg(
+        vector_mean("vector", WIDTH).alias("vector"), F.count("*").cast("int").alias("known_seeds")
     )
 
 
