@@ -38,3 +38,8 @@ def test_one_listener_who_has_heard_much_does_not_lengthen_the_lists_of_the_othe
 def test_listeners_who_have_played_or_rated_nearly_everything_get_what_is_left():
     known = [np.arange(listener // 200, 4000) if listener % 200 == 0 else [] for listener in range(4000)]
     assert_exact_in_little_memory(LISTENERS, [10] * 4000, known)
+
+
+def test_long_candidate_lists_and_lowest_scores_are_found_together():
+    both_ends = np.stack([LISTENERS, -LISTENERS], axis=1).reshape(-1, SCORER.width)
+    assert_exact_in_little_memory(both_ends, [30, 1] * 4000, [[]] * 8000)
