@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import tuples
 from tunelake.plans.training import factorize_top_tracks
+from tunelake.recommender import linalg
 from tunelake.session import small_frame
 from tunelake.sources.tables import read_table
 
@@ -47,3 +48,17 @@ def test_a_value_that_barely_stands_out_from_many_equal_ones_is_found(spark, tmp
     longer = small_frame(spark, [("0", "one more")], "user_id string, track_id string")
     components = factorize_top_tracks(lists.union(longer), str(tmp_path), components=2)
     assert [row.singular_value for row in components] == pytest.approx([3**0.5, 2**0.5], rel=0.01)
+
+
+def test_panels_give_the_product_with_far_fewer_vectors_than_ones(spark, monkeypatch):
+    monkeypatch.setattr(linalg, "PANEL_ENTRIES", 200)
+    random = np.random.default_rng(4)
+    matrix, values = (random.random((60, 400)) < 0.03).astype(float), random.normal(size=(60, 3))
+    matrix[:, 0] = 1
+    stored = linalg._Panels.store(ones_of(spark, matrix).distinct(), "user_id", "track_id")
+    assert stored.panels.count() < matrix.sum() / 3
+    assert tuples(stored.strips["track_id"], "track_id") == [("t000",)]
+    rows = [(f"u{user:03d}", vector) for user, vector in enumerate(values.tolist())]
+    vectors = small_frame(spark, rows, "user_id string, vector array<double>")
+    product = np.array([vector for _, vector in tuples(stored.there_and_back(vectors, 3, vectors))])
+    assert product == pytest.approx(matrix @ matrix.T @ values + values, abs=1e-5)
