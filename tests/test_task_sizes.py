@@ -86,3 +86,15 @@ def test_taste_vectors_broadcast_neither_vectors_nor_requests(spark, capsys):
     assert [row.known_seeds for row in tastes.collect()] == [2] * 5
     tastes.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_evaluation_sizes_its_joins_and_searches_by_their_rows(session, history, monkeypatch, capsys):
+    arguments = history, content_model(session), datetime(2025, 4, 7)
+    expected = tuples(listeners.evaluate_content(*arguments))
+    shrink_tasks(monkeypatch, 100)
+    explain_stages(monkeypatch, listeners)
+    assert tuples(listeners.evaluate_content(*arguments)) == expected
+    plans = capsys.readouterr().out
+    assert re.search(r"track_id#\d+, _lane#\d+L, \d+\), REPARTITION_BY_NUM", plans)
+    assert re.search(r"part#\d+, lane#\d+, \d+\), REPARTITION_BY_NUM", plans)
+    assert not re.search(r"lane#\d+L?, 2\)", plans)
