@@ -98,3 +98,15 @@ def test_the_evaluation_sizes_its_joins_and_searches_by_their_rows(session, hist
     assert re.search(r"track_id#\d+, _lane#\d+L, \d+\), REPARTITION_BY_NUM", plans)
     assert re.search(r"part#\d+, lane#\d+, \d+\), REPARTITION_BY_NUM", plans)
     assert not re.search(r"lane#\d+L?, 2\)", plans)
+
+
+def test_cold_starts_spread_the_hot_track_and_do_not_broadcast_vectors(session, history, monkeypatch, capsys):
+    shrink_tasks(monkeypatch)
+    plays = listening.distinct_plays(history.where("track_id = '0'"), catalogue(session))
+    assert largest_task(plays) < 300
+    stored = materialize(plays)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    explain_stages(monkeypatch, content)
+    links = content.cold_start_links(content_model(session), stored)
+    assert tuples(links, "nearest_track_id", "audience") == [("0", 400)] * 199
+    assert "Broadcast" not in capsys.readouterr().out

@@ -108,7 +108,7 @@ def similar_tracks(model: ContentModel, count: int = 10, exact: bool = True) ->
 def cold_start_links(model: ContentModel, plays: DataFrame) -> DataFrame:
     """For each track without plays, the played track that sounds most like it and that track's audience."""
     audiences = plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("audience"))
-    warm = materialize(model.vectors.join(audiences, "track_id"))
+    warm = materialize(model.with_vectors(audiences))
     cold = model.vectors.join(warm, "track_id", "left_anti").withColumnRenamed("track_id", "cold_id")
     index = TrackIndex.build(warm, new_folder(plays.sparkSession, "index"), Scorer(WIDTH), largest_k=1)
     matches = index.search(cold.withColumn("k", F.lit(1)))
