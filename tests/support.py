@@ -7,6 +7,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +55,18 @@ def failing_in_a_task(frame: DataFrame) -> DataFrame:
     return frame.repartition(2).where("assert_true(spark_partition_id() < 0, 'disk full') IS NULL")
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them tasks have read so far."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=repr)
