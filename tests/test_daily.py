@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, artist, bronze_rows, input_rows, measures, track, tuples
+from tests.support import NOON, artist, bronze_rows, counting_reads, input_rows, measures, track, tuples
+from tunelake.operators.silver import CLEANERS
 from tunelake.plans.daily import catch_up, published_gold
-from tunelake.plans.gold import daily_silver_to_gold
+from tunelake.plans.gold import daily_silver_to_gold, read_stored
 from tunelake.plans.refresh import Lake
 from tunelake.plans.silver import load_daily
 from tunelake.queries.catalog import daily_partitions_to_gold
@@ -46,6 +47,40 @@ def test_only_valid_and_fresh_dates_publish_and_a_repeat_doubles_nothing(spark,
     assert len(list(Path(lake.bronze).rglob("*.json"))) == 1 and len(list(tmp_path.glob("*/daily/*/*/v*"))) == 6
 
 
+def test_a_range_reads_its_pages_and_cleans_its_records_once(spark, tmp_path, monkeypatch):
+    landings = [
+        (1, "tracks/5.json", [track("t1", name="First"), track(None), None]),
+        (2, "tracks/4.json", [track("t1", popularity=101)]),
+        (3, "tracks/3.json", [track("t1", name=None), track("t1", name="Mended"), track("t2")]),
+        *((day, f"artists/{day}.json", [artist("a1")]) for day in (1, 2, 3)),
+        *((day, f"audio_features/{day}.json", [measures("t1")]) for day in (1, 2, 3)),
+    ]
+    files = [
+        {"file_path": path, "landed_at": datetime(2025, 4, day, 12), "body": json.dumps(records)}
+        for day, path, records in landings
+    ]
+    lists = [
+        {"page_id": day, "endpoint": "top_tracks", "fetched_at": datetime(2025, 4, day), "tracks": [track("t1")] * day}
+        for day in (1, 2, 4)
+    ]
+    pages, reads = counting_reads(input_rows(spark, "source_pages", lists))
+    cleanings, clean, lake = [], CLEANERS["tracks"], Lake.under(str(tmp_path))
+    monkeypatch.setitem(CLEANERS, "tracks", lambda raw, **options: cleanings.append(raw) or clean(raw, **options))
+    outcomes = catch_up(input_rows(spark, "bronze_files", files * 2), pages, lake, date(2025, 4, 1), date(2025, 4, 3))
+    assert [outcome[1:3] for outcome in outcomes] == [(1, "published"), (2, "invalid"), (0, "published")]
+    stored = [read_stored(spark, f"{lake.silver}/daily/2025-04-0{day}", "tracks") for day in (1, 3)]
+    assert [tuples(rows, "name") for rows in stored] == [[("First",)], [("Mended",), ("Song",)]]
+    assert sorted(file.parent.name for file in Path(lake.bronze).rglob("*.json")) == ["2025-04-01", "2025-04-02"]
+    assert (reads.value, len(cleanings)) == (len(lists), 1)
+
+
+def test_no_input_halts_every_date_and_no_dates_give_no_runs(spark, tmp_path):
+    inputs = input_rows(spark, "bronze_files", []), input_rows(spark, "source_pages", []), Lake.under(str(tmp_path))
+    first, last = date(2025, 4, 1), date(2025, 4, 2)
+    assert [outcome[1:5] for outcome in catch_up(*inputs, first, last)] == [(0, "empty", "tracks", None)] * 2
+    assert catch_up(*inputs, last, first) == []
+
+
 def test_the_whole_row_of_the_latest_date_reaches_gold_once(spark, tmp_path):
     later = NOON + timedelta(1)
     records = {

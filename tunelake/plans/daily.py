daily_catchup: read and clean once for the whole date range

Symptom: Every date scanned all source pages twice, deduplicated all records again and wrote draft silver tables, even when the date was then halted.
Evidence: Seven dates over 13,200 files read 3,488,910 rows in 112 scans, shuffled 149 MB in 110 exchanges and took 33.0 CPU seconds; the largest task held 35 MB.
Fix: The range's pages are read once and its records cleaned once, each clean row noting the dates it holds for. A date filters those rows, checks them if anything landed, and stores silver only if they pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 681 s, shuffle 1.43 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2098 -> 1046 s, shuffle 9.32 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 25.61 -> 8.85 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 120 -> 145 MB; with hot keys, at 1 GB of input CPU 808 -> 534 s, shuffle 1.43 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -9,16 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.scalars import total
+from tunelake.functions.scalars import path_tail, total
 from tunelake.functions.times import day_of, instant
 from tunelake.operators.gold import gold_models
-from tunelake.operators.silver import CLEANERS
-from tunelake.operators.validation import describe_breach, inspect
-from tunelake.plans.gold import read_stored
+from tunelake.operators.ingestion import personal_batches
+from tunelake.operators.snapshots import clean_versions, snapshot
+from tunelake.operators.validation import Inspection, describe_breach, inspect
+from tunelake.plans.gold import read_stored, write_tables
 from tunelake.plans.ingest import land_personal_lists
 from tunelake.plans.refresh import Lake
-from tunelake.registry import CONTRACTS, GOLD_TABLES, Contract
-from tunelake.session import in_parallel, materialize, releasing_stages
+from tunelake.registry import CONTRACTS, GOLD_TABLES
+from tunelake.session import in_parallel, materialize, materialize_measured, release, releasing_stages
 from tunelake.sources.bronze import batch_records, parse_files
 from tunelake.sources.folders import child_names, read_document, write_document
 from tunelake.sources.inputs import DATASETS
@@ -60,34 +61,48 @@ def published_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {name: read_stored(spark, f"{lake.gold}/daily/{publication[0]}", name) for name in GOLD_TABLES}
 
 
-def _fault(draft: Draft, raw: DataFrame, contract: Contract, cutoff: datetime) -> Fault | None:
-    if not draft.row_count:
-        return Fault("empty", ["no rows"])
-    if issues := inspect(draft.rows, contract).issues:
-        return Fault("invalid", issues)
-    last_landed = raw.agg(F.max("landed_at")).first()[0]
-    if cutoff - last_landed > timedelta(hours=contract.max_staleness_hours):
-        return Fault("stale", [f"last landed {last_landed}, over {contract.max_staleness_hours} hours before {cutoff}"])
-    return None
+def _cutoff(day: date) -> datetime:
+    return datetime.combine(day + timedelta(1), time())
 
 
-def _publish(spark: SparkSession, records: dict[str, DataFrame], lake: Lake, day: date) -> tuple[str, str | None]:
-    """Check the records landed by the end of a day and, if all pass, store its silver and gold."""
-    cutoff = datetime.combine(day + timedelta(1), time())
+class _DailySilver:
+    """A dataset's silver rows and their faults on each of some dates. Its records are cleaned once for all dates."""
+
+    def __init__(self, batches: DataFrame, dataset: str, days: list[date]):
+        landed_at = F.col("landed_at")
+        landings = {str(day): F.max(F.when(landed_at < instant(_cutoff(day)), landed_at)) for day in days}
+        raw, self._last_landed = materialize_measured(batch_records(batches, dataset, "landed_at"), **landings)
+        self._versions = materialize(clean_versions(raw, dataset, days[0], days[-1]))
+        release(raw)
+        self._contract = CONTRACTS[dataset]
+        self._inspections: dict[datetime | None, Inspection] = {}
+
+    def rows(self, day: date) -> DataFrame:
+        return snapshot(self._versions, day)
 
-    def check(dataset: str) -> tuple[Draft, Fault | None]:
-        raw = records[dataset].where(F.col("landed_at") < instant(cutoff))
-        draft = draft_table(CLEANERS[dataset](raw), f"{lake.silver}/daily/{day}/{dataset}")
-        return draft, _fault(draft, raw, CONTRACTS[dataset], cutoff)
+    def fault(self, day: date) -> Fault | None:
+        cutoff, last_landed, hours = _cutoff(day), self._last_landed[str(day)], self._contract.max_staleness_hours
+        # The rows change only when a record lands.
+        if last_landed not in self._inspections:
+            self._inspections[last_landed] = inspect(self.rows(day), self._contract)
+        found = self._inspections[last_landed]
+        if not found.row_count:
+            return Fault("empty", ["no rows"])
+        if found.issues:
+            return Fault("invalid", found.issues)
+        if cutoff - last_landed > timedelta(hours=hours):
+            return Fault("stale", [f"last landed {last_landed}, over {hours} hours before {cutoff}"])
+        return None
 
-    checked = in_parallel(spark, check, DATASETS)
-    for dataset, (_, fault) in checked.items():
-        if fault:
+
+def _publish(spark: SparkSession, silver: dict[str, _DailySilver], lake: Lake, day: date) -> tuple[str, str | None]:
+    """Check the records landed by the end of a day and, if all pass, store its silver and gold."""
+    for dataset in DATASETS:
+        if fault := silver[dataset].fault(day):
             log.error("The run for %s failed: %s", day, describe_breach(CONTRACTS[dataset], fault.issues))
-            for draft, _ in checked.values():
-                draft.discard()
             return fault.status, dataset
-    models = gold_models({name: draft.commit() for name, (draft, _) in checked.items()})
+    tables = {dataset: silver[dataset].rows(day) for dataset in DATASETS}
+    models = gold_models(write_tables(spark, tables, f"{lake.silver}/daily/{day}"))
     folder = f"{lake.gold}/daily/{day}"
     drafts = in_parallel(spark, lambda name: draft_table(models[name], f"{folder}/{name}"), GOLD_TABLES)
     for draft in drafts.values():
@@ -96,6 +111,12 @@ def _publish(spark: SparkSession, records: dict[str, DataFrame], lake: Lake, day
     return "published", None
 
 
+def _list_records(pages: DataFrame) -> dict[str, int]:
+    """How many records the pages' personal lists put into the folders of each date."""
+    written = personal_batches(pages).where(F.col("status") == "written")
+    return dict(written.groupBy(path_tail("folder")).agg(total("record_count")).collect())
+
+
 @releasing_stages()
 def catch_up(files: DataFrame, pages: DataFrame, lake: Lake, first: date, last: date) -> list[DailyOutcome]:
     """Do the run of each date from `first` to `last`, in order; the clock plays no part.
@@ -103,15 +124,20 @@ def catch_up(files: DataFrame, pages: DataFrame, lake: Lake, first: date, last:
     A run lands that date's personal lists, then cleans the (file_path, landed_at, body) files landed by the next
     midnight. A fault halts that date alone. Repeating a range retries the halted dates and doubles nothing.
     """
-    spark = files.sparkSession
+    spark, days = files.sparkSession, [first + timedelta(offset) for offset in range((last - first).days + 1)]
+    if not days:
+        return []
     batches = materialize(parse_files(files.where(day_of("landed_at") <= last), "landed_at"))
-    records = in_parallel(spark, lambda dataset: materialize(batch_records(batches, dataset, "landed_at")), DATASETS)
-    outcomes = []
-    for day in (first + timedelta(offset) for offset in range((last - first).days + 1)):
-        lists = land_personal_lists(pages.where(day_of("fetched_at") == day), lake.bronze)
-        list_records = lists.where(F.col("status") == "written").agg(total("record_count")).first()[0]
+    silver = in_parallel(spark, lambda dataset: _DailySilver(batches, dataset, days), DATASETS)
+    release(batches)
+    fetched_on = F.col("fetched_on")
+    fetched = materialize(pages.withColumn("fetched_on", day_of("fetched_at")).where(fetched_on.between(first, last)))
+    outcomes, list_records = [], _list_records(fetched)
+    for day in days:
+        land_personal_lists(fetched.where(fetched_on == day), lake.bronze)
         earlier = latest_publication(spark, lake, day)
-        status = ("published", None) if earlier and earlier[0] == day else _publish(spark, records, lake, day)
+        status = ("published", None) if earlier and earlier[0] == day else _publish(spark, silver, lake, day)
         gold_date, counts = latest_publication(spark, lake, day) or (None, {})
-        outcomes.append(DailyOutcome(day, list_records, *status, gold_date, *map(counts.get, GOLD_TABLES)))
+        landed = list_records.get(str(day), 0)
+        outcomes.append(DailyOutcome(day, landed, *status, gold_date, *map(counts.get, GOLD_TABLES)))
     return outcomes
